@@ -44,26 +44,26 @@ def number_rows(
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_rid", _PART_SHIFT))
-        .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
+        .withColumn("_nr_rid", F.monotonically_increasing_id())
+        .withColumn("_nr_part", F.shiftright("_nr_rid", _PART_SHIFT))
+        .withColumn("_nr_idx", F.col("_nr_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
     )
-    counts = tagged.groupBy("_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
+    counts = tagged.groupBy("_nr_part", *group_cols).agg(
+        F.count(F.lit(1)).alias("_nr_n"), F.min("_nr_idx").alias("_nr_first")
     )
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
+    before = Window.partitionBy(*group_cols).orderBy("_nr_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
-        "_part",
+        "_nr_part",
         *group_cols,
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        "_nr_first",
+        F.coalesce(F.sum("_nr_n").over(before), F.lit(0)).alias("_nr_offset"),
     )
-    numbered = tagged.join(F.broadcast(offsets), ["_part", *group_cols])
+    numbered = tagged.join(F.broadcast(offsets), ["_nr_part", *group_cols])
     return numbered.withColumn(
-        out, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("bigint")
-    ).drop("_rid", "_part", "_idx", "_first", "_offset")
+        out, (F.col("_nr_offset") + F.col("_nr_idx") - F.col("_nr_first") + 1).cast("bigint")
+    ).drop("_nr_rid", "_nr_part", "_nr_idx", "_nr_first", "_nr_offset")
 
 
 def exact_quantiles(
@@ -87,7 +87,7 @@ def exact_quantiles(
         *group_cols, *tiebreak_cols, F.col(value_col).cast("double").alias("_v")
     )
     ranked = number_rows(vals, group_cols, ["_v", *tiebreak_cols], "_rank", partitions)
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr_n"))
     wanted = sizes.select(
         *group_cols,
         F.explode(
@@ -98,8 +98,8 @@ def exact_quantiles(
                 ]
             )
         ).alias("_t"),
-        "_n",
-    ).select(*group_cols, "_t._q", "_t._p", ((F.col("_n") - 1) * F.col("_t._p")).alias("_pos"))
+        "_nr_n",
+    ).select(*group_cols, "_t._q", "_t._p", ((F.col("_nr_n") - 1) * F.col("_t._p")).alias("_pos"))
     wanted = wanted.withColumn("_lo", F.floor("_pos") + 1).withColumn("_hi", F.ceil("_pos") + 1)
     ends = wanted.select(
         *group_cols,
