@@ -1,4 +1,4 @@
-"""Dense sequence numbers and exact ranks without a single-partition window.
+"""Dense sequence numbers and exact quantiles without a single-partition window.
 
 ``row_number()`` over a window partitioned only by store moves a whole shop
 into one task. ``number_rows`` instead range-partitions the rows on
@@ -7,18 +7,28 @@ position inside its partition, and adds the number of rows of the same group
 in all earlier partitions. The per-partition counts form a table of at most
 (partitions + groups) rows, so broadcasting it is safe at any data size.
 
-The result depends only on the data and the order key, never on how the input
-was partitioned, provided the order key is a total order within a group.
+The positions are read twice (for the counts and for the numbering), and a
+re-run of the range exchange after an upstream shuffle may sample other
+bounds, so the tagged rows are materialised once with a reliable
+``checkpoint()`` in the cluster's shared checkpoint folder. The result then
+depends only on the data and the order key, which must order the rows of a
+group uniquely.
+
+``exact_quantiles`` needs no numbering at all: an approximate quantile sketch
+brackets each wanted rank, one pass counts the values below the bracket, and
+only the few values inside it are sorted to pick the exact ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PART_SHIFT = 33
 _LOCAL_MASK = (1 << _PART_SHIFT) - 1
+# Rank error of the bracketing sketch is at most n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -27,6 +37,17 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _use_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``SparkContext`` at the configured shared checkpoint folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+    sc.setCheckpointDir(configured)
+
+
 def number_rows(
     df: DataFrame,
     group_cols: list[str],
@@ -39,6 +60,7 @@ def number_rows(
     ``order_cols`` may be column names or sort expressions (e.g. ``F.desc``);
     together with ``group_cols`` they must order rows uniquely.
     """
+    _use_checkpoint_dir(df.sparkSession)
     n = _partitions(df, partitions)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     tagged = (
@@ -47,6 +69,7 @@ def number_rows(
         .withColumn("_nr_rid", F.monotonically_increasing_id())
         .withColumn("_nr_part", F.shiftright("_nr_rid", _PART_SHIFT))
         .withColumn("_nr_idx", F.col("_nr_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_nr_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_nr_n"), F.min("_nr_idx").alias("_nr_first")
@@ -70,52 +93,66 @@ def exact_quantiles(
     values: DataFrame,
     group_cols: list[str],
     value_col: str,
-    tiebreak_cols: list[str],
     probs: dict[str, float],
-    partitions: int | None = None,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Linearly interpolated quantiles, exact, without one task per group.
-
-    For each group with n non-null values, the quantile p lies at position
-    (n - 1)·p of the sorted values and is interpolated between the values at
-    floor and ceil of that position. Values are ranked with ``number_rows``
-    (ties broken by ``tiebreak_cols``), then the two needed ranks per
-    quantile are picked with a join against a table of (group x quantiles)
-    rows. Returns one row per group with one column per key of ``probs``.
+    """Linearly interpolated quantiles, exact, with bounded memory per group.
+
+    For a group of n non-null values, quantile p lies at 0-based rank
+    pos = (n − 1)·p of the sorted values, interpolated between the values at
+    floor(pos) and ceil(pos). A sketch with rank error ≤ n / accuracy gives
+    values ``lo`` and ``hi`` whose ranks bracket both (for n < 4·accuracy the
+    bracket is simply [min, max]); ``below`` counts values under ``lo``; only
+    the values in [lo, hi] (about 4·n / accuracy per quantile) are ranked by
+    a window, and the wanted ranks are read off. Returns one row per group
+    with one column per key of ``probs``.
     """
     vals = values.filter(F.col(value_col).isNotNull()).select(
-        *group_cols, *tiebreak_cols, F.col(value_col).cast("double").alias("_v")
+        *group_cols, F.col(value_col).cast("double").alias("_v")
     )
-    ranked = number_rows(vals, group_cols, ["_v", *tiebreak_cols], "_rank", partitions)
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nr_n"))
-    wanted = sizes.select(
-        *group_cols,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("_q"), F.lit(float(p)).alias("_p"))
-                    for name, p in probs.items()
-                ]
-            )
-        ).alias("_t"),
-        "_nr_n",
-    ).select(*group_cols, "_t._q", "_t._p", ((F.col("_nr_n") - 1) * F.col("_t._p")).alias("_pos"))
-    wanted = wanted.withColumn("_lo", F.floor("_pos") + 1).withColumn("_hi", F.ceil("_pos") + 1)
-    ends = wanted.select(
-        *group_cols,
-        "_q",
-        "_pos",
-        F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"),
+    d = 2.0 / accuracy
+    small = F.col("_n") < F.lit(4 * accuracy)
+    sketches = [
+        F.percentile_approx("_v", [max(0.0, p - d), min(1.0, p + d)], accuracy).alias(f"_b_{q}")
+        for q, p in probs.items()
+    ]
+    bounds = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), *sketches
     )
-    # (groups x quantiles x 2) rows: bounded by the number of groups.
-    picked = ranked.select(*group_cols, "_rank", "_v").join(
-        F.broadcast(ends), [*group_cols, "_rank"]
+    brackets = [
+        F.struct(
+            F.lit(q).alias("_q"),
+            F.lit(float(p)).alias("_p"),
+            F.when(small, F.col("_min")).otherwise(F.col(f"_b_{q}")[0]).alias("_lo"),
+            F.when(small, F.col("_max")).otherwise(F.col(f"_b_{q}")[1]).alias("_hi"),
+        )
+        for q, p in probs.items()
+    ]
+    targets = bounds.select(*group_cols, "_n", F.explode(F.array(*brackets)).alias("_t")).select(
+        *group_cols, "_n", "_t.*"
     )
-    lohi = picked.groupBy(*group_cols, "_q", "_pos").agg(
-        F.min_by("_v", "_rank").alias("_vlo"), F.max_by("_v", "_rank").alias("_vhi")
+    targets = targets.withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
+    # (groups × quantiles) rows: bounded by the number of groups.
+    tagged = vals.join(F.broadcast(targets), group_cols)
+    below = tagged.groupBy(*group_cols, "_q").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    w = Window.partitionBy(*group_cols, "_q").orderBy("_v")
+    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [*group_cols, "_q"])
+    ranked = ranked.withColumn("_rank", F.col("_r") + F.col("_below"))
+    picked = (
+        ranked.filter((F.col("_rank") == F.floor("_pos")) | (F.col("_rank") == F.ceil("_pos")))
+        .groupBy(*group_cols, "_q", "_pos")
+        .agg(F.min("_v").alias("_vlo"), F.max("_v").alias("_vhi"), F.count(F.lit(1)).alias("_k"))
     )
     frac = F.col("_pos") - F.floor("_pos")
-    interp = lohi.select(
-        *group_cols, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).alias("_val")
+    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
+    # A bracket that missed its ranks would leave too few rows: fail loudly.
+    needed = F.when(F.floor("_pos") == F.ceil("_pos"), F.lit(1)).otherwise(F.lit(2))
+    checked = picked.select(
+        *group_cols,
+        "_q",
+        F.when(F.col("_k") == needed, value)
+        .otherwise(F.raise_error(F.lit("quantile bracket missed its rank")).cast("double"))
+        .alias("_val"),
     )
-    return interp.groupBy(*group_cols).pivot("_q", list(probs)).agg(F.first("_val"))
+    return checked.groupBy(*group_cols).pivot("_q", list(probs)).agg(F.first("_val"))
