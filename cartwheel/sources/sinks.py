@@ -108,3 +108,67 @@ def read_snapshot(
         raise FileNotFoundError(f"version {version} not committed under {root}")
     path = max(rows, key=lambda r: r["seq"])["path"]
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def version_key(n: int) -> str:
+    """A batch number as a version name that sorts in numeric order."""
+    return f"{n:012d}"
+
+
+def upsert_snapshot(rows: DataFrame, root: str, version: str, keys: list[str], schema: T.StructType) -> str:
+    """Write ``version`` as the latest earlier version with ``rows`` upserted on ``keys``.
+
+    Re-running a version starts again from the same earlier version, so a
+    replayed micro-batch gives the same table as the first run.
+    """
+    spark = rows.sparkSession
+    prev_v = latest_version(spark, root, before=version)
+    rows = rows.select(*schema.fieldNames())
+    if prev_v is None:
+        merged = rows
+    else:
+        prev = read_snapshot(spark, root, prev_v, schema)
+        merged = prev.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    return write_snapshot(merged, root, version)
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The latest committed version of a snapshot table, or None."""
+    v = latest_version(spark, root)
+    return None if v is None else read_snapshot(spark, root, v, schema)
+
+
+def write_state(frames: dict[str, DataFrame], root: str, version: str) -> str:
+    """Write several state tables as one version and commit them together.
+
+    The tables go into one attempt folder; the single commit row is appended
+    only after all of them are written, so a stop leaves either the whole
+    version or none of it."""
+    import uuid
+
+    first = next(iter(frames.values()))
+    spark = first.sparkSession
+    path = _version_path(root, version, uuid.uuid4().hex)
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    log = _commits(spark, root)
+    seq = 0 if log is None else log.count()
+    commit = spark.createDataFrame([(version, path, len(frames), seq)], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}")
+    return path
+
+
+def read_state(
+    spark: SparkSession, root: str, version: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """One table of a committed state version (with its stored schema if none is given)."""
+    log = _commits(spark, root)
+    if log is None:
+        raise FileNotFoundError(f"no state under {root}")
+    rows = log.filter(F.col("version") == version).select("path", "seq").collect()
+    if not rows:
+        raise FileNotFoundError(f"version {version} not committed under {root}")
+    path = max(rows, key=lambda r: r["seq"])["path"]
+    if schema is None:
+        return spark.read.parquet(f"{path}/{name}")
+    return spark.read.schema(schema).parquet(f"{path}/{name}").select(*schema.fieldNames())
