@@ -6,19 +6,24 @@ that all end hash-partitioned on (store, user_id), so joining them needs no
 further shuffle:
 
 - headers: per (store, order_id) arg-min, then per user: order count,
-  first/last header time, most frequent weekday and hour (``mode``);
+  first/last header time and header counts per weekday and per hour, from
+  which the most frequent weekday and hour are decoded;
 - lines: per (store, user_id, product_id) partial sums, then per user: spend,
   items, mean units per line and the product on most lines. Aggregating per
   product first spreads a very active customer over many tasks;
 - the store's latest order time: a tiny per-store aggregate, broadcast.
+
+Every aggregate has a fixed-width buffer (counts, sums, min/max, arg-max over
+a packed key), so all of them run as partial hash aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.scalars import is_churned, weekday_name, whole_days
+from cartwheel.functions.ordering import count_then_low_id, low_id_of
+from cartwheel.functions.scalars import is_churned, whole_days
 from cartwheel.operators.orders import last_basket, order_headers
 from cartwheel.schemas import USER_COLUMNS
 
@@ -39,14 +44,52 @@ def store_latest(lines_or_partials: DataFrame, time_col: str = "order_date") ->
     return lines_or_partials.groupBy("store").agg(F.max(time_col).alias("store_latest"))
 
 
+# English weekday names in the order of Spark's dayofweek() (Sunday = 1).
+_DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+# Rank of each name in alphabetical order, which breaks ties between weekdays.
+_ALPHA_RANK = {name: i for i, name in enumerate(sorted(_DAY_NAMES))}
+
+
+def _usual_weekday() -> tuple[list[Column], Column]:
+    """Header counts per weekday and the most frequent weekday name
+    (ties to the alphabetically first)."""
+    dow = F.dayofweek("order_date")
+    counts = [
+        F.sum(F.when(dow == i + 1, 1).otherwise(0)).alias(f"_wd{i}") for i in range(len(_DAY_NAMES))
+    ]
+    keys = [F.col(f"_wd{i}") * 8 + (7 - _ALPHA_RANK[name]) for i, name in enumerate(_DAY_NAMES)]
+    best_rank = 7 - F.pmod(F.greatest(*keys), F.lit(8))
+    names = F.array(*[F.lit(n) for n in sorted(_DAY_NAMES)])
+    return counts, F.element_at(names, (best_rank + 1).cast("int"))
+
+
+def _usual_hour() -> tuple[list[Column], Column]:
+    """Header counts per hour and the most frequent hour (ties to the lowest)."""
+    hour = F.hour("order_date")
+    counts = [F.sum(F.when(hour == h, 1).otherwise(0)).alias(f"_hr{h}") for h in range(24)]
+    keys = [F.col(f"_hr{h}") * 32 + (31 - h) for h in range(24)]
+    return counts, (31 - F.pmod(F.greatest(*keys), F.lit(32))).cast("int")
+
+
 def header_aggregates(headers: DataFrame) -> DataFrame:
     """Per user over their order headers: count, first/last time, usual weekday/hour."""
-    return headers.groupBy("store", "user_id").agg(
+    day_counts, day = _usual_weekday()
+    hour_counts, hour = _usual_hour()
+    agg = headers.groupBy("store", "user_id").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.min("order_date").alias("first_header"),
         F.max("order_date").alias("last_header"),
-        F.mode(weekday_name("order_date"), True).alias("day_of_week"),
-        F.mode(F.hour("order_date"), True).alias("hour"),
+        *day_counts,
+        *hour_counts,
+    )
+    return agg.select(
+        "store",
+        "user_id",
+        "orders_count",
+        "first_header",
+        "last_header",
+        day.alias("day_of_week"),
+        hour.alias("hour"),
     )
 
 
@@ -56,9 +99,7 @@ def line_aggregates(per_product: DataFrame) -> DataFrame:
         F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(28,2)").alias("total_spent"),
         F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("total_items_purchased"),
         (F.sum("items") / F.sum("n_amount")).cast("double").alias("order_size"),
-        F.min(F.struct((-F.col("n_lines")).alias("k"), "product_id"))["product_id"].alias(
-            "prefered_product"
-        ),
+        low_id_of(F.max(count_then_low_id("n_lines", "product_id"))).alias("prefered_product"),
     )
 
 
@@ -100,7 +141,7 @@ def user_table(lines: DataFrame) -> DataFrame:
     )
     per_product = user_product_lines(lines)
     hdr = header_aggregates(order_headers(lines))
-    latest = store_latest(per_product, "last_line")
+    latest = store_latest(lines)
     return assemble_users(hdr, line_aggregates(per_product), latest).select(*USER_COLUMNS)
 
 

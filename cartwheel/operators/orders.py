@@ -2,9 +2,10 @@
 
 File order matters here: the first line of an order (lowest ``line_seq``)
 defines its time and owner, and a basket lists products by first appearance.
-Both are expressed as arg-min aggregates (``min`` of a struct led by
-``line_seq``), which Spark computes with map-side partial aggregation, so a
-huge order or customer never lands whole in one task.
+Both are expressed as arg-min / arg-max aggregates over fixed-width keys
+(``min_by`` on ``line_seq``, or a packed time-then-sequence key), which Spark
+computes as partial hash aggregates, so a huge order or customer never lands
+whole in one task and no sort of the lines is needed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.ordering import time_then_seq
+
 
 def order_headers(lines: DataFrame) -> DataFrame:
     """One row per (store, order_id): the order's lowest-``line_seq`` line.
@@ -19,18 +22,12 @@ def order_headers(lines: DataFrame) -> DataFrame:
     Lines with a null ``order_id`` form one extra order per store.
     ``line_count`` counts the order's lines, repeated lines included.
     """
-    first = lines.groupBy("store", "order_id").agg(
-        F.min(F.struct("line_seq", "user_id", "order_date")).alias("h"),
+    return lines.groupBy("store", "order_id").agg(
+        F.min("line_seq").alias("line_seq"),
+        F.min_by("user_id", "line_seq").alias("user_id"),
+        F.min_by("order_date", "line_seq").alias("order_date"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    return first.select(
-        "store",
-        "order_id",
-        F.col("h.line_seq").alias("line_seq"),
-        F.col("h.user_id").alias("user_id"),
-        F.col("h.order_date").alias("order_date"),
-        "line_count",
-    )
 
 
 def last_basket(lines: DataFrame) -> DataFrame:
@@ -42,10 +39,8 @@ def last_basket(lines: DataFrame) -> DataFrame:
     empty basket.
     """
     latest = lines.groupBy("store", "user_id").agg(
-        F.max(F.struct(F.col("order_date"), (-F.col("line_seq")).alias("neg_seq"), "order_id")).alias(
-            "l"
-        )
-    ).select("store", "user_id", F.col("l.order_id").alias("order_id"))
+        F.max_by("order_id", time_then_seq("order_date", "line_seq", seq_descending=True)).alias("order_id")
+    )
     in_order = (
         lines.filter(F.col("order_id").isNotNull())
         .groupBy("store", "user_id", "order_id", "product_id")
