@@ -19,7 +19,7 @@ a packed key), so all of them run as partial hash aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.ordering import count_then_low_id, low_id_of
@@ -50,46 +50,33 @@ _DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday",
 _ALPHA_RANK = {name: i for i, name in enumerate(sorted(_DAY_NAMES))}
 
 
-def _usual_weekday() -> tuple[list[Column], Column]:
-    """Header counts per weekday and the most frequent weekday name
-    (ties to the alphabetically first)."""
-    dow = F.dayofweek("order_date")
-    counts = [
-        F.sum(F.when(dow == i + 1, 1).otherwise(0)).alias(f"_wd{i}") for i in range(len(_DAY_NAMES))
-    ]
-    keys = [F.col(f"_wd{i}") * 8 + (7 - _ALPHA_RANK[name]) for i, name in enumerate(_DAY_NAMES)]
-    best_rank = 7 - F.pmod(F.greatest(*keys), F.lit(8))
-    names = F.array(*[F.lit(n) for n in sorted(_DAY_NAMES)])
-    return counts, F.element_at(names, (best_rank + 1).cast("int"))
-
-
-def _usual_hour() -> tuple[list[Column], Column]:
-    """Header counts per hour and the most frequent hour (ties to the lowest)."""
-    hour = F.hour("order_date")
-    counts = [F.sum(F.when(hour == h, 1).otherwise(0)).alias(f"_hr{h}") for h in range(24)]
-    keys = [F.col(f"_hr{h}") * 32 + (31 - h) for h in range(24)]
-    return counts, (31 - F.pmod(F.greatest(*keys), F.lit(32))).cast("int")
-
-
 def header_aggregates(headers: DataFrame) -> DataFrame:
-    """Per user over their order headers: count, first/last time, usual weekday/hour."""
-    day_counts, day = _usual_weekday()
-    hour_counts, hour = _usual_hour()
+    """Per user over their order headers: count, first/last time, usual weekday/hour.
+
+    Header counts per weekday and per hour are summed in the same aggregate;
+    the usual weekday (ties to the alphabetically first name) and hour (ties
+    to the lowest) are decoded from the largest packed (count, tie-break) key.
+    Expressions are written as SQL text to keep plan building cheap.
+    """
+    day_counts = [f"sum(CASE WHEN dayofweek(order_date) = {i + 1} THEN 1 ELSE 0 END) AS _wd{i}" for i in range(7)]
+    hour_counts = [f"sum(CASE WHEN hour(order_date) = {h} THEN 1 ELSE 0 END) AS _hr{h}" for h in range(24)]
     agg = headers.groupBy("store", "user_id").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.min("order_date").alias("first_header"),
         F.max("order_date").alias("last_header"),
-        *day_counts,
-        *hour_counts,
+        *[F.expr(e) for e in day_counts + hour_counts],
     )
-    return agg.select(
+    day_keys = ", ".join(f"_wd{i} * 8 + {7 - _ALPHA_RANK[name]}" for i, name in enumerate(_DAY_NAMES))
+    alpha = "array(" + ", ".join(f"'{n}'" for n in sorted(_DAY_NAMES)) + ")"
+    hour_keys = ", ".join(f"_hr{h} * 32 + {31 - h}" for h in range(24))
+    return agg.selectExpr(
         "store",
         "user_id",
         "orders_count",
         "first_header",
         "last_header",
-        day.alias("day_of_week"),
-        hour.alias("hour"),
+        f"element_at({alpha}, CAST(8 - pmod(greatest({day_keys}), 8) AS INT)) AS day_of_week",
+        f"CAST(31 - pmod(greatest({hour_keys}), 32) AS INT) AS hour",
     )
 
 

@@ -178,30 +178,63 @@ def box_stats(users: DataFrame, k: float = 1.5) -> DataFrame:
 def correlation_matrix(users: DataFrame) -> DataFrame:
     """Pearson r for all ordered pairs of profiled columns, pairwise-complete.
 
-    One aggregation computes co-moments for each unordered pair; r is null
-    when fewer than two rows are complete or a column is constant over them.
+    Values are centred on their store means (one small aggregate, broadcast),
+    then one pass aggregates, per (store, null pattern of the eleven columns),
+    the row count, the sums, the cross-products and each column's min and max
+    (nulls as 0 in the sums; the pattern says which values were present). A
+    pair's complete rows are exactly the patterns with both columns present,
+    so its co-moments are sums over a handful of pattern rows. r is null when
+    fewer than two rows are complete or a column is constant over them
+    (detected exactly from min = max). The many generated expressions are
+    written as SQL text, so building the plan costs a few calls into the JVM.
     """
-    wide = profiled_columns(users).select(
-        "store", *[F.col(c).cast("double").alias(c) for c in EDA]
-    )
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(EDA) for b in EDA[i:]]
-    for i, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{i}"),
-            F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"),
-            F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}"),
-        ]
-    moments = wide.groupBy("store").agg(*aggs)
-    cells = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
-        r = F.when((F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0), r)
-        cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
-    return moments.select("store", F.explode(F.array(*cells)).alias("c")).select(
-        "store", "c.column_a", "c.column_b", F.col("c.r").alias("correlation")
+    cols = EDA
+    wide = profiled_columns(users).selectExpr("store", *[f"CAST({c} AS DOUBLE) AS {c}" for c in cols])
+    means = wide.groupBy("store").agg(*[F.expr(f"avg({c}) AS m_{c}") for c in cols])
+    mask = " + ".join(f"(CASE WHEN {c} IS NOT NULL THEN {1 << i} ELSE 0 END)" for i, c in enumerate(cols))
+    centred = wide.join(F.broadcast(means), "store").selectExpr(
+        "store", *[f"{c} - m_{c} AS c{i}" for i, c in enumerate(cols)], f"{mask} AS mask"
+    )
+    k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    aggs = ["count(1) AS n"]
+    aggs += [f"sum(coalesce(c{i}, 0D)) AS s{i}" for i in range(k)]
+    aggs += [f"min(c{i}) AS lo{i}" for i in range(k)] + [f"max(c{i}) AS hi{i}" for i in range(k)]
+    aggs += [f"sum(coalesce(c{i}, 0D) * coalesce(c{j}, 0D)) AS p{i}_{j}" for i, j in pairs]
+    # One row per (store, null pattern): at most 2^11 per store, usually a few.
+    patterns = centred.groupBy("store", "mask").agg(*[F.expr(a) for a in aggs])
+    structs = ", ".join(
+        f"named_struct('a', {i}, 'b', {j}, 'both', (mask & {(1 << i) | (1 << j)}) = {(1 << i) | (1 << j)}, "
+        f"'sa', s{i}, 'sb', s{j}, 'saa', p{i}_{i}, 'sbb', p{j}_{j}, 'sab', p{i}_{j}, "
+        f"'lo_a', lo{i}, 'hi_a', hi{i}, 'lo_b', lo{j}, 'hi_b', hi{j})"
+        for i, j in pairs
+    )
+    cells = patterns.selectExpr("store", "n", f"explode(array({structs})) AS c").filter("c.both")
+    tot = cells.groupBy("store", "c.a", "c.b").agg(
+        F.expr("sum(n) AS n"),
+        *[F.expr(f"sum(c.{v}) AS {v}") for v in ("sa", "sb", "saa", "sbb", "sab")],
+        F.expr("min(c.lo_a) AS lo_a"),
+        F.expr("max(c.hi_a) AS hi_a"),
+        F.expr("min(c.lo_b) AS lo_b"),
+        F.expr("max(c.hi_b) AS hi_b"),
+    )
+    defined = "n >= 2 AND lo_a < hi_a AND lo_b < hi_b"
+    r = (
+        f"CASE WHEN NOT ({defined}) THEN NULL WHEN a = b THEN 1.0D ELSE "
+        "least(1.0D, greatest(-1.0D, (n * sab - sa * sb) / "
+        "sqrt((n * saa - sa * sa) * (n * sbb - sb * sb)))) END"
+    )
+    full = tot.selectExpr("store", "a", "b", f"{r} AS r")
+    mirrored = full.filter("a <> b").selectExpr("store", "b AS a", "a AS b", "r")
+    names = "array(" + ", ".join(f"'{c}'" for c in cols) + ")"
+    grid = means.selectExpr("store", f"explode(sequence(0, {k - 1})) AS a").selectExpr(
+        "store", "a", f"explode(sequence(0, {k - 1})) AS b"
+    )
+    return grid.join(full.unionByName(mirrored), ["store", "a", "b"], "left").selectExpr(
+        "store",
+        f"element_at({names}, a + 1) AS column_a",
+        f"element_at({names}, b + 1) AS column_b",
+        "r AS correlation",
     )
 
 
