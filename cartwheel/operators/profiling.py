@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.scalars import weekday_number
-from cartwheel.operators.features import long_values, quartiles, standardize
+from cartwheel.operators.features import feature_stats, long_values, quartiles
 from cartwheel.schemas import EDA, FEATURES
 
 KEY = ["store", "column_name"]
@@ -238,24 +238,46 @@ def correlation_matrix(users: DataFrame) -> DataFrame:
     )
 
 
+def _z_of(x):
+    """Standardise ``x`` with the ``mu`` and ``sd`` columns (0 when sd is 0)."""
+    return F.when(F.col("sd") == 0, F.lit(0.0)).otherwise((x - F.col("mu")) / F.col("sd"))
+
+
 def feature_histograms(users: DataFrame, centres: DataFrame, bins: int = 20) -> DataFrame:
     """20-bin histogram of each standardised feature, marking centre bins.
 
-    ``centres`` has (store, cluster, feature, z_centre).
+    ``centres`` has (store, cluster, feature, z_centre). Since z is an
+    increasing affine function of the feature, equal-width bins over
+    [min z, max z] hold exactly the users whose original value falls in the
+    matching bin over [min x, max x]; values are binned in original units,
+    which keeps values on a bin edge on the same side whatever rounding the
+    standardisation had. Bin edges are reported in z units.
     """
-    z = standardize(users, keep=["store", "user_id"])
-    long = long_values(
-        z.select("store", "user_id", *[F.col(f"z_{c}").alias(c) for c in FEATURES]),
-        FEATURES,
-        ["store", "user_id"],
-    ).filter(F.col("value").isNotNull())
+    stats = feature_stats(users).select(
+        "store",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("feature"), F.col(f"mu_{c}").alias("mu"), F.col(f"sd_{c}").alias("sd"))
+                    for c in FEATURES
+                ]
+            )
+        ).alias("s"),
+    ).select("store", "s.*")
+    long = long_values(users, FEATURES, ["store", "user_id"]).filter(F.col("value").isNotNull())
     key = ["store", "feature"]
-    stats = long.groupBy(*key).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    stats = stats.withColumn("r", F.col("hi") - F.col("lo"))
+    ranges = long.groupBy(*key).agg(F.min("value").alias("xlo"), F.max("value").alias("xhi"))
+    edges = ranges.join(F.broadcast(stats), key).select(
+        *key,
+        (F.col("xhi") - F.col("xlo")).alias("xr"),
+        "xlo",
+        _z_of(F.col("xlo")).alias("lo"),
+        _z_of(F.col("xhi")).alias("hi"),
+    ).withColumn("r", F.col("hi") - F.col("lo"))
     nb = F.lit(bins)
     counts = (
-        long.join(F.broadcast(stats), key)
-        .groupBy(*key, _bin_of(F.col("value"), F.col("lo"), F.col("r"), nb).alias("bin"))
+        long.join(F.broadcast(edges), key)
+        .groupBy(*key, _bin_of(F.col("value"), F.col("xlo"), F.col("xr"), nb).alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     c = F.col("z_centre")
@@ -266,11 +288,11 @@ def feature_histograms(users: DataFrame, centres: DataFrame, bins: int = 20) ->
     )
     marks = (
         centres.filter(F.col("z_centre").isNotNull())
-        .join(F.broadcast(stats), key)
+        .join(F.broadcast(edges), key)
         .groupBy(*key, centre_bin.cast("int").alias("bin"))
         .agg(F.array_sort(F.collect_set(F.col("cluster").cast("int"))).alias("clusters"))
     )
-    all_bins = stats.select(*key, "lo", "r", F.explode(F.sequence(F.lit(1), nb)).alias("bin"))
+    all_bins = edges.select(*key, "lo", "r", F.explode(F.sequence(F.lit(1), nb)).alias("bin"))
     step = F.col("r") / nb
     return (
         all_bins.join(counts, [*key, "bin"], "left")

@@ -410,11 +410,14 @@ WHERE l.cluster <> a.cluster
 FEATURE_HISTOGRAMS_WITH_CENTROIDS_SQL = f"""
 WITH {_U}, {_SA}, s AS ({_stats_sql('u', FEATURES)}),
 z AS (SELECT store, user_id, {', '.join(f'{_z_sql(c)} AS {c}' for c in FEATURES)} FROM u JOIN s USING (store)),
-l AS (UNPIVOT z ON {', '.join(FEATURES)} INTO NAME feature VALUE value),
-st AS (SELECT store, feature, min(value) AS lo, max(value) AS hi, max(value) - min(value) AS r
-       FROM l GROUP BY ALL),
+x AS (SELECT store, user_id, {', '.join(f'{c}::DOUBLE AS {c}' for c in FEATURES)} FROM u),
+l AS (UNPIVOT x ON {', '.join(FEATURES)} INTO NAME feature VALUE value),
+zl AS (UNPIVOT z ON {', '.join(FEATURES)} INTO NAME feature VALUE value),
+st AS (SELECT store, feature, min(value) AS xlo, max(value) - min(value) AS xr FROM l GROUP BY ALL),
+zs AS (SELECT store, feature, min(value) AS lo, max(value) AS hi, max(value) - min(value) AS r
+       FROM zl GROUP BY ALL),
 c AS (SELECT store, feature,
-             CASE WHEN r = 0 THEN 1 ELSE least(floor((value - lo) * 20 / r) + 1, 20) END::INTEGER AS bin,
+             CASE WHEN xr = 0 THEN 1 ELSE least(floor((value - xlo) * 20 / xr) + 1, 20) END::INTEGER AS bin,
              count(*) AS cnt
       FROM l JOIN st USING (store, feature) GROUP BY ALL),
 m AS (SELECT store, cluster, {', '.join(f'avg({c}) AS {c}' for c in FEATURES)}
@@ -424,8 +427,8 @@ mb AS (SELECT store, feature,
               CASE WHEN zc <= lo THEN 1 WHEN zc >= hi THEN 20
                    ELSE least(floor((zc - lo) * 20 / r) + 1, 20) END::INTEGER AS bin,
               list_sort(list(DISTINCT cluster)) AS clusters
-       FROM ml JOIN st USING (store, feature) GROUP BY ALL),
-g AS (SELECT store, feature, lo, r, unnest(range(1, 21))::INTEGER AS bin FROM st)
+       FROM ml JOIN zs USING (store, feature) GROUP BY ALL),
+g AS (SELECT store, feature, lo, r, unnest(range(1, 21))::INTEGER AS bin FROM zs)
 SELECT g.store, g.feature, g.bin, g.lo + (g.bin - 1) * (g.r / 20) AS lo, g.lo + g.bin * (g.r / 20) AS hi,
        coalesce(c.cnt, 0) AS count, coalesce(mb.clusters, []::INTEGER[]) AS clusters
 FROM g LEFT JOIN c USING (store, feature, bin) LEFT JOIN mb USING (store, feature, bin)
