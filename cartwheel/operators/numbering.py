@@ -38,14 +38,20 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _use_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` at the configured shared checkpoint folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
+    """Point ``SparkContext`` at the configured shared checkpoint folder.
+
+    With Spark Connect the server side reads ``spark.checkpoint.dir`` itself."""
+    from cartwheel.session import context_checkpoint_dir
+
+    if context_checkpoint_dir(spark):
         return
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    sc.setCheckpointDir(configured)
+    try:
+        spark.sparkContext.setCheckpointDir(configured)
+    except (AttributeError, NotImplementedError):
+        return
 
 
 def number_rows(

@@ -14,9 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder set with ``SparkContext.setCheckpointDir``, if any.
+
+    Sessions without a local SparkContext (Spark Connect) have none; their
+    folder comes from the ``spark.checkpoint.dir`` setting alone."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except (AttributeError, NotImplementedError):
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; raises if none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    root = context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -29,12 +40,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
-    """Make ``DataFrame.checkpoint`` usable: keep the cluster's folder if one is
-    set, otherwise use ``fallback`` (for local sessions and tests)."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or fallback)
