@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import customers, ledger as led, orders, proposals as prop, segments
-from cartwheel.plans.customer_jobs import LAST_BASKET_SQL, USER_TABLE_SQL
+from cartwheel.plans.customer_jobs import LAST_BASKET_SQL, USER_TABLE_SQL, materialized_users
 from cartwheel.plans.segment_jobs import SEGMENT_MEANS_SQL, TOP_PRODUCTS_PER_SEGMENT_SQL
 from cartwheel.schemas import LEDGER, LEDGER_COLUMNS
 from cartwheel.session import run_folder
@@ -69,9 +69,12 @@ class CampaignInputs:
         return self
 
 
-def saved_inputs(spark: SparkSession, folder: str) -> CampaignInputs:
+def saved_inputs(spark: SparkSession, folder: str, root: str | None = None) -> CampaignInputs:
+    """Campaign inputs from the saved segmentation; with ``root``, the customer
+    table is written there once and read back."""
     lines = tables.order_lines(spark, folder)
-    return CampaignInputs(customers.user_table(lines), lines, tables.segment_assignments(spark, folder))
+    users = customers.user_table(lines) if root is None else materialized_users(spark, folder, root)
+    return CampaignInputs(users, lines, tables.segment_assignments(spark, folder))
 
 
 def candidates(ledger: DataFrame, inputs: CampaignInputs) -> DataFrame:
@@ -232,7 +235,7 @@ def due_users(spark: SparkSession, folder: str) -> DataFrame:
 def daily_offer_batch(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """One campaign day with the saved segmentation; returns the outbox."""
     root = run_folder(spark, "offer_day")
-    inputs = saved_inputs(spark, folder).materialize(f"{root}/inputs")
+    inputs = saved_inputs(spark, folder, root).materialize(f"{root}/inputs")
     store = LedgerStore(root)
     return store.run_day(tables.ledger(spark, folder), inputs, tables.send_slots(spark, folder), day)
 
@@ -277,7 +280,7 @@ def run_campaign(
 def campaign_week_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign over the week of send slots, resumable day by day."""
     root = run_folder(spark, "campaign_week")
-    inputs = saved_inputs(spark, folder).materialize(f"{root}/inputs")
+    inputs = saved_inputs(spark, folder, root).materialize(f"{root}/inputs")
     return run_campaign(tables.ledger(spark, folder), inputs, tables.send_slots(spark, folder), root)
 
 
@@ -293,7 +296,7 @@ def run_campaign_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -
     sync the ledger, propose to due customers, record and expire."""
     root = run_folder(spark, "campaign_day")
     lines = tables.order_lines(spark, folder)
-    users = customers.user_table(lines)
+    users = materialized_users(spark, folder, root)
     inputs, _ = fresh_inputs(users, lines)
     inputs.materialize(f"{root}/inputs")
     return LedgerStore(root).run_day(tables.ledger(spark, folder), inputs, tables.send_slots(spark, folder), day)
@@ -302,10 +305,11 @@ def run_campaign_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -
 def orders_to_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders → customer table → fresh segmentation → proposals for every
     active customer who has not been sent one."""
+    root = run_folder(spark, "orders_to_proposals")
     lines = tables.order_lines(spark, folder)
-    users = customers.user_table(lines)
+    users = materialized_users(spark, folder, root)
     inputs, _ = fresh_inputs(users, lines)
-    inputs.materialize(f"{run_folder(spark, 'orders_to_proposals')}/inputs")
+    inputs.materialize(f"{root}/inputs")
     synced = led.sync_ledger(tables.ledger(spark, folder), inputs.flags)
     return prop.build_proposals(candidates(synced, inputs), inputs.baskets, inputs.context)
 

@@ -10,6 +10,17 @@ from cartwheel.sources import tables
 from cartwheel.sources.sinks import read_by_store, write_by_store
 
 
+def materialized_users(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The customer table written once under ``root`` and read back.
+
+    Jobs that use the customer table several times (fits, several outputs,
+    a loop over days) read this copy instead of re-deriving it from the
+    order lines each time, and their lineage starts here."""
+    users = customers.user_table(tables.order_lines(spark, folder))
+    users.write.mode("overwrite").parquet(f"{root}/users")
+    return spark.read.schema(users.schema).parquet(f"{root}/users")
+
+
 def _write_and_read(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     write_by_store(df, path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import customers, features, profiling, segments
 from cartwheel.operators.segments import ZCOLS
-from cartwheel.plans.customer_jobs import USER_TABLE_SQL
+from cartwheel.plans.customer_jobs import USER_TABLE_SQL, materialized_users
 from cartwheel.schemas import EDA, FEATURES, PROFILE
 from cartwheel.session import run_folder
 from cartwheel.sources import tables
@@ -77,9 +77,9 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_users(spark: SparkSession, folder: str) -> DataFrame:
     """Refit k-means; write the segmented table, scaler statistics and centres."""
-    users = _users(spark, folder)
-    seg, stats, centres = segments.segment_users(users)
     out = run_folder(spark, "segmentation")
+    users = materialized_users(spark, folder, out)
+    seg, stats, centres = segments.segment_users(users)
     write_by_store(seg, f"{out}/segmented")
     write_by_store(stats, f"{out}/scaler")
     write_by_store(segments.centres_frame(spark, centres, stats), f"{out}/centres")
