@@ -220,14 +220,14 @@ def ledger_daily_cycle(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
 
 def build_proposals(spark: SparkSession, folder: str) -> DataFrame:
     """Proposals for every segmented customer the ledger lets us offer."""
-    inputs = saved_inputs(spark, folder)
+    inputs = saved_inputs(spark, folder, run_folder(spark, "build_proposals"))
     cands = candidates(tables.ledger(spark, folder), inputs)
     return prop.build_proposals(cands, inputs.baskets, inputs.context)
 
 
 def due_users(spark: SparkSession, folder: str) -> DataFrame:
     """Customers to offer matched with the send slots of their usual weekday and hour."""
-    inputs = saved_inputs(spark, folder)
+    inputs = saved_inputs(spark, folder, run_folder(spark, "due_users"))
     cands = candidates(tables.ledger(spark, folder), inputs)
     return prop.due_users(cands, tables.send_slots(spark, folder))
 

@@ -15,7 +15,10 @@ from cartwheel.sources.sinks import read_by_store, write_by_store
 
 
 def _users(spark: SparkSession, folder: str) -> DataFrame:
-    return customers.user_table(tables.order_lines(spark, folder))
+    """The customer table, written once for this run: every job here reads it
+    in several branches (statistics, quantiles, joins back), which would each
+    re-derive it from the order lines."""
+    return materialized_users(spark, folder, run_folder(spark, "users"))
 
 
 # ---------------------------------------------------------------- features
