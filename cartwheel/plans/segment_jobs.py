@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import customers, features, profiling, segments
+from cartwheel.operators import features, profiling, segments
 from cartwheel.operators.segments import ZCOLS
 from cartwheel.plans.customer_jobs import USER_TABLE_SQL, materialized_users
 from cartwheel.schemas import EDA, FEATURES, PROFILE

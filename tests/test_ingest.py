@@ -16,11 +16,6 @@ from compare import assert_matches_sql, duck
 from conftest import data_dir
 
 
-@pytest.fixture(scope="module")
-def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if False else _odd()
-
-
 def _odd():
     # The odd copy sits beside the scale folders.
     return os.path.join(os.path.dirname(data_dir()), "odd")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cartwheel.operators import customers, ingest, ledger as led, orders, products
+from cartwheel.operators import customers, ingest, ledger as led, products
 from cartwheel.plans import campaign_jobs
 from cartwheel.schemas import LEDGER_COLUMNS
 from cartwheel.session import run_folder
@@ -122,4 +122,3 @@ def test_record_proposals_stream_matches_batch(spark, small):
     got = stream_campaign.recorded_ledger(spark, f"{root}/st", base)
     want = led.record_proposals(base, props)
     assert rows_of_spark(got, LEDGER_COLUMNS) == rows_of_spark(want, LEDGER_COLUMNS)
-    assert orders is not None
