@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.schemas import TABLE_SCHEMAS
+from cartwheel.schemas import ORDER_LINES, TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -94,3 +94,47 @@ def read_raw_csv(spark: SparkSession, path: str, store: str, sep: str = ";") ->
     )
     numbered = number_rows(raw, ["store"], ["_file", "_block", "_pos"], "line_no")
     return numbered.select("line_no", "store", *names.values())
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV table with a header (``"``-escaped fields) as the declared schema.
+
+    Columns are matched by name; numbers written as floats (``80.0``) are read
+    through DOUBLE so they still land in integer columns."""
+    text = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            c = c.cast("double").cast(f.dataType)
+        else:
+            c = c.cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return text.select(*cols)
+
+
+def read_order_lines_csv(spark: SparkSession, path: str, store: str, sep: str = ",") -> DataFrame:
+    """Read processed order lines written by a shop as CSV.
+
+    Prices use a decimal comma and times are day-first (``d/M/yyyy H:m:s``),
+    so both are read as text and parsed with the same rules as the raw
+    export. ``line_seq`` follows file order, as in ``read_raw_csv``."""
+    from cartwheel.functions.scalars import order_id_value, order_time, parse_amount, parse_money
+    from cartwheel.operators.numbering import number_rows
+
+    raw = spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(path)
+    lines = raw.select(
+        F.lit(store).alias("store"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        order_id_value(F.col("OrderId").cast("string")).alias("order_id"),
+        order_time(F.col("Date").cast("string")).alias("order_date"),
+        F.col("UserId").cast("double").cast("bigint").alias("user_id"),
+        F.col("ProductId").cast("double").cast("bigint").alias("product_id"),
+        F.col("Taste").cast("string").alias("taste"),
+        parse_amount(F.col("Amount").cast("string")).alias("amount"),
+        parse_money(F.col("Price").cast("string")).alias("price"),
+    )
+    numbered = number_rows(lines, ["store"], ["_file", "_block", "_pos"], "line_seq")
+    return numbered.select(*ORDER_LINES.fieldNames())

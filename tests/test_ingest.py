@@ -112,3 +112,42 @@ def test_ids_do_not_depend_on_partitioning(spark):
     a = ingest.pseudonymize(raw).orderBy("line_no").collect()
     b = ingest.pseudonymize(raw.repartition(13)).orderBy("line_no").collect()
     assert a == b
+
+
+# Invented processed lines as a shop writes them: decimal commas, day-first
+# unpadded times, an integer written as a float and an empty amount.
+LINES_CSV = (
+    "OrderId,Date,Taste,Amount,Price,UserId,ProductId\r\n"
+    '7,3/1/2024 8:05:09,"Beef ""extra"", сухий",2,"40,50",1,1\r\n'
+    "7,03/01/2024 08:05:09,Oats,,105,1.0,2\r\n"
+    ",04/01/2024 10:00:00,Oats,1,\"3,25\",2,2\r\n"
+)
+
+
+def test_processed_lines_csv(spark):
+    from cartwheel.sources.tables import read_order_lines_csv
+
+    folder = tempfile.mkdtemp(prefix="lines-csv-")
+    with open(os.path.join(folder, "lines.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(LINES_CSV)
+    rows = read_order_lines_csv(spark, folder, "shop").orderBy("line_seq").collect()
+    assert [r["line_seq"] for r in rows] == [1, 2, 3]
+    assert rows[0]["order_date"] == dt.datetime(2024, 1, 3, 8, 5, 9)
+    assert rows[0]["price"] == Decimal("40.50") and rows[0]["taste"] == 'Beef "extra", сухий'
+    assert rows[1]["amount"] is None and rows[1]["user_id"] == 1 and rows[1]["price"] == Decimal("105.00")
+    assert rows[2]["order_id"] is None and rows[2]["price"] == Decimal("3.25")
+    users = {r["user_id"]: r["total_spent"] for r in customers.user_table(spark.createDataFrame(rows)).collect()}
+    assert users == {1: Decimal("145.50"), 2: Decimal("0.00")}
+
+
+def test_csv_table_round_trip(spark):
+    from cartwheel.schemas import LEDGER
+    from cartwheel.sources.sinks import write_csv
+    from cartwheel.sources.tables import ledger, read_csv_table
+
+    folder = tempfile.mkdtemp(prefix="ledger-csv-")
+    original = ledger(spark, data_dir("sf0.001"))
+    write_csv(original, folder)
+    back = read_csv_table(spark, folder, LEDGER)
+    cols = LEDGER.fieldNames()
+    assert sorted(back.select(*cols).collect()) == sorted(original.select(*cols).collect())
