@@ -58,11 +58,16 @@ def product_state(root: str) -> StateTable:
 
 
 def split_at_median(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An earlier batch (line_seq up to the store's median) and the rest."""
-    med = exact_quantiles(lines, ["store"], "line_seq", {"median": 0.5})
-    tagged = lines.join(F.broadcast(med), "store")
-    early = tagged.filter(F.col("line_seq") <= F.col("median")).drop("median")
-    late = tagged.filter(F.col("line_seq") > F.col("median")).drop("median")
+    """An earlier batch (line_seq up to the store's median) and the rest.
+
+    The medians (one row per store) are computed once and applied as
+    literals, so the batches do not re-run the quantile job on every read."""
+    med = exact_quantiles(lines, ["store"], "line_seq", {"median": 0.5}).collect()
+    cut = F.lit(None).cast("double")
+    for r in med:
+        cut = F.when(F.col("store") == F.lit(r["store"]), F.lit(float(r["median"]))).otherwise(cut)
+    early = lines.filter(F.col("line_seq") <= cut)
+    late = lines.filter(F.col("line_seq") > cut)
     return early, late
 
 
