@@ -37,8 +37,10 @@ def start_due_users(
 ) -> StreamingQuery:
     """Emit (store, user_id, slot_start) as send slots arrive.
 
-    ``candidates`` is a static table (store, user_id, day_of_week, hour). A
-    slot delivered twice is dropped by streaming deduplication. Each
+    ``candidates`` is a static table (store, user_id, day_of_week, hour);
+    pass a written table, since the static side is re-read by every
+    micro-batch. A slot delivered twice is dropped by streaming
+    deduplication, whose state holds one key per distinct slot. Each
     micro-batch of slots is small, so it is broadcast and the static
     candidates are only scanned, never shuffled. Output goes to a Parquet
     file sink, whose commit log makes it exactly-once across restarts.
