@@ -209,3 +209,49 @@ def test_kmeans_labels_are_nearest_member_mean(spark):
     nearest = np.argmin(((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2), axis=1)
     assert (nearest == lab).all()
     assert math.isclose(float(centres["s"][0][1][0]), float(means[0][0]), rel_tol=1e-9)
+
+
+def test_ledger_steps_are_idempotent(spark, small):
+    from cartwheel.operators import ledger as led
+    from cartwheel.schemas import LEDGER_COLUMNS
+    from cartwheel.sources import tables
+
+    users = customers.user_table(tables.order_lines(spark, small))
+    flags = led.segmented_flags(users, tables.segment_assignments(spark, small))
+    base = tables.ledger(spark, small)
+    props = tables.proposals(spark, small)
+
+    def rows(df):
+        return sorted(df.select(*LEDGER_COLUMNS).collect())
+
+    synced = led.sync_ledger(base, flags)
+    assert rows(led.sync_ledger(synced, flags)) == rows(synced)
+    recorded = led.record_proposals(synced, props)
+    assert rows(led.record_proposals(recorded, props)) == rows(recorded)
+    expired = led.expire_proposals(recorded, "2025-01-01")
+    assert rows(led.expire_proposals(expired, "2025-01-01")) == rows(expired)
+
+
+def test_results_do_not_depend_on_partitioning_or_other_stores(spark, small):
+    from pyspark.sql import functions as F
+
+    from cartwheel.schemas import PRODUCT_COLUMNS, USER_COLUMNS
+    from cartwheel.sources import tables
+
+    lines = tables.order_lines(spark, small)
+    one = lines.filter(F.col("store") == "northpaw")
+    copy = one.withColumn("store", F.lit("northpaw_copy"))
+    both = one.unionByName(copy).repartition(7, "user_id")
+
+    def by_store(df, cols, store):
+        return sorted(tuple(r[c] for c in cols[1:]) for r in df.filter(F.col("store") == store).collect())
+
+    alone_users = customers.user_table(one)
+    mixed_users = customers.user_table(both)
+    assert by_store(mixed_users, USER_COLUMNS, "northpaw") == by_store(alone_users, USER_COLUMNS, "northpaw")
+    assert by_store(mixed_users, USER_COLUMNS, "northpaw_copy") == by_store(alone_users, USER_COLUMNS, "northpaw")
+    alone_products = products.product_table(one)
+    mixed_products = products.product_table(both)
+    assert by_store(mixed_products, PRODUCT_COLUMNS, "northpaw_copy") == by_store(
+        alone_products, PRODUCT_COLUMNS, "northpaw"
+    )
