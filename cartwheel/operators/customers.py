@@ -50,26 +50,34 @@ _DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday",
 _ALPHA_RANK = {name: i for i, name in enumerate(sorted(_DAY_NAMES))}
 
 
-def header_aggregates(headers: DataFrame) -> DataFrame:
-    """Per user over their order headers: count, first/last time, usual weekday/hour.
+HABIT_COUNTS = [f"_wd{i}" for i in range(7)] + [f"_hr{h}" for h in range(24)]
 
-    Header counts per weekday and per hour are summed in the same aggregate;
-    the usual weekday (ties to the alphabetically first name) and hour (ties
-    to the lowest) are decoded from the largest packed (count, tie-break) key.
-    Expressions are written as SQL text to keep plan building cheap.
-    """
-    day_counts = [f"sum(CASE WHEN dayofweek(order_date) = {i + 1} THEN 1 ELSE 0 END) AS _wd{i}" for i in range(7)]
-    hour_counts = [f"sum(CASE WHEN hour(order_date) = {h} THEN 1 ELSE 0 END) AS _hr{h}" for h in range(24)]
-    agg = headers.groupBy("store", "user_id").agg(
+
+def habit_count_exprs(sign: str = "1") -> list[str]:
+    """SQL sums of ``sign`` per weekday (dayofweek 1..7) and per hour of ``order_date``."""
+    days = [f"sum(CASE WHEN dayofweek(order_date) = {i + 1} THEN {sign} ELSE 0 END) AS _wd{i}" for i in range(7)]
+    hours = [f"sum(CASE WHEN hour(order_date) = {h} THEN {sign} ELSE 0 END) AS _hr{h}" for h in range(24)]
+    return days + hours
+
+
+def header_counts(headers: DataFrame) -> DataFrame:
+    """Per user over their order headers: count, first/last time and header
+    counts per weekday and per hour (the mergeable form of the habits)."""
+    return headers.groupBy("store", "user_id").agg(
         F.count(F.lit(1)).alias("orders_count"),
         F.min("order_date").alias("first_header"),
         F.max("order_date").alias("last_header"),
-        *[F.expr(e) for e in day_counts + hour_counts],
+        *[F.expr(e) for e in habit_count_exprs()],
     )
+
+
+def decode_habits(counts: DataFrame) -> DataFrame:
+    """Usual weekday (ties to the alphabetically first name) and hour (ties to
+    the lowest), decoded from the largest packed (count, tie-break) key."""
     day_keys = ", ".join(f"_wd{i} * 8 + {7 - _ALPHA_RANK[name]}" for i, name in enumerate(_DAY_NAMES))
     alpha = "array(" + ", ".join(f"'{n}'" for n in sorted(_DAY_NAMES)) + ")"
     hour_keys = ", ".join(f"_hr{h} * 32 + {31 - h}" for h in range(24))
-    return agg.selectExpr(
+    return counts.selectExpr(
         "store",
         "user_id",
         "orders_count",
@@ -80,6 +88,16 @@ def header_aggregates(headers: DataFrame) -> DataFrame:
     )
 
 
+def header_aggregates(headers: DataFrame) -> DataFrame:
+    """Per user over their order headers: count, first/last time, usual weekday/hour.
+
+    Header counts per weekday and per hour are summed in the same aggregate;
+    the usual weekday and hour are decoded from them. Expressions are written
+    as SQL text to keep plan building cheap.
+    """
+    return decode_habits(header_counts(headers))
+
+
 def line_aggregates(per_product: DataFrame) -> DataFrame:
     """Per user from ``user_product_lines``: spend, items, order size, preferred product."""
     return per_product.groupBy("store", "user_id").agg(

@@ -17,7 +17,7 @@ from cartwheel.session import run_folder
 from cartwheel.sources import tables
 from cartwheel.sources.sinks import latest_version, read_state, version_key, write_state
 
-USER_STATE = ("orders", "user_products")
+USER_STATE = ("orders", "user_products", "stores", "user_headers", "user_lines")
 PRODUCT_STATE = ("products", "product_users", "order_products", "pairs")
 
 

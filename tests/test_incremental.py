@@ -56,3 +56,17 @@ def test_interleaved_batches(spark, small):
     assert rows_of_spark(incremental.products_from_state(pstate.current(spark)), PRODUCT_COLUMNS) == rows_of_spark(
         products.product_table(lines), PRODUCT_COLUMNS
     )
+
+
+def test_user_state_replay_and_restart(spark, small):
+    lines = tables.order_lines(spark, small)
+    early, late = jobs.split_at_median(lines)
+    root = run_folder(spark, "state-test")
+    state = jobs.user_state(root)
+    state.apply(early, 0)
+    state.apply(late, 1)
+    state.apply(late, 1)
+    again = jobs.user_state(root)
+    again.apply(late, 1)
+    got = incremental.users_from_state(again.current(spark))
+    assert rows_of_spark(got, USER_COLUMNS) == rows_of_spark(customers.user_table(lines), USER_COLUMNS)

@@ -255,3 +255,26 @@ def test_results_do_not_depend_on_partitioning_or_other_stores(spark, small):
     assert by_store(mixed_products, PRODUCT_COLUMNS, "northpaw_copy") == by_store(
         alone_products, PRODUCT_COLUMNS, "northpaw"
     )
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=order_lines(), split=st.lists(st.booleans(), min_size=60, max_size=60))
+def test_incremental_state_matches_batch(spark, rows, split):
+    from cartwheel.operators import incremental
+    from cartwheel.plans import incremental_jobs
+    from cartwheel.schemas import PRODUCT_COLUMNS, USER_COLUMNS
+    from cartwheel.session import run_folder
+
+    first = [r for i, r in enumerate(rows) if split[i % len(split)]]
+    second = [r for i, r in enumerate(rows) if not split[i % len(split)]]
+    users = incremental_jobs.user_state(run_folder(spark, "prop-state"))
+    prods = incremental_jobs.product_state(run_folder(spark, "prop-state"))
+    for i, part in enumerate([first, second]):
+        df = spark.createDataFrame(part, ORDER_LINES)
+        users.apply(df, i)
+        prods.apply(df, i)
+    whole = spark.createDataFrame(rows, ORDER_LINES)
+    got_u = sorted(incremental.users_from_state(users.current(spark)).select(*USER_COLUMNS).collect())
+    assert got_u == sorted(customers.user_table(whole).select(*USER_COLUMNS).collect())
+    got_p = sorted(incremental.products_from_state(prods.current(spark)).select(*PRODUCT_COLUMNS).collect())
+    assert got_p == sorted(products.product_table(whole).select(*PRODUCT_COLUMNS).collect())
