@@ -202,11 +202,15 @@ def lookup_users(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ledger_daily_cycle(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def ledger_daily_cycle(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Sync, record the proposals sent up to ``as_of``, then expire as of it.
 
-    Writes the day's snapshot after starting from the latest earlier one."""
-    store = LedgerStore(f"{run_folder(spark, 'ledger_cycle')}")
+    Writes the day's snapshot after starting from the latest earlier one
+    under ``root`` (a fresh run folder when not given; pass the same folder
+    every day to carry the ledger between days)."""
+    store = LedgerStore(root or run_folder(spark, "ledger_cycle"))
     start = store.ledger_before(spark, as_of, tables.ledger(spark, folder))
     synced = led.sync_ledger(start, _flags(spark, folder))
     sent = tables.proposals(spark, folder).filter(F.col("proposal_date") <= F.lit(as_of).cast("date"))
@@ -232,9 +236,14 @@ def due_users(spark: SparkSession, folder: str) -> DataFrame:
     return prop.due_users(cands, tables.send_slots(spark, folder))
 
 
-def daily_offer_batch(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """One campaign day with the saved segmentation; returns the outbox."""
-    root = run_folder(spark, "offer_day")
+def daily_offer_batch(
+    spark: SparkSession, folder: str, day: str = DEFAULT_DAY, root: str | None = None
+) -> DataFrame:
+    """One campaign day with the saved segmentation; returns the outbox.
+
+    The day's outbox and ledger snapshot go under ``root``, starting from
+    the latest earlier snapshot there (or the ledger table)."""
+    root = root or run_folder(spark, "offer_day")
     inputs = saved_inputs(spark, folder, root).materialize(f"{root}/inputs")
     store = LedgerStore(root)
     return store.run_day(tables.ledger(spark, folder), inputs, tables.send_slots(spark, folder), day)
@@ -277,9 +286,12 @@ def run_campaign(
     return store.ledger(spark, days[-1]) if days else base
 
 
-def campaign_week_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The campaign over the week of send slots, resumable day by day."""
-    root = run_folder(spark, "campaign_week")
+def campaign_week_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The campaign over the week of send slots, resumable day by day.
+
+    Calling again with the same ``root`` after a stop skips the days already
+    committed there and continues from the latest complete one."""
+    root = root or run_folder(spark, "campaign_week")
     inputs = saved_inputs(spark, folder, root).materialize(f"{root}/inputs")
     return run_campaign(tables.ledger(spark, folder), inputs, tables.send_slots(spark, folder), root)
 

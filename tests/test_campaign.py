@@ -113,3 +113,11 @@ def test_round_to_half(spark):
 
     df = spark.createDataFrame([(0.25,), (0.75,), (1.25,), (1.75,)], "x double")
     assert [r["y"] for r in df.select(round_to_half("x").alias("y")).collect()] == [0.0, 1.0, 1.0, 2.0]
+
+
+def test_campaign_week_job_resumes_in_the_same_folder(spark, small):
+    root = run_folder(spark, "week-job-test")
+    first = jobs.campaign_week_restart(spark, small, root=root)
+    again = jobs.campaign_week_restart(spark, small, root=root)
+    cols = LEDGER.fieldNames()
+    assert rows_of_spark(again, cols) == rows_of_spark(first, cols)
