@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import checkpoint_root, context_checkpoint_dir
+
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PART_SHIFT = 33
 _LOCAL_MASK = (1 << _PART_SHIFT) - 1
@@ -41,15 +43,10 @@ def _use_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` at the configured shared checkpoint folder.
 
     With Spark Connect the server side reads ``spark.checkpoint.dir`` itself."""
-    from cartwheel.session import context_checkpoint_dir
-
     if context_checkpoint_dir(spark):
         return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
     try:
-        spark.sparkContext.setCheckpointDir(configured)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     except (AttributeError, NotImplementedError):
         return
 

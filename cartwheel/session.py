@@ -26,15 +26,11 @@ def context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises if none is set."""
-    root = context_checkpoint_dir(spark)
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder all executors share"
-        )
-    return root.rstrip("/")
+    """The shared checkpoint folder of this session.
+
+    Where none is set, a folder in the warehouse, which executors share as well."""
+    root = context_checkpoint_dir(spark) or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
