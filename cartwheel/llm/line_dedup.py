@@ -58,7 +58,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     # The bytes of repeated chunks: each is compared with the first of its hash.
     wanted = repeated.groupBy("id").agg(F.collect_set("place").alias("places"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
+    # Both tables grow with the corpus, so neither is broadcast.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id")
     texts = texts.select("id", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"), "places")
     texts = stored(texts.filter(F.array_contains("places", F.col("place"))).select("id", "place", "chunk").withColumn("hash", F.xxhash64("chunk")), "line_dedup")
     model = texts.join(firsts.select("hash", "first"), "hash").filter(place == F.col("first")).groupBy("hash").agg(F.min("chunk").alias("model"))
@@ -67,7 +68,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     dropped = stored(later.groupBy("id").agg(F.collect_set(F.struct("place", "hash")).alias("drop")), "line_dedup")
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    joined = docs.select(row).join(dropped, F.col("row.doc_id") == F.col("id"), "left")
+    joined = docs.select(row).join(dropped.hint("merge"), F.col("row.doc_id") == F.col("id"), "left")
     numbered = F.transform(line_chunks(F.col("row.text")), lambda c, i: F.struct(i.alias("place"), F.xxhash64(c).alias("hash"), c.alias("chunk")))
     rest = F.filter(numbered, lambda c: ~F.array_contains("drop", F.struct(c["place"].alias("place"), c["hash"].alias("hash"))))
     text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(F.array_join(rest["chunk"], "\n"))
