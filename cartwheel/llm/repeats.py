@@ -16,9 +16,10 @@ else in the corpus. Three steps narrow down where such strings start.
    the names finds the repeated intervals. No suffixes of different blocks are
    ever sorted together.
 2. The positions that belong to a suffix of a repeated class share all but a few
-   bytes. If that core, or the core with all bytes around it, is the same
-   elsewhere, none or all of them repeat.
-3. Only the rest, near the ends of repeats, is checked position by position.
+   bytes. If that core occurs once, none of them repeats; if it recurs with all
+   the bytes around it, all do.
+3. Only the rest, near the ends of repeats, is checked position by position, among
+   the texts that share a core.
 
 What the counts say is carried to the next pass over the texts as bitmaps of
 fixed size. A wrongly set bit costs a comparison and changes no result.
@@ -45,6 +46,8 @@ BITMAP = 1 << 27
 SLICE = 1 << 20
 _CORE = LENGTH - WINDOW
 _MARGIN = 2 * LENGTH
+#: Cores that occur more often are compared by shuffled strings, not in one task.
+CROWD = 4096
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _CODES = np.frombuffer(hashlib.shake_256(b"byte codes").digest(2048), dtype="<u8")
@@ -143,22 +146,34 @@ class Block:
         first = base[:-1] + np.array([p[2] for p in parts])
         end = np.minimum(base[:-1] + np.array([p[3] for p in parts]), base[1:] - LENGTH + 1)
         low, high = np.maximum(low, first[self.part]), np.minimum(high, end[self.part] - 1)
-        classes = np.zeros(len(start), np.uint64)
-        if len(start):
-            phrases = np.append(self.hashes.of(start[:-1], start[1:]) | np.uint64(1), np.uint64(0))
-            order, symbols = transform(phrases)
-            classes[order] = refine_classes(symbols)
-        some = high >= low
-        self.start, self.low, self.high, self.part, self.classes = (x[some] for x in (start, low, high, self.part, classes))
+        self.phrases, self.some = start, high >= low
+        self.start, self.low, self.high, self.part = (x[self.some] for x in (start, low, high, self.part))
         self.offset = np.array([p[0] for p in parts]) - base[:-1]
 
+    def classes(self) -> np.ndarray:
+        """Class of the phrases that follow each start, by the merged transforms."""
+        start = self.phrases
+        if not len(start):
+            return np.zeros(0, np.uint64)
+        symbols = np.append(self.hashes.of(start[:-1], start[1:]) | np.uint64(1), np.uint64(0))
+        order, symbols = transform(symbols)
+        classes = np.empty_like(symbols)
+        classes[order] = refine_classes(symbols)
+        return classes[self.some]
+
     def keep(self, some: np.ndarray) -> None:
-        self.start, self.low, self.high, self.part, self.classes = (x[some] for x in (self.start, self.low, self.high, self.part, self.classes))
+        self.start, self.low, self.high, self.part = (x[some] for x in (self.start, self.low, self.high, self.part))
 
     def cores(self) -> np.ndarray:
         """Hash of the bytes that all positions of a start have in common."""
         return self.hashes.of(self.start - WINDOW, self.start - WINDOW + _CORE)
 
+    def positions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Part and place of every position, and how many each start has."""
+        sizes = self.high - self.low + 1
+        part = np.repeat(self.part, sizes)
+        return part, np.arange(len(part)) + np.repeat(self.low - np.cumsum(sizes) + sizes, sizes), sizes
+
     def contexts(self) -> np.ndarray:
         """Hash of all bytes that the strings of a start cover, and where they lie."""
         return _mixed(self.hashes.of(self.low, self.high + LENGTH) + (self.start - self.low).astype(np.uint64))
@@ -207,40 +222,102 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in _blocks(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([_signed(block.classes)], ["class"])
+                yield pa.RecordBatch.from_arrays([_signed(block.classes())], ["class"])
 
-    repeated = docs.mapInArrow(classes, "class long").groupBy("class").count().filter(F.col("count") > 1)
+    repeated = docs.mapInArrow(classes, "class long").groupBy("class").count().filter("count > 1")
     intervals = context.broadcast(_bitmap(repeated, "class"))  # fixed size
 
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in _blocks(batch.column(1)):
+                block.keep(_bits(intervals.value, block.classes()))
+                yield pa.RecordBatch.from_arrays([_signed(block.cores())], ["core"])
+
+    repeated = docs.mapInArrow(cores, "core long").groupBy("core").count().filter("count > 1")
+    shared = context.broadcast(_bitmap(repeated, "core"))
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in _blocks(batch.column(1)):
-                block.keep(_bits(intervals.value, block.classes))
+                block.keep(_bits(shared.value, block.cores()))
                 offset = block.offset[block.part]
                 columns = [batch.column(0).take(pa.array(rows[block.part])), _signed(block.cores()), _signed(block.contexts())]
                 columns += [pa.array(block.low + offset), pa.array(block.high + offset)]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "core", "context", "low", "high"])
 
     found = stored(docs.mapInArrow(suffixes, "key long, core long, context long, low long, high long"), "repeats")
-    contexts = stored(found.groupBy("core", "context").agg(F.count("*").alias("n")), "repeats")
-    whole = found.join(contexts.filter("n > 1").select("core", "context"), ["core", "context"], "left_semi").select("key", "low", "high")
-    mixed = stored(contexts.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core"), "repeats")
-    ends = context.broadcast(_bitmap(mixed, "core"))
+    contexts = found.groupBy("core", "context").agg(F.count("*").alias("n"))
+    whole = stored(found.join(contexts.filter("n > 1"), ["core", "context"], "left_semi").select("key", "low", "high"), "repeats")
+    mixed = stored(contexts.groupBy("core").agg(F.count("*").alias("contexts"), F.sum("n").alias("n")).filter("contexts > 1"), "repeats")
+    ends = context.broadcast(_bitmap(mixed.filter(F.col("n") <= CROWD), "core"))
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in _blocks(batch.column(1)):
-                block.keep(_bits(intervals.value, block.classes))
                 block.keep(_bits(ends.value, block.cores()))
-                sizes = block.high - block.low + 1
-                part = np.repeat(block.part, sizes)
-                at = np.arange(len(part)) + np.repeat(block.low - np.cumsum(sizes) + sizes, sizes)
+                part, at, sizes = block.positions()
+                strings = np.split(block.hashes.of(at, at + LENGTH), np.cumsum(sizes)[:-1]) if len(sizes) else []
+                columns = [_signed(block.cores()), batch.column(0).take(pa.array(rows[block.part]))]
+                columns += [pa.array(block.low + block.offset[block.part]), pa.array([s.tobytes() for s in strings], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["core", "key", "low", "strings"])
+
+    edges = docs.mapInArrow(runs, "core long, key long, low long, strings binary").repartition("core").sortWithinPartitions("core")
+    ranges = whole.union(edges.mapInArrow(_equal_strings, "key long, low long, high long"))
+
+    crowded = mixed.filter(F.col("n") > CROWD).select("core")
+    if crowded.isEmpty():
+        return ranges
+    crowds = context.broadcast(_bitmap(crowded, "core"))
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in _blocks(batch.column(1)):
+                block.keep(_bits(crowds.value, block.cores()))
+                part, at, _ = block.positions()
                 columns = [batch.column(0).take(pa.array(rows[part])), pa.array(at + block.offset[part]), _signed(block.hashes.of(at, at + LENGTH))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "low", "string"])
 
     single = stored(docs.mapInArrow(positions, "key long, low long, string long"), "repeats")
-    again = single.groupBy("string").count().filter(F.col("count") > 1).select("string")
-    return whole.union(single.join(again, "string", "left_semi").select("key", "low", F.col("low").alias("high")))
+    again = single.groupBy("string").count().filter("count > 1").select("string")
+    return ranges.union(single.join(again, "string", "left_semi").select("key", "low", F.col("low").alias("high")))
+
+
+def _equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of positions whose string occurs again, from rows (core, key, low,
+    strings) in order of core. Equal strings have equal cores, so rows are let go
+    as soon as their core is over."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cores = batch.column(0).to_numpy()
+        if not len(cores):
+            continue
+        last = int(np.searchsorted(cores, cores[-1]))  # the last core may go on
+        if last or held and held[-1].column(0)[-1].as_py() != cores[0]:
+            yield from _repeated_runs([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    yield from _repeated_runs(held)
+
+
+def _repeated_runs(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = pa.Table.from_batches(rows) if rows else None
+    if not table:
+        return
+    strings = [s.as_py() for s in table["strings"]]
+    string = np.frombuffer(b"".join(strings), np.uint64)
+    _, name, count = np.unique(string, return_inverse=True, return_counts=True)
+    again = count[name] > 1
+    sizes = np.array([len(s) // 8 for s in strings])
+    ends = np.cumsum(sizes)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    before = np.concatenate([[False], again[:-1]])
+    before[(ends - sizes)[sizes > 0]] = False
+    after = np.concatenate([again[1:], [False]])
+    after[(ends - 1)[sizes > 0]] = False
+    first, last = np.flatnonzero(again & ~before), np.flatnonzero(again & ~after)
+    place = table["low"].to_numpy()[row[first]] - (ends - sizes)[row[first]]
+    key = table["key"].to_numpy()[row[first]]
+    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place + first), pa.array(place + last)], ["key", "low", "high"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -252,9 +329,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Rows without an id take part like others, and repeated rows are copies of
     each other, so that all of them lose what they share."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    ranges = repeated_ranges(rows.select("key", "text")).distinct()
+    ranges = repeated_ranges(rows.select("key", "text"))
     ranges = ranges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
-    joined = rows.join(stored(ranges, "repeats"), "key", "left")
+    joined = rows.join(ranges.hint("merge"), "key", "left")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
