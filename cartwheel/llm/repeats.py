@@ -46,8 +46,9 @@ BITMAP = 1 << 27
 SLICE = 1 << 20
 _CORE = LENGTH - WINDOW
 _MARGIN = 2 * LENGTH
-#: Cores that occur more often are compared by shuffled strings, not in one task.
-CROWD = 4096
+#: Cores with more different surroundings are compared by shuffled strings, not in
+#: one task. Up to here, a core takes 32 MB of a task at most.
+CROWD = 1 << 16
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _CODES = np.frombuffer(hashlib.shake_256(b"byte codes").digest(2048), dtype="<u8")
@@ -248,8 +249,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     found = stored(docs.mapInArrow(suffixes, "key long, core long, context long, low long, high long"), "repeats")
     contexts = found.groupBy("core", "context").agg(F.count("*").alias("n"))
     whole = stored(found.join(contexts.filter("n > 1"), ["core", "context"], "left_semi").select("key", "low", "high"), "repeats")
-    mixed = stored(contexts.groupBy("core").agg(F.count("*").alias("contexts"), F.sum("n").alias("n")).filter("contexts > 1"), "repeats")
-    ends = context.broadcast(_bitmap(mixed.filter(F.col("n") <= CROWD), "core"))
+    mixed = stored(contexts.groupBy("core").agg(F.count("*").alias("contexts")).filter("contexts > 1"), "repeats")
+    ends = context.broadcast(_bitmap(mixed.filter(F.col("contexts") <= CROWD), "core"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,14 +258,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 block.keep(_bits(ends.value, block.cores()))
                 part, at, sizes = block.positions()
                 strings = np.split(block.hashes.of(at, at + LENGTH), np.cumsum(sizes)[:-1]) if len(sizes) else []
-                columns = [_signed(block.cores()), batch.column(0).take(pa.array(rows[block.part]))]
+                columns = [_signed(block.cores()), _signed(block.contexts()), batch.column(0).take(pa.array(rows[block.part]))]
                 columns += [pa.array(block.low + block.offset[block.part]), pa.array([s.tobytes() for s in strings], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["core", "key", "low", "strings"])
+                yield pa.RecordBatch.from_arrays(columns, ["core", "context", "key", "low", "strings"])
 
-    edges = docs.mapInArrow(runs, "core long, key long, low long, strings binary").repartition("core").sortWithinPartitions("core")
+    edges = docs.mapInArrow(runs, "core long, context long, key long, low long, strings binary")
+    # Where a context recurs, all its positions are in ``whole``; one copy is there for the others to meet.
+    edges = edges.groupBy("core", "context").agg(F.min(F.struct("key", "low", "strings")).alias("run"))
+    edges = edges.select("core", "run.*").repartition("core").sortWithinPartitions("core")
     ranges = whole.union(edges.mapInArrow(_equal_strings, "key long, low long, high long"))
 
-    crowded = mixed.filter(F.col("n") > CROWD).select("core")
+    crowded = mixed.filter(F.col("contexts") > CROWD).select("core")
     if crowded.isEmpty():
         return ranges
     crowds = context.broadcast(_bitmap(crowded, "core"))
