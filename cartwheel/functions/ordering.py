@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _D38 = "decimal(38,0)"
-# 10^13: room for 10 trillion line numbers below the time part.
-SEQ_SPAN = 10**13
+# 10^19: any non-negative BIGINT line number fits below the time part, and times
+# up to the year 9999 still fit above it.
+SEQ_SPAN = 10**19
 # 10^19: above the largest BIGINT, so any non-negative id fits below a count.
 ID_SPAN = 10**19
 
@@ -38,7 +39,7 @@ def epoch_micros(ts: Column | str) -> Column:
 def time_then_seq(ts: Column | str, seq: Column | str, seq_descending: bool = False) -> Column:
     """Key ordered by time, then by ``seq`` (ascending, or descending if asked).
 
-    Requires 0 ≤ seq < 10^13."""
+    Requires 0 ≤ seq."""
     seq = F.col(seq) if isinstance(seq, str) else seq
     part = (_dec(SEQ_SPAN - 1) - seq.cast(_D38)) if seq_descending else seq.cast(_D38)
     return epoch_micros(ts) * _dec(SEQ_SPAN) + part

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from cartwheel.schemas import CHURN_DAYS
 
 # Day-first order time: d/M/yyyy H:m:s, each field with or without padding.
-_ORDER_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_ORDER_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z"
 # Whole number, optionally written with a trailing ".0".
-_WHOLE_NUMBER = r"^-?\d+(\.0)?$"
+_WHOLE_NUMBER = r"^-?\d+(\.0)?\z"
 # Money with an optional decimal comma.
-_MONEY = r"^-?\d+(,\d+)?$"
+_MONEY = r"^-?\d+(,\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,32 +52,31 @@ def order_time_valid(c: Column | str) -> Column:
 
 
 def amount_valid(c: Column | str) -> Column:
-    """Null amounts are valid (they stay null); other text must be whole."""
-    c = _col(c)
-    return c.isNull() | c.rlike(_WHOLE_NUMBER)
+    """Null amounts are valid (they stay null); other text must be a whole number that fits."""
+    return _col(c).isNull() | parse_amount(c).isNotNull()
 
 
 def parse_amount(c: Column | str) -> Column:
     """Whole-number text (``2`` or ``2.0``) to BIGINT; null for anything else."""
     c = _col(c)
-    return F.when(c.rlike(_WHOLE_NUMBER), F.regexp_replace(c, r"\.0$", "").cast("bigint"))
+    return F.when(c.rlike(_WHOLE_NUMBER), F.regexp_replace(c, r"\.0\z", "").try_cast("bigint"))
 
 
 def money_valid(c: Column | str) -> Column:
-    c = _col(c)
-    return c.isNull() | c.rlike(_MONEY)
+    """Null prices are valid (they stay null); other text must be a number that fits."""
+    return _col(c).isNull() | parse_money(c).isNotNull()
 
 
 def parse_money(c: Column | str) -> Column:
     """Decimal-comma text (``4185,92``, ``105``) to DECIMAL(18,2)."""
     c = _col(c)
-    return F.when(c.rlike(_MONEY), F.replace(c, F.lit(","), F.lit(".")).cast("decimal(18,2)"))
+    return F.when(c.rlike(_MONEY), F.replace(c, F.lit(","), F.lit(".")).try_cast("decimal(18,2)"))
 
 
 def order_id_value(c: Column | str) -> Column:
-    """Digits to BIGINT; null stays null."""
+    """Digits to BIGINT; null stays null, and so do numbers too long for it."""
     c = _col(c)
-    return F.when(c.rlike(r"^\d+$"), c.cast("bigint"))
+    return F.when(c.rlike(r"^\d+\z"), c.try_cast("bigint"))
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:

@@ -29,7 +29,6 @@ from cartwheel.schemas import FEATURES, K_SEGMENTS, TOP_N_PRODUCTS
 ZCOLS = [f"z_{c}" for c in FEATURES]
 SEED = 42
 MAX_ITER = 300
-REFINE_STEPS = 20
 
 Centres = dict[str, list[tuple[int, list[float]]]]
 
@@ -74,19 +73,22 @@ def member_means(labelled: DataFrame, label: str = "cluster", zcols: list[str] =
 
 
 def _lloyd(points: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
-    """Reassign to the nearest centre and recompute means until stable."""
-    labelled = points.withColumn("cluster", nearest_expr(centres))
-    for _ in range(REFINE_STEPS):
-        means = member_means(labelled)
-        relabelled = labelled.withColumn("_prev", F.col("cluster")).withColumn(
-            "cluster", nearest_expr(means)
-        )
-        changed = relabelled.filter(F.col("_prev") != F.col("cluster")).limit(1).count()
-        labelled = relabelled.drop("_prev")
-        centres = means
-        if changed == 0:
-            break
-    return labelled, member_means(labelled)
+    """Move centres to their members' means until no label changes.
+
+    Each pass is one aggregate: the new means, and how many labels differ from
+    those of the pass before."""
+    before: Centres | None = None
+    while True:
+        labelled = points.withColumn("cluster", nearest_expr(centres))
+        moved = F.lit(1) if before is None else F.count_if(nearest_expr(before) != F.col("cluster"))
+        rows = labelled.groupBy("store", "cluster").agg(moved.alias("moved"), *[F.avg(z).alias(z) for z in ZCOLS]).collect()
+        means: Centres = {}
+        for r in rows:
+            means.setdefault(r["store"], []).append((int(r["cluster"]), [float(r[z]) for z in ZCOLS]))
+        means = {store: sorted(cs) for store, cs in means.items()}
+        if not sum(r["moved"] for r in rows):
+            return labelled, means
+        before, centres = centres, means
 
 
 def _renumber(centres: Centres) -> dict[str, dict[int, int]]:
@@ -152,6 +154,9 @@ def segment_users(users: DataFrame, k: int = K_SEGMENTS, seed: int = SEED) -> tu
     stats = feature_stats(users)
     z = standardize(users, stats)
     eligible = z.filter(eligible_expr()).select("store", "user_id", *ZCOLS)
+    stores = {r["store"] for r in users.select("store").distinct().collect()}
+    if empty := stores - {r["store"] for r in eligible.select("store").distinct().collect()}:
+        raise SegmentationError(f"stores without an eligible customer: {', '.join(sorted(empty))}")
     labelled, centres = kmeans(eligible, k, seed)
     labels = labelled.select("store", "user_id", "cluster")
     base = [c for c in users.columns if c != "ltv"]

@@ -53,7 +53,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{_COMMITS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged log is not an empty one
+            raise
         return None
 
 
