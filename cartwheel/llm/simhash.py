@@ -34,6 +34,8 @@ from cartwheel.llm.components import connected_components
 BITS = 64
 SEED = 42
 PARTS = 3
+#: Members from which a bucket is searched by neighbouring values.
+CROWD = 64
 DISTANCE = 2
 #: Fingerprints from which the parts and thresholds are chosen. All are indexed.
 SAMPLE = 20_000
@@ -156,7 +158,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     value = F.col("fingerprint")
     keys = [F.struct(F.lit(i).alias("part"), value.bitwiseAND(F.lit(mask)).alias("key")) for i, (mask, _, _) in enumerate(parts)]
     rows = stored(prints.select("id", "fingerprint", F.inline(F.array(*keys))), "simhash")
-    crowded = rows.groupBy("part", "key").count().filter(F.col("count") > BITS).select("part", "key")
+    crowded = rows.groupBy("part", "key").count().filter(F.col("count") > CROWD).select("part", "key")
     crowded = stored(crowded, "simhash")
     # A part with threshold 1 is asked for its own value and all values one bit away.
     asked = F.array(*[_flips(F.col("key"), bits if t else []) for _, t, bits in parts])
