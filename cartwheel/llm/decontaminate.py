@@ -116,23 +116,30 @@ class ItemIndex:
         end = np.append(begin[1:], len(passage))
         found: dict[tuple[int, int], float] = {}
         blocks = self.block_max.shape[1]
-        for row, block in zip(*np.nonzero(bounds >= RETRIEVE)):
-            at = term[begin[row] : end[row]] * blocks + block
-            spans = [np.arange(a, b) for a, b in zip(self.first[at], self.first[at + 1]) if b > a]
-            hits = np.concatenate(spans)
-            scores = np.bincount(self.items[hits] - block * BLOCK_ITEMS, self.weights[hits])
-            for k in np.flatnonzero(scores >= RETRIEVE):
-                item, number = int(block * BLOCK_ITEMS + k), int(passage[begin[row]])
-                text = int(np.searchsorted(base + passages, number, side="right"))
-                start = (number - int(base[text])) * self.stride
-                inside = _shingle_sets(split[text][start : start + 2 * self.stride], self.questions[item], self.answers[item])
-                if inside:
-                    found[text, item] = max(found.get((text, item), 0.0), float(scores[k]))
+        rows, block = np.nonzero(bounds >= RETRIEVE)
+        sizes = end[rows] - begin[rows]
+        pair = np.repeat(np.arange(len(rows)), sizes)
+        at = term[_ranges(begin[rows], sizes)] * blocks + block[pair]
+        sizes = self.first[at + 1] - self.first[at]
+        hits, pair = _ranges(self.first[at], sizes), np.repeat(pair, sizes)
+        place = (pair - block[pair]) * BLOCK_ITEMS + self.items[hits]
+        scores = np.bincount(place, self.weights[hits], len(rows) * BLOCK_ITEMS).reshape(-1, BLOCK_ITEMS)
+        for i, k in zip(*np.nonzero(scores >= RETRIEVE)):
+            item, number = int(block[i] * BLOCK_ITEMS + k), int(passage[begin[rows[i]]])
+            text = int(np.searchsorted(base + passages, number, side="right"))
+            start = (number - int(base[text])) * self.stride
+            if _has_parts(split[text][start : start + 2 * self.stride], self.questions[item], self.answers[item]):
+                found[text, item] = max(found.get((text, item), 0.0), float(scores[i, k]))
         for (text, item), score in sorted(found.items()):
             yield text, self.ids[item], score
 
 
-def _shingle_sets(passage: list[bytes], *parts: set[tuple]) -> bool:
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one after another."""
+    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _has_parts(passage: list[bytes], *parts: set[tuple]) -> bool:
     """Whether the passage has enough of the shingles of every part that has any."""
     for part in filter(None, parts):
         width = len(next(iter(part)))
