@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,26 +56,26 @@ class WordEncoder:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words in one call, a special token between them."""
-        plain = [w for w in words if b"<|" not in w]
-        parts: list[np.ndarray] = []
-        if plain:
-            text = self.mark.join(w.decode() for w in plain)
-            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            parts = [ids[a:b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
         odd = [w for w in words if b"<|" in w]
-        parts += [np.array(self.model.encode(w.decode(), add_special_tokens=False).ids, dtype=np.uint32) for w in odd]
-        lengths = np.array([len(p) for p in parts], dtype=np.int64)
-        first, total = len(self.known), int(lengths.sum())
-        self.known.update(zip(plain + odd, range(first, first + len(parts))))
-        while self.used + total > len(self.ids):
+        plain = [w for w in words if b"<|" not in w] if odd else words
+        text = self.mark.join([*(w.decode() for w in plain), ""])
+        ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        cuts = np.flatnonzero(ids == self.mark_id)
+        lengths = np.diff(cuts, prepend=-1) - 1
+        ids = np.delete(ids, cuts)
+        for word in odd:  # these may hold special tokens themselves
+            found = self.model.encode(word.decode(), add_special_tokens=False).ids
+            ids, lengths = np.append(ids, np.array(found, np.uint32)), np.append(lengths, len(found))
+        first, last, end = len(self.known), len(self.known) + len(words), self.used + len(ids)
+        self.known.update(zip([*plain, *odd], range(first, last)))
+        while end > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.known) > len(self.start):
+        while last > len(self.start):
             self.start, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.start, self.length))
-        self.ids[self.used : self.used + total] = np.concatenate(parts)
-        self.length[first : first + len(parts)] = lengths
-        self.start[first : first + len(parts)] = self.used + np.cumsum(lengths) - lengths
-        self.used += total
+        self.ids[self.used : end] = ids
+        self.length[first:last] = lengths
+        self.start[first:last] = self.used + np.cumsum(lengths) - lengths
+        self.used = end
 
     def _places(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Place of every word of the texts, and each text's number of words."""
@@ -82,10 +83,9 @@ class WordEncoder:
             self.forget()
         split = [t.split() for t in texts]
         if new := set().union(*split).difference(self.known):
-            self.learn(sorted(new))
-        find = self.known.__getitem__
+            self.learn(list(new))
         counts = np.array([len(w) for w in split], dtype=np.int64)
-        return np.fromiter((find(w) for ws in split for w in ws), np.int64, int(counts.sum())), counts
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum())), counts
 
     def lengths(self, texts: list[bytes]) -> np.ndarray:
         """Number of ids of each text."""
