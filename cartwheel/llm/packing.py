@@ -2,6 +2,7 @@
 
 Texts longer than the longest sequence are cut into pieces. Pieces are packed
 best-fit, longest first: a piece goes into the open sequence with the least
+room that still holds it. If none does, a sequence opens, of the length that
 costs least for each token it can expect to hold; the lengths compete for every
 opening. When all pieces are placed, each sequence shrinks to the shortest
 permitted length that holds its contents.
