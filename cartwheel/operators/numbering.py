@@ -107,12 +107,14 @@ def exact_quantiles(
     values ``lo`` and ``hi`` whose ranks bracket both (for n < 4·accuracy the
     bracket is simply [min, max]); ``below`` counts values under ``lo``; only
     the values in [lo, hi] (about 4·n / accuracy per quantile) are ranked by
-    a window, and the wanted ranks are read off. Returns one row per group
-    with one column per key of ``probs``.
+    a window, and the wanted ranks are read off. Equal values are counted
+    first and ranked as one row, so a column with few different values sorts
+    few rows. Returns one row per group with one column per key of ``probs``.
     """
     vals = values.filter(F.col(value_col).isNotNull()).select(
         *group_cols, F.col(value_col).cast("double").alias("_v")
     )
+    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
     d = 2.0 / accuracy
     small = F.col("_n") < F.lit(4 * accuracy)
     sketches = [
@@ -136,25 +138,28 @@ def exact_quantiles(
     )
     targets = targets.withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
     # (groups × quantiles) rows: bounded by the number of groups.
-    tagged = vals.join(F.broadcast(targets), group_cols)
-    below = tagged.groupBy(*group_cols, "_q").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    tagged = counts.join(F.broadcast(targets), group_cols)
+    under = F.when(F.col("_v") < F.col("_lo"), F.col("_c")).otherwise(F.lit(0))
+    below = tagged.groupBy(*group_cols, "_q").agg(F.sum(under).alias("_below"))
     inside = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     w = Window.partitionBy(*group_cols, "_q").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [*group_cols, "_q"])
-    ranked = ranked.withColumn("_rank", F.col("_r") + F.col("_below"))
-    picked = (
-        ranked.filter((F.col("_rank") == F.floor("_pos")) | (F.col("_rank") == F.ceil("_pos")))
-        .groupBy(*group_cols, "_q", "_pos")
-        .agg(F.min("_v").alias("_vlo"), F.max("_v").alias("_vhi"), F.count(F.lit(1)).alias("_k"))
+    ranked = inside.withColumn("_upto", F.sum("_c").over(w)).join(below, [*group_cols, "_q"])
+    # A value holds the 0-based ranks from ``end - _c`` up to, not including, ``end``.
+    end = F.col("_below") + F.col("_upto")
+
+    def value_at(rank):
+        return F.max(F.when((rank >= end - F.col("_c")) & (rank < end), F.col("_v")))
+
+    picked = ranked.groupBy(*group_cols, "_q", "_pos").agg(
+        value_at(F.floor("_pos")).alias("_vlo"), value_at(F.ceil("_pos")).alias("_vhi")
     )
     frac = F.col("_pos") - F.floor("_pos")
     value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac
-    # A bracket that missed its ranks would leave too few rows: fail loudly.
-    needed = F.when(F.floor("_pos") == F.ceil("_pos"), F.lit(1)).otherwise(F.lit(2))
+    # A bracket that missed a rank would leave it without a value: fail loudly.
     checked = picked.select(
         *group_cols,
         "_q",
-        F.when(F.col("_k") == needed, value)
+        F.when(F.col("_vlo").isNotNull() & F.col("_vhi").isNotNull(), value)
         .otherwise(F.raise_error(F.lit("quantile bracket missed its rank")).cast("double"))
         .alias("_val"),
     )

@@ -151,8 +151,10 @@ def density_curves(users: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
 
 
 def box_stats(users: DataFrame, k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and the count of points beyond the Tukey fences."""
-    long = profiled_long(users).filter(F.col("value").isNotNull())
+    """Quartiles, whiskers and the count of points beyond the Tukey fences.
+
+    A column without any value has a row of nulls and no outliers."""
+    long = profiled_long(users)
     q = quartiles(long, KEY)
     iqr = F.col("q75") - F.col("q25")
     fences = q.select(
@@ -164,15 +166,12 @@ def box_stats(users: DataFrame, k: float = 1.5) -> DataFrame:
         (F.col("q75") + F.lit(k) * iqr).alias("hi_f"),
     )
     v = F.col("value")
-    joined = long.join(F.broadcast(fences), KEY)
-    agg = joined.groupBy(*KEY).agg(
+    return long.join(F.broadcast(fences), KEY, "left").groupBy(*KEY).agg(
+        *[F.any_value(c).alias(c) for c in ("q25", "q50", "q75")],
         F.min(F.when(v >= F.col("lo_f"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("hi_f"), v)).alias("upper_whisker"),
         F.count_if((v < F.col("lo_f")) | (v > F.col("hi_f"))).alias("n_outliers"),
     )
-    return fences.join(agg, KEY).select(
-        *KEY, "q25", "q50", "q75", "lower_whisker", "upper_whisker", "n_outliers"
-    )
 
 
 def correlation_matrix(users: DataFrame) -> DataFrame:

@@ -268,6 +268,12 @@ def davies_bouldin(points: DataFrame, label: str = "cluster", zcols: list[str] =
     return sizes.join(per_store, "store", "left").select("store", "n_users", "n_clusters", score.alias("score"))
 
 
+def for_every_store(scores: DataFrame, users: DataFrame) -> DataFrame:
+    """The scores, with a row of no users and no score for stores that lack one."""
+    size = [F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in (("n_users", "bigint"), ("n_clusters", "int"))]
+    return users.select("store").distinct().join(scores, "store", "left").select("store", *size, "score")
+
+
 def saved_scoring_rows(users: DataFrame, assignments: DataFrame) -> DataFrame:
     """Rows scored for a saved segmentation: assigned (not −1), every feature
     non-null, standardised over exactly these rows."""

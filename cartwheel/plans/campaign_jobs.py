@@ -20,7 +20,7 @@ from cartwheel.plans.segment_jobs import SEGMENT_MEANS_SQL, TOP_PRODUCTS_PER_SEG
 from cartwheel.schemas import LEDGER, LEDGER_COLUMNS
 from cartwheel.session import run_folder
 from cartwheel.sources import tables
-from cartwheel.sources.sinks import committed_versions, latest_version, read_snapshot, write_snapshot
+from cartwheel.sources.sinks import is_committed, latest_version, read_snapshot, write_snapshot
 
 DEFAULT_AS_OF = "2025-01-01"
 DEFAULT_DAY = "2025-01-02"
@@ -115,9 +115,7 @@ class LedgerStore:
         return base if v is None else read_snapshot(spark, f"{self.root}/ledger", v, LEDGER).select(*LEDGER_COLUMNS)
 
     def done(self, spark: SparkSession, day: str) -> bool:
-        return day in committed_versions(spark, f"{self.root}/ledger") and day in committed_versions(
-            spark, f"{self.root}/outbox"
-        )
+        return all(is_committed(spark, f"{self.root}/{table}", day) for table in ("ledger", "outbox"))
 
     def ledger(self, spark: SparkSession, day: str) -> DataFrame:
         return read_snapshot(spark, f"{self.root}/ledger", day, LEDGER).select(*LEDGER_COLUMNS)

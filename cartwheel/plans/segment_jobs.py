@@ -112,12 +112,12 @@ def _saved(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def calinski_harabasz_saved(spark: SparkSession, folder: str) -> DataFrame:
     users, saved = _saved(spark, folder)
-    return segments.calinski_harabasz(segments.saved_scoring_rows(users, saved))
+    return segments.for_every_store(segments.calinski_harabasz(segments.saved_scoring_rows(users, saved)), users)
 
 
 def davies_bouldin_saved(spark: SparkSession, folder: str) -> DataFrame:
     users, saved = _saved(spark, folder)
-    return segments.davies_bouldin(segments.saved_scoring_rows(users, saved))
+    return segments.for_every_store(segments.davies_bouldin(segments.saved_scoring_rows(users, saved)), users)
 
 
 def segment_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,10 +360,10 @@ t AS (SELECT store, sum(n) AS n_users, count(*)::INTEGER AS n_clusters,
              sum(n * ({_ZSUM('(m_{z} - g_{z}) * (m_{z} - g_{z})')})) AS B,
              sum(n * ({_ZSUM('v_{z}')})) AS W
       FROM c JOIN g USING (store) GROUP BY store)
-SELECT store, n_users, n_clusters,
+SELECT store, coalesce(n_users, 0) AS n_users, coalesce(n_clusters, 0) AS n_clusters,
        CASE WHEN n_clusters < 2 OR n_clusters >= n_users THEN NULL WHEN W = 0 THEN 1.0
             ELSE (B / (n_clusters - 1)) / (W / (n_users - n_clusters)) END AS score
-FROM t
+FROM (SELECT DISTINCT store FROM u) LEFT JOIN t USING (store)
 """
 
 DAVIES_BOULDIN_SAVED_SQL = f"""
@@ -378,10 +378,10 @@ pr AS (SELECT a.store, a.cluster AS i,
                        ELSE (a.s + b.s) / sqrt({_ZSUM('(a.c_{z} - b.c_{z}) * (a.c_{z} - b.c_{z})')}) END) AS worst
        FROM cs a JOIN cs b ON a.store = b.store AND a.cluster <> b.cluster GROUP BY ALL),
 t AS (SELECT store, sum(n) AS n_users, count(*)::INTEGER AS n_clusters FROM c GROUP BY store)
-SELECT t.store, t.n_users, t.n_clusters,
+SELECT a.store, coalesce(t.n_users, 0) AS n_users, coalesce(t.n_clusters, 0) AS n_clusters,
        CASE WHEN t.n_clusters < 2 OR t.n_clusters >= t.n_users THEN NULL
-            ELSE (SELECT avg(worst) FROM pr WHERE pr.store = t.store) END AS score
-FROM t
+            ELSE (SELECT avg(worst) FROM pr WHERE pr.store = a.store) END AS score
+FROM (SELECT DISTINCT store FROM u) a LEFT JOIN t ON t.store = a.store
 """
 
 _NEAREST_DIST = " + ".join(f"(n.z_{c} - ok.{c}) * (n.z_{c} - ok.{c})" for c in FEATURES)

@@ -59,19 +59,28 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Versions of a snapshot table, ascending. The commit log has one small
-    row per version, so reading it to the driver is bounded by the version count."""
+def is_committed(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether ``version`` of a snapshot table was written completely."""
     log = _commits(spark, root)
-    if log is None:
-        return []
-    return sorted({r["version"] for r in log.select("version").collect()})
+    return log is not None and not log.filter(F.col("version") == version).isEmpty()
 
 
 def latest_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
     """The latest committed version, or the latest one strictly before ``before``."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+    log = _commits(spark, root)
+    if log is None:
+        return None
+    earlier = log if before is None else log.filter(F.col("version") < before)
+    return earlier.agg(F.max("version")).first()[0]
+
+
+def _committed_path(spark: SparkSession, root: str, version: str) -> str:
+    """Folder of the last committed attempt of ``version``."""
+    log = _commits(spark, root)
+    last = None if log is None else log.filter(F.col("version") == version).agg(F.max_by("path", "seq")).first()[0]
+    if last is None:
+        raise FileNotFoundError(f"version {version} not committed under {root}")
+    return last
 
 
 def _version_path(root: str, version: str, attempt: str) -> str:
@@ -102,13 +111,7 @@ def read_snapshot(
     spark: SparkSession, root: str, version: str, schema: T.StructType
 ) -> DataFrame:
     """Read the last committed attempt of ``version``."""
-    log = _commits(spark, root)
-    if log is None:
-        raise FileNotFoundError(f"no snapshots under {root}")
-    rows = log.filter(F.col("version") == version).select("path", "seq").collect()
-    if not rows:
-        raise FileNotFoundError(f"version {version} not committed under {root}")
-    path = max(rows, key=lambda r: r["seq"])["path"]
+    path = _committed_path(spark, root, version)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -164,13 +167,7 @@ def read_state(
     spark: SparkSession, root: str, version: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
     """One table of a committed state version (with its stored schema if none is given)."""
-    log = _commits(spark, root)
-    if log is None:
-        raise FileNotFoundError(f"no state under {root}")
-    rows = log.filter(F.col("version") == version).select("path", "seq").collect()
-    if not rows:
-        raise FileNotFoundError(f"version {version} not committed under {root}")
-    path = max(rows, key=lambda r: r["seq"])["path"]
+    path = _committed_path(spark, root, version)
     if schema is None:
         return spark.read.parquet(f"{path}/{name}")
     return spark.read.schema(schema).parquet(f"{path}/{name}").select(*schema.fieldNames())

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import scalars
-from cartwheel.operators import behaviour, ingest, orders, segments
+from cartwheel.operators import behaviour, ingest, numbering, orders, profiling, segments
 from cartwheel.plans import customer_jobs
 from cartwheel.schemas import ORDER_LINES
 from cartwheel.sources import sinks
@@ -65,7 +67,8 @@ def test_numbering_leaves_no_phone_on_disk(spark, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path))
     try:
         raw = spark.createDataFrame([(1, "shop", "+380-55-0199"), (2, "shop", "other")], "line_no long, store string, phone_number string")
-        assert ingest.dense_ids(raw, "phone_number", "user_id").count() == 2
+        ids = ingest.key_ids(raw, "phone_number", "user_id")
+        assert ingest.attach_ids(raw, ids, "phone_number", "user_id").count() == 2
         files = [p for p in tmp_path.rglob("*") if p.is_file()]
         assert files and not any(b"55-0199" in p.read_bytes() for p in files)
     finally:
@@ -85,3 +88,51 @@ def test_damaged_commit_log_is_not_an_empty_one(spark, tmp_path):
     (tmp_path / "_commits" / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception):
         sinks.latest_version(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+@pytest.mark.parametrize("different", [1, 7, 10**9])
+def test_exact_quantiles_equal_numpy(spark, accuracy, different):
+    """On both sides of 4 * accuracy values, from one value for all to hardly any tie."""
+    values = np.random.default_rng(different).integers(0, different, 3001).astype(float)
+    rows = spark.createDataFrame([("a", float(v)) for v in values] + [("b", 5.0), ("b", 8.0), ("b", None), ("c", None)], "g string, v double")
+    probs = {"low": 0.0, "q25": 0.25, "q50": 0.5, "q99": 0.99, "high": 1.0}
+    got = {r["g"]: [r[q] for q in probs] for r in numbering.exact_quantiles(rows, ["g"], "v", probs, accuracy).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"] == pytest.approx(np.quantile(values, list(probs.values())))
+    assert got["b"] == pytest.approx(np.quantile([5, 8], list(probs.values())))
+
+
+def test_missing_keys_get_id_zero(spark):
+    """The phone numbers are made up for the test."""
+    lines = [(1, "x", "55"), (2, "x", None), (3, "x", ""), (4, "x", "44"), (5, "x", "55"), (6, "y", "44")]
+    raw = spark.createDataFrame(lines, "line_no long, store string, phone_number string")
+    ids = ingest.key_ids(raw, "phone_number", "user_id", empty_is_missing=True)
+    got = ingest.attach_ids(raw, ids, "phone_number", "user_id", empty_is_missing=True).orderBy("line_no")
+    assert [r["user_id"] for r in got.collect()] == [1, 0, 0, 2, 1, 1]
+
+
+def test_box_stats_of_small_columns(spark, small):
+    """One far outlier in one column, no value at all in another."""
+    users = customer_jobs.user_table(spark, small).limit(5).withColumn("store", F.lit("shop"))
+    row = F.row_number().over(Window.orderBy("user_id"))
+    users = users.withColumn("orders_count", F.when(row < 5, row).otherwise(100).cast("long")).withColumn("lt", F.lit(None).cast("long"))
+    got = {r["column_name"]: tuple(r)[2:] for r in profiling.box_stats(users).collect()}
+    assert got["orders_count"] == (2.0, 3.0, 4.0, 1.0, 4.0, 1)
+    assert got["lt"] == (None, None, None, None, None, 0)
+
+
+def test_stores_without_a_saved_segment_have_no_score(spark):
+    scores = spark.createDataFrame([("a", 4, 2, 50.0)], "store string, n_users long, n_clusters int, score double")
+    users = spark.createDataFrame([("a",), ("a",), ("b",)], "store string")
+    assert sorted(map(tuple, segments.for_every_store(scores, users).collect())) == [("a", 4, 2, 50.0), ("b", 0, 0, None)]
+
+
+def test_latest_snapshot_attempt_counts(spark, tmp_path):
+    root = str(tmp_path)
+    for version, value in [("1", 1), ("2", 2), ("2", 3)]:
+        sinks.write_snapshot(spark.createDataFrame([(value,)], "v int"), root, version)
+    assert (sinks.latest_version(spark, root), sinks.latest_version(spark, root, before="2")) == ("2", "1")
+    assert sinks.latest_version(spark, root, before="1") is None
+    assert sinks.read_latest(spark, root, spark.createDataFrame([], "v int").schema).first()["v"] == 3
+    assert sinks.is_committed(spark, root, "1") and not sinks.is_committed(spark, root, "3")

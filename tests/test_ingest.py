@@ -151,3 +151,17 @@ def test_csv_table_round_trip(spark):
     back = read_csv_table(spark, folder, LEDGER)
     cols = LEDGER.fieldNames()
     assert sorted(back.select(*cols).collect()) == sorted(original.select(*cols).collect())
+
+
+def test_tables_of_several_csv_exports(spark, tmp_path):
+    exports = {}
+    for store in ("north", "south"):
+        (tmp_path / store).mkdir()
+        (tmp_path / store / "orders.csv").write_text(RAW_CSV, encoding="utf-8", newline="")
+        exports[store] = str(tmp_path / store)
+    out = str(tmp_path / "tables")
+    north, south = jobs.build_tables_from_csv(spark, exports, out).orderBy("store").collect()
+    assert (north["store"], south["store"]) == ("north", "south")
+    assert tuple(north)[1:] == tuple(south)[1:] and north["quarantined"] > 0
+    users = spark.read.parquet(f"{out}/users").groupBy("store").count().collect()
+    assert {r["store"]: r["count"] for r in users} == {s: north["users"] for s in exports}
