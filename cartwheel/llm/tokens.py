@@ -30,6 +30,9 @@ SEGMENT_IDS = 1 << 18
 #: Words an encoder remembers before it starts afresh.
 KNOWN_WORDS = 1_200_000
 _RUN = 512
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: First bytes of the marks U+0300 to U+036F in UTF-8; others never join an ASCII letter.
+_COMBINING = (b"\xcc", b"\xcd")
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -37,8 +40,9 @@ class WordEncoder:
     """Encodes with a ``tokenizers`` model that never joins words across white space.
 
     The ids of a word don't depend on its neighbours then, so each different
-    word is encoded once and looked up afterwards. Results equal those of
-    encoding the whole text."""
+    word is encoded once and looked up afterwards; words that differ in case alone
+    are one if the model ignores case. Results equal those of encoding the whole
+    text."""
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
@@ -47,6 +51,8 @@ class WordEncoder:
         self.model = Tokenizer.from_str(definition)
         self.mark = "<|endoftext|>"
         self.mark_id = self.model.token_to_id(self.mark)
+        normalizer = self.model.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(_LETTERS) == _LETTERS.lower()
         self.forget()
 
     def forget(self) -> None:
@@ -54,6 +60,13 @@ class WordEncoder:
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.start, self.length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
+    def folded(self, text: bytes) -> bytes:
+        """The text with a-z for A-Z, unless that could change its ids: in special
+        tokens, or before combining marks, which may join one case only."""
+        if not self.ignores_case or b"<|" in text or any(mark in text for mark in _COMBINING):
+            return text
+        return text.lower()
+
     def learn(self, words: list[bytes]) -> None:
         """Encode new words in one call, a special token between them."""
         odd = [w for w in words if b"<|" in w]
@@ -81,7 +94,7 @@ class WordEncoder:
         """Place of every word of the texts, and each text's number of words."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        split = [t.split() for t in texts]
+        split = [self.folded(t).split() for t in texts]
         if new := set().union(*split).difference(self.known):
             self.learn(list(new))
         counts = np.array([len(w) for w in split], dtype=np.int64)

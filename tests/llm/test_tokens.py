@@ -9,7 +9,7 @@ import pytest
 from cartwheel.llm import tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXTS = ["Don't stop me \x0b now\x1c, 123 '' 's", None, "", " \n", "x<|endoftext|>y <|startoftext|>", "É é ́ İstanbul ΣΑΣ 😀", "word " * 5000]
+TEXTS = ["Don't stop me \x0b now\x1c, 123 '' 's", None, "", " \n", "x<|endoftext|>y <|startoftext|>", "É é ́ İstanbul ΣΑΣ 😀", "word " * 5000, "Word WORD, H\u0331 h\u0331 <|ENDOFTEXT|>", "THE Cat, the CAT"]
 
 
 def test_levels_round_trip_and_random_access():
