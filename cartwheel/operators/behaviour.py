@@ -35,6 +35,21 @@ def repeat_purchase_intervals(lines: DataFrame) -> DataFrame:
     return found.select("store", "user_id", "product_id", "intervals", "median_days", frequency.alias("frequency"), "last_order")
 
 
+def replenishment_reminders(lines: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """Customers with products due in the ``days`` from ``as_of`` on, soonest first.
+
+    A product that a customer has ordered at least twice is due its median
+    interval after the last order. What was due earlier is not listed."""
+    bought = repeat_purchase_intervals(lines)
+    hours = (F.col("median_days") * 24).cast("int")
+    due = (F.col("last_order") + F.make_dt_interval(hours=hours)).cast("date")
+    first = F.lit(as_of).cast("date")
+    soon = bought.select("store", "user_id", "product_id", due.alias("due")).filter(F.col("due").between(first, F.date_add(first, days - 1)))
+    return soon.groupBy("store", "user_id").agg(
+        F.sort_array(F.collect_list(F.struct("due", "product_id")))["product_id"].alias("products"), F.min("due").alias("first_due")
+    )
+
+
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Share of customers who order in each calendar month after their first.
 

@@ -150,14 +150,11 @@ def density_curves(users: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     )
 
 
-def box_stats(users: DataFrame, k: float = 1.5) -> DataFrame:
-    """Quartiles, whiskers and the count of points beyond the Tukey fences.
-
-    A column without any value has a row of nulls and no outliers."""
-    long = profiled_long(users)
+def _tukey_fences(long: DataFrame, k: float) -> DataFrame:
+    """Quartiles and fences: one row per (store, column)."""
     q = quartiles(long, KEY)
     iqr = F.col("q75") - F.col("q25")
-    fences = q.select(
+    return q.select(
         *KEY,
         "q25",
         "q50",
@@ -165,8 +162,23 @@ def box_stats(users: DataFrame, k: float = 1.5) -> DataFrame:
         (F.col("q25") - F.lit(k) * iqr).alias("lo_f"),
         (F.col("q75") + F.lit(k) * iqr).alias("hi_f"),
     )
+
+
+def outlying_customers(users: DataFrame, k: float = 1.5) -> DataFrame:
+    """The customers beyond the Tukey fences of each column, with their value."""
+    long = profiled_long(users)
+    v = F.col("value")
+    beyond = (v < F.col("lo_f")) | (v > F.col("hi_f"))
+    return long.join(F.broadcast(_tukey_fences(long, k)), KEY).filter(beyond).select(*KEY, "user_id", "value")
+
+
+def box_stats(users: DataFrame, k: float = 1.5) -> DataFrame:
+    """Quartiles, whiskers and the count of points beyond the Tukey fences.
+
+    A column without any value has a row of nulls and no outliers."""
+    long = profiled_long(users)
     v = F.col("value")
-    return long.join(F.broadcast(fences), KEY, "left").groupBy(*KEY).agg(
+    return long.join(F.broadcast(_tukey_fences(long, k)), KEY, "left").groupBy(*KEY).agg(
         *[F.any_value(c).alias(c) for c in ("q25", "q50", "q75")],
         F.min(F.when(v >= F.col("lo_f"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("hi_f"), v)).alias("upper_whisker"),

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import behaviour
+from cartwheel.operators import behaviour, recommend
 from cartwheel.sources import tables
 
+DEFAULT_AS_OF = "2025-01-01"
+
 
 def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Days between orders of the same product, per customer and product."""
     return behaviour.repeat_purchase_intervals(tables.order_lines(spark, folder))
 
 
+def replenishment_reminders(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whom to remind in the week from ``as_of`` on, and of which products."""
+    return behaviour.replenishment_reminders(tables.order_lines(spark, folder), as_of)
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each customer that similar customers buy."""
+    return recommend.recommend_products(tables.order_lines(spark, folder))
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each month's new customers who still order later."""
     return behaviour.cohort_retention(tables.order_lines(spark, folder))
@@ -21,3 +33,18 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def segment_size_history(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes and churn of every saved segmentation run."""
     return behaviour.segment_size_history(spark.read.parquet(f"{folder}/segment_history.parquet"))
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH bought AS (SELECT DISTINCT store, user_id, product_id FROM order_lines WHERE user_id <> 0 AND product_id <> 0),
+buyers AS (SELECT store, product_id, count(*) AS n FROM bought GROUP BY ALL),
+both_bought AS (SELECT x.store, x.product_id AS a, y.product_id AS b, count(*) AS n
+  FROM bought x JOIN bought y ON x.store = y.store AND x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY ALL),
+alike AS (SELECT p.store, a, b, p.n / sqrt(x.n * y.n) AS similarity FROM both_bought p
+  JOIN buyers x ON x.store = p.store AND x.product_id = a JOIN buyers y ON y.store = p.store AND y.product_id = b),
+scores AS (SELECT t.store, t.user_id, b AS product_id, round(sum(similarity), 6) AS score
+  FROM bought t JOIN alike s ON s.store = t.store AND s.a = t.product_id GROUP BY ALL)
+SELECT store, user_id, row_number() OVER best AS rank, product_id, score
+FROM scores ANTI JOIN bought USING (store, user_id, product_id) WHERE score > 0
+WINDOW best AS (PARTITION BY store, user_id ORDER BY score DESC, product_id) QUALIFY rank <= 5
+"""

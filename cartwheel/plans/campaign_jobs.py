@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import customers, ledger as led, orders, proposals as prop, segments
+from cartwheel.operators import customers, ledger as led, orders, proposals as prop, responses, segments
 from cartwheel.plans.customer_jobs import LAST_BASKET_SQL, USER_TABLE_SQL, materialized_users
 from cartwheel.plans.segment_jobs import SEGMENT_MEANS_SQL, TOP_PRODUCTS_PER_SEGMENT_SQL
 from cartwheel.schemas import LEDGER, LEDGER_COLUMNS
@@ -167,6 +167,17 @@ def record_proposals(spark: SparkSession, folder: str) -> DataFrame:
     return _write_ledger(rec, "record_proposals", "recorded")
 
 
+def record_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the proposals and customers' answers into the ledger; a new snapshot."""
+    answered = responses.record_responses(tables.ledger(spark, folder), tables.proposals(spark, folder), tables.plan_responses(spark, folder))
+    return _write_ledger(answered, "record_responses", "answered")
+
+
+def proposal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Acceptance rate per segment and frequency band."""
+    return responses.proposal_outcomes(tables.proposals(spark, folder), tables.plan_responses(spark, folder))
+
+
 def expire_proposals(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Withdraw stale unanswered proposals as of ``as_of``; a new snapshot."""
     return _write_ledger(led.expire_proposals(tables.ledger(spark, folder), as_of), "expire_proposals", as_of)
@@ -392,6 +403,27 @@ FROM {src}
 
 SYNC_LEDGER_SQL = f"WITH {_LG}, {_SEG} {_sync_sql('lg')}"
 RECORD_PROPOSALS_SQL = f"WITH {_LG} {_record_sql('lg', 'proposals')}"
+
+_ANSWERS = """answers AS (
+  SELECT DISTINCT ON (store, user_id, proposal_date) * FROM plan_responses
+  ORDER BY store, user_id, proposal_date, answered_at DESC, accepted DESC, plan_chosen DESC NULLS LAST)"""
+RECORD_RESPONSES_SQL = f"""
+WITH {_LG}, {_ANSWERS}, recorded AS ({_record_sql('lg', 'proposals')})
+SELECT r.* REPLACE (
+  CASE WHEN a.store IS NULL THEN subs_plan_accepted ELSE a.accepted END AS subs_plan_accepted,
+  CASE WHEN a.store IS NULL THEN subs_plan_chosen WHEN a.accepted THEN coalesce(a.plan_chosen, subs_plan_proposed) END AS subs_plan_chosen,
+  CASE WHEN a.store IS NULL THEN is_subs_plan_active ELSE a.accepted::INT END AS is_subs_plan_active)
+FROM recorded r LEFT JOIN answers a
+  ON r.subs_plan_sent AND a.store = r.store AND a.user_id = r.user_id AND a.proposal_date = r.date_last_subs_proposal
+"""
+PROPOSAL_OUTCOMES_SQL = f"""
+WITH {_ANSWERS}
+SELECT store, cluster, floor(frequency)::INT AS frequency_band, count(*) AS sent,
+       count(*) FILTER (WHERE accepted) AS accepted, count(*) FILTER (WHERE NOT accepted) AS declined,
+       count(*) FILTER (WHERE accepted IS NULL) AS unanswered, count(*) FILTER (WHERE accepted) / count(*) AS acceptance_rate
+FROM (SELECT DISTINCT * FROM proposals) LEFT JOIN answers USING (store, user_id, proposal_date)
+GROUP BY ALL
+"""
 EXPIRE_PROPOSALS_SQL = f"WITH {_LG} {_expire_sql('lg', DEFAULT_AS_OF)}"
 
 USERS_TO_OFFER_SQL = f"""

@@ -71,6 +71,11 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.box_stats(_users(spark, folder))
 
 
+def outlying_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers behind the outlier counts of ``box_stats``."""
+    return profiling.outlying_customers(_users(spark, folder))
+
+
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.correlation_matrix(_users(spark, folder))
 
@@ -285,6 +290,13 @@ SELECT store, column_name, any_value(q25) AS q25, any_value(q50) AS q50, any_val
 FROM long JOIN f USING (store, column_name) GROUP BY store, column_name
 """
 
+OUTLYING_CUSTOMERS_SQL = f"""
+WITH {_LONG},
+q AS (SELECT store, column_name, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75 FROM long GROUP BY ALL)
+SELECT store, column_name, user_id, value::DOUBLE AS value FROM long JOIN q USING (store, column_name)
+WHERE value < q25 - 1.5 * (q75 - q25) OR value > q75 + 1.5 * (q75 - q25)
+"""
+
 CORRELATION_MATRIX_SQL = f"""
 WITH {_U}, p AS (SELECT store, user_id, {_PCOLS} FROM u),
 l AS (SELECT * FROM p UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(EDA)})))

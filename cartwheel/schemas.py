@@ -94,6 +94,17 @@ PROPOSALS = T.StructType(
     ]
 )
 
+PLAN_RESPONSES = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("store", T.StringType()),
+        T.StructField("proposal_date", T.DateType()),
+        T.StructField("answered_at", T.TimestampNTZType()),
+        T.StructField("accepted", T.BooleanType()),
+        T.StructField("plan_chosen", T.StringType()),
+    ]
+)
+
 SEND_SLOTS = T.StructType(
     [
         T.StructField("store", T.StringType()),
@@ -107,6 +118,7 @@ TABLE_SCHEMAS = {
     "segment_assignments": SEGMENT_ASSIGNMENTS,
     "ledger": LEDGER,
     "proposals": PROPOSALS,
+    "plan_responses": PLAN_RESPONSES,
     "send_slots": SEND_SLOTS,
 }
 

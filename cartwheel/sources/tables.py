@@ -50,6 +50,10 @@ def proposals(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "proposals")
 
 
+def plan_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_named(spark, folder, "plan_responses")
+
+
 def send_slots(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "send_slots")
 

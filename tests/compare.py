@@ -16,6 +16,7 @@ TABLES = [
     "ledger",
     "proposals",
     "send_slots",
+    "plan_responses",
 ]
 
 
