@@ -4,9 +4,8 @@ The fit is MLlib's distributed k-means, one fit per store on the active,
 non-outlier customers' z-scores. Its result is then checked with DataFrame
 passes (Lloyd steps) until every customer is nearest the mean of its own
 cluster, and clusters are numbered by ascending centre. Centres are k × 6
-numbers per store; they are the only thing that reaches the driver, and
-assignment to the nearest centre is a column expression with the centres as
-literals, so labelling needs no join or shuffle.
+numbers per store; they are the only thing that reaches the driver, and are
+broadcast to label the customers, so labelling needs no shuffle.
 
 Scores of a labelling (Calinski-Harabasz, Davies-Bouldin, within-cluster sum
 of squares) are aggregations keyed by (store, cluster), plus one pass that
@@ -40,23 +39,28 @@ class SegmentationError(ValueError):
 # ---------------------------------------------------------------- assignment
 
 
-def _sq_dist(centre: list[float], zcols: list[str]) -> Column:
-    terms = [(F.col(z) - F.lit(float(c))) * (F.col(z) - F.lit(float(c))) for z, c in zip(zcols, centre)]
-    return reduce(lambda a, b: a + b, terms)
+def with_nearest(
+    points: DataFrame, centres: Centres, column: str = "cluster", names: dict[str, dict[int, int]] | None = None, zcols: list[str] = ZCOLS
+) -> DataFrame:
+    """``points`` with the label of the nearest centre of the row's store in ``column``.
 
-
-def nearest_expr(centres: Centres, zcols: list[str] = ZCOLS) -> Column:
-    """Label of the nearest centre of the row's store; ties go to the lowest label.
-
-    ``centres`` maps store → [(label, vector)]. Stores without centres give null.
-    """
-    out = F.lit(None).cast("int")
-    for store, cs in centres.items():
-        cands = F.array(
-            *[F.struct(_sq_dist(v, zcols).alias("d"), F.lit(int(lab)).alias("c")) for lab, v in cs]
-        )
-        out = F.when(F.col("store") == F.lit(store), F.array_min(cands)["c"]).otherwise(out)
-    return out
+    ``centres`` maps store → [(label, vector)]; ties go to the lowest label, and
+    stores without centres give null. ``names`` gives labels another number.
+    The centres come by a broadcast join, so the plan has one expression for
+    each centre of a store, however many stores there are."""
+    rows = [
+        (store, [(int(label), names[store][label] if names else int(label), [float(x) for x in vector]) for label, vector in cs])
+        for store, cs in centres.items()
+    ]
+    table = points.sparkSession.createDataFrame(rows, "store string, _centres array<struct<label:int,name:int,place:array<double>>>")
+    options = [F.lit(None).cast("struct<d:double,label:int,name:int>")]
+    for i in range(max(map(len, centres.values()), default=0)):
+        centre = F.get("_centres", F.lit(i))
+        apart = [F.col(z) - centre["place"][j] for j, z in enumerate(zcols)]
+        distance = reduce(lambda a, b: a + b, [x * x for x in apart])
+        options.append(F.when(centre.isNotNull(), F.struct(distance.alias("d"), centre["label"].alias("label"), centre["name"].alias("name"))))
+    joined = points.join(F.broadcast(table), "store", "left")  # k rows' worth of numbers per store
+    return joined.withColumn(column, F.array_min(F.array(*options))["name"]).drop("_centres")
 
 
 def member_means(labelled: DataFrame, label: str = "cluster", zcols: list[str] = ZCOLS) -> Centres:
@@ -72,22 +76,26 @@ def member_means(labelled: DataFrame, label: str = "cluster", zcols: list[str] =
     return {s: sorted(v) for s, v in out.items()}
 
 
-def _lloyd(points: DataFrame, centres: Centres) -> tuple[DataFrame, Centres]:
+def _lloyd(points: DataFrame, centres: Centres) -> tuple[Centres, Centres]:
     """Move centres to their members' means until no label changes.
 
-    Each pass is one aggregate: the new means, and how many labels differ from
-    those of the pass before."""
+    Returns the centres that give the final labels, and the means of their
+    members. Each pass is one aggregate: the new means, and how many labels
+    differ from those of the pass before."""
     before: Centres | None = None
     while True:
-        labelled = points.withColumn("cluster", nearest_expr(centres))
-        moved = F.lit(1) if before is None else F.count_if(nearest_expr(before) != F.col("cluster"))
+        labelled = with_nearest(points, centres)
+        moved = F.lit(1)
+        if before is not None:
+            labelled = with_nearest(labelled, before, "_before")
+            moved = F.count_if(F.col("_before") != F.col("cluster"))
         rows = labelled.groupBy("store", "cluster").agg(moved.alias("moved"), *[F.avg(z).alias(z) for z in ZCOLS]).collect()
         means: Centres = {}
         for r in rows:
             means.setdefault(r["store"], []).append((int(r["cluster"]), [float(r[z]) for z in ZCOLS]))
         means = {store: sorted(cs) for store, cs in means.items()}
         if not sum(r["moved"] for r in rows):
-            return labelled, means
+            return centres, means
         before, centres = centres, means
 
 
@@ -99,14 +107,6 @@ def _renumber(centres: Centres) -> dict[str, dict[int, int]]:
     }
 
 
-def _apply_map(col: str, mapping: dict[str, dict[int, int]]) -> Column:
-    out = F.col(col)
-    for store, m in mapping.items():
-        pairs = [x for old, new in m.items() for x in (F.lit(old), F.lit(new))]
-        out = F.when(F.col("store") == F.lit(store), F.create_map(*pairs)[F.col(col)]).otherwise(out)
-    return out.cast("int")
-
-
 # ---------------------------------------------------------------- fitting
 
 
@@ -133,12 +133,12 @@ def kmeans(points: DataFrame, k: int = K_SEGMENTS, seed: int = SEED, max_iter: i
                 raise SegmentationError(f"store {store}: {n} eligible customers, need at least {k}")
             centres, _ = _fit_store(points.filter(F.col("store") == store), k, seed, max_iter)
             start[store] = list(enumerate(centres))
-        labelled, means = _lloyd(points, start)
+        centres, means = _lloyd(points, start)
         for store in sizes:
             if len(means.get(store, [])) < k:
                 raise SegmentationError(f"store {store}: k-means left a cluster empty")
         mapping = _renumber(means)
-        labelled = labelled.withColumn("cluster", _apply_map("cluster", mapping))
+        labelled = with_nearest(points, centres, names=mapping)
         final = {s: sorted((mapping[s][lab], v) for lab, v in cs) for s, cs in means.items()}
         return labelled, final
     finally:
@@ -407,8 +407,8 @@ def assign_new_users(users: DataFrame, assignments: DataFrame) -> DataFrame:
     centres = saved_centres(segment_centroids(users, assignments))
     z = standardize(users, keep=["store", "user_id", "days_since_last_purchase"])
     new = z.join(assignments.select("store", "user_id"), ["store", "user_id"], "left_anti")
-    label = F.when(eligible_expr(), nearest_expr(centres))
-    return new.select("store", "user_id", F.coalesce(label, F.lit(-1)).cast("int").alias("cluster"))
+    label = F.when(eligible_expr(), F.col("nearest"))
+    return with_nearest(new, centres, "nearest").select("store", "user_id", F.coalesce(label, F.lit(-1)).cast("int").alias("cluster"))
 
 
 def segment_drift(ledger: DataFrame, assignments: DataFrame) -> DataFrame:

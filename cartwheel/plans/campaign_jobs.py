@@ -18,7 +18,7 @@ from cartwheel.operators import customers, ledger as led, orders, proposals as p
 from cartwheel.plans.customer_jobs import LAST_BASKET_SQL, USER_TABLE_SQL, materialized_users
 from cartwheel.plans.segment_jobs import SEGMENT_MEANS_SQL, TOP_PRODUCTS_PER_SEGMENT_SQL
 from cartwheel.schemas import LEDGER, LEDGER_COLUMNS
-from cartwheel.session import run_folder
+from cartwheel.session import new_folder, run_folder
 from cartwheel.sources import tables
 from cartwheel.sources.sinks import is_committed, latest_version, read_snapshot, write_snapshot
 
@@ -64,8 +64,9 @@ class CampaignInputs:
         spark = self.segmented.sparkSession
         for name in ("segmented", "baskets", "context"):
             df = getattr(self, name)
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-            setattr(self, name, spark.read.schema(df.schema).parquet(f"{folder}/{name}"))
+            path = new_folder(folder, name)
+            df.write.parquet(path)
+            setattr(self, name, spark.read.schema(df.schema).parquet(path))
         return self
 
 

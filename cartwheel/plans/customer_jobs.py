@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import customers, orders, products
-from cartwheel.session import run_folder
+from cartwheel.session import new_folder, run_folder
 from cartwheel.sources import tables
 from cartwheel.sources.sinks import read_by_store, write_by_store
 
@@ -17,8 +17,9 @@ def materialized_users(spark: SparkSession, folder: str, root: str) -> DataFrame
     a loop over days) read this copy instead of re-deriving it from the
     order lines each time, and their lineage starts here."""
     users = customers.user_table(tables.order_lines(spark, folder))
-    users.write.mode("overwrite").parquet(f"{root}/users")
-    return spark.read.schema(users.schema).parquet(f"{root}/users")
+    path = new_folder(root, "users")
+    users.write.parquet(path)
+    return spark.read.schema(users.schema).parquet(path)
 
 
 def _write_and_read(df: DataFrame, job: str) -> DataFrame:

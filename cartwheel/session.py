@@ -33,6 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
+def new_folder(root: str, name: str) -> str:
+    """A new, unique folder for ``name`` under ``root``, which earlier runs may have used."""
+    return f"{root}/{name}/{uuid.uuid4().hex}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
+    return new_folder(f"{checkpoint_root(spark)}/cartwheel", job)

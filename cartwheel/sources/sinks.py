@@ -1,8 +1,7 @@
 """Writers: tables partitioned by store, and versioned snapshots.
 
-``write_by_store`` overwrites only the store partitions present in the data
-(dynamic partition overwrite), so a job run for one shop leaves the others'
-files alone.
+No writer replaces files: tables partitioned by store and CSV copies go to a
+folder that must be new.
 
 Snapshots (the subscription ledger, incremental state) are never rewritten in
 place: each version goes to its own folder, and a version counts only once a
@@ -30,14 +29,8 @@ _COMMIT_SCHEMA = T.StructType(
 
 
 def write_by_store(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite the store partitions present in ``df`` under ``path``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("store")
-        .format(fmt)
-        .save(path)
-    )
+    """Write ``df`` partitioned by store to the new folder ``path``."""
+    df.write.partitionBy("store").format(fmt).save(path)
 
 
 def read_by_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -46,8 +39,8 @@ def read_by_store(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV copy with a header, for exchange with spreadsheet users."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """A CSV copy with a header in a new folder, for exchange with spreadsheet users."""
+    df.write.option("header", True).option("escape", '"').csv(path)
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
@@ -171,3 +164,16 @@ def read_state(
     if schema is None:
         return spark.read.parquet(f"{path}/{name}")
     return spark.read.schema(schema).parquet(f"{path}/{name}").select(*schema.fieldNames())
+
+
+def read_all_states(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """One table of all committed state versions together, the last attempt of each."""
+    log = _commits(spark, root)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    attempt = r"/attempt=([0-9a-f]+)"
+    last = log.groupBy("version").agg(F.max_by("path", "seq").alias("path"))
+    rows = spark.read.schema(schema).parquet(f"{root}/version=*/attempt=*/{name}")
+    rows = rows.withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), attempt, 1))
+    committed = last.select(F.regexp_extract("path", attempt, 1).alias("_attempt"))
+    return rows.join(committed, "_attempt", "left_semi").select(*schema.fieldNames())

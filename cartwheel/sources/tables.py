@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from cartwheel.schemas import ORDER_LINES, TABLE_SCHEMAS
 
+#: Type through which whole numbers are read from text; it holds any 64-bit one.
+WHOLE = "decimal(38,10)"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -23,6 +26,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files as they arrive in ``path``: all new ones at once, or at most ``max_files``."""
+    reader = spark.readStream.schema(schema)
+    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(path)
+
+
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a table folder with its declared schema."""
     return read_table(spark, table_path(folder, name), TABLE_SCHEMAS[name])
@@ -103,14 +112,14 @@ def read_raw_csv(spark: SparkSession, path: str, store: str, sep: str = ";") ->
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV table with a header (``"``-escaped fields) as the declared schema.
 
-    Columns are matched by name; numbers written as floats (``80.0``) are read
-    through DOUBLE so they still land in integer columns."""
+    Columns are matched by name; numbers written as floats (``80.0``) still
+    land in integer columns. They are read as decimals, which keep every digit."""
     text = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            c = c.cast("double").cast(f.dataType)
+            c = c.cast(WHOLE).cast(f.dataType)
         else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -134,8 +143,8 @@ def read_order_lines_csv(spark: SparkSession, path: str, store: str, sep: str =
         F.monotonically_increasing_id().alias("_pos"),
         order_id_value(F.col("OrderId").cast("string")).alias("order_id"),
         order_time(F.col("Date").cast("string")).alias("order_date"),
-        F.col("UserId").cast("double").cast("bigint").alias("user_id"),
-        F.col("ProductId").cast("double").cast("bigint").alias("product_id"),
+        F.col("UserId").cast(WHOLE).cast("bigint").alias("user_id"),
+        F.col("ProductId").cast(WHOLE).cast("bigint").alias("product_id"),
         F.col("Taste").cast("string").alias("taste"),
         parse_amount(F.col("Amount").cast("string")).alias("amount"),
         parse_money(F.col("Price").cast("string")).alias("price"),

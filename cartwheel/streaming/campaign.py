@@ -11,6 +11,7 @@ from cartwheel.functions.scalars import weekday_name
 from cartwheel.operators import ledger as led
 from cartwheel.schemas import LEDGER, LEDGER_COLUMNS, PROPOSALS, SEND_SLOTS
 from cartwheel.sources.sinks import latest_version, read_state, version_key, write_state
+from cartwheel.sources.tables import stream_table
 
 BEST = T.StructType(
     [
@@ -32,7 +33,7 @@ def start_due_users(
     candidates: DataFrame,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Emit (store, user_id, slot_start) as send slots arrive.
@@ -40,20 +41,16 @@ def start_due_users(
     ``candidates`` is a static table (store, user_id, day_of_week, hour);
     pass a written table, since the static side is re-read by every
     micro-batch. A slot delivered twice is dropped by streaming
-    deduplication, whose state holds one key per distinct slot. Each
-    micro-batch of slots is small, so it is broadcast and the static
-    candidates are only scanned, never shuffled. Output goes to a Parquet
+    deduplication, whose state holds one key per distinct slot. Output goes to a Parquet
     file sink, whose commit log makes it exactly-once across restarts.
     """
     slots = (
-        spark.readStream.schema(SEND_SLOTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(slots_source)
+        stream_table(spark, slots_source, SEND_SLOTS, max_files_per_trigger)
         .dropDuplicates(["store", "slot_start"])
         .select("store", "slot_start", weekday_name("slot_start").alias("day_of_week"), F.hour("slot_start").alias("hour"))
     )
     cands = candidates.select("store", "user_id", "day_of_week", F.col("hour").cast("int").alias("hour"))
-    matched = cands.join(F.broadcast(slots), ["store", "day_of_week", "hour"]).select("store", "user_id", "slot_start")
+    matched = cands.join(slots, ["store", "day_of_week", "hour"]).select("store", "user_id", "slot_start")
     writer = matched.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
@@ -68,7 +65,7 @@ def start_record_proposals(
     base_ledger: DataFrame,
     state_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Upsert arriving proposals into the ledger, one committed version per micro-batch.
@@ -78,11 +75,7 @@ def start_record_proposals(
     order and replays do not matter. Each version holds that state and the
     ledger it implies (``base_ledger`` with the best proposals recorded).
     """
-    props = (
-        spark.readStream.schema(PROPOSALS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(proposals_source)
-    )
+    props = stream_table(spark, proposals_source, PROPOSALS, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

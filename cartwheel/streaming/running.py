@@ -17,6 +17,7 @@ from cartwheel.sources.sinks import (
     version_key,
     write_state,
 )
+from cartwheel.sources.tables import stream_table
 
 POPULARITY = T.StructType(
     [
@@ -28,10 +29,6 @@ POPULARITY = T.StructType(
 )
 
 
-def _lines(spark: SparkSession, source: str, max_files: int) -> DataFrame:
-    return spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", max_files).parquet(source)
-
-
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
@@ -41,7 +38,7 @@ def start_product_popularity(
     source: str,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running popularity and latest line total per product.
@@ -51,7 +48,7 @@ def start_product_popularity(
     carries the new totals of the products it touched, which are upserted
     into the result table at ``out``.
     """
-    lines = _lines(spark, source, max_files_per_trigger)
+    lines = stream_table(spark, source, ORDER_LINES, max_files_per_trigger)
     running = lines.groupBy("store", "product_id").agg(
         F.count(F.lit(1)).alias("product_popularity"),
         F.max(F.when(F.col("price").isNotNull(), F.struct("order_date", "line_seq", "price"))).alias("latest"),
@@ -59,7 +56,11 @@ def start_product_popularity(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("store", "product_id", "product_popularity", F.col("latest.price").alias("price"))
-        upsert_snapshot(rows, out, version_key(batch_id), ["store", "product_id"], POPULARITY)
+        rows.persist()  # used twice; without this, the stateful step would run twice
+        try:
+            upsert_snapshot(rows, out, version_key(batch_id), ["store", "product_id"], POPULARITY)
+        finally:
+            rows.unpersist()
 
     writer = running.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -104,7 +105,7 @@ def start_user_activity(
     source: str,
     state_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running per-customer activity kept as mergeable state.
@@ -114,7 +115,7 @@ def start_user_activity(
     the (user, order) pairs it saw) into the state version of the previous
     batch and commits a new version.
     """
-    lines = _lines(spark, source, max_files_per_trigger)
+    lines = stream_table(spark, source, ORDER_LINES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession

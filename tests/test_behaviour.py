@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.functions import scalars
 from cartwheel.operators import behaviour, ingest, numbering, orders, profiling, segments
 from cartwheel.plans import customer_jobs
 from cartwheel.schemas import ORDER_LINES
-from cartwheel.sources import sinks
+from cartwheel.sources import sinks, tables
 
 DAY = dt.datetime(2024, 1, 31, 12)
 
@@ -136,3 +137,16 @@ def test_latest_snapshot_attempt_counts(spark, tmp_path):
     assert sinks.latest_version(spark, root, before="1") is None
     assert sinks.read_latest(spark, root, spark.createDataFrame([], "v int").schema).first()["v"] == 3
     assert sinks.is_committed(spark, root, "1") and not sinks.is_committed(spark, root, "3")
+
+
+def test_csv_integers_keep_every_digit(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(f"a,b\n{2**53 + 1},80.0\n")
+    row = tables.read_csv_table(spark, str(tmp_path / "t.csv"), T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.IntegerType())])).first()
+    assert tuple(row) == (2**53 + 1, 80)
+
+
+def test_nearest_centres_differ_by_store(spark):
+    points = spark.createDataFrame([("a", 0.9), ("a", 0.5), ("b", 0.9), ("c", 0.0)], "store string, z double")
+    centres = {"a": [(0, [0.0]), (1, [1.0])], "b": [(3, [9.0])]}
+    got = segments.with_nearest(points, centres, zcols=["z"]).collect()
+    assert sorted((r["store"], r["z"], r["cluster"]) for r in got) == [("a", 0.5, 0), ("a", 0.9, 1), ("b", 0.9, 3), ("c", 0.0, None)]

@@ -145,7 +145,7 @@ def test_csv_table_round_trip(spark):
     from cartwheel.sources.sinks import write_csv
     from cartwheel.sources.tables import ledger, read_csv_table
 
-    folder = tempfile.mkdtemp(prefix="ledger-csv-")
+    folder = tempfile.mkdtemp(prefix="ledger-csv-") + "/ledger"
     original = ledger(spark, data_dir("sf0.001"))
     write_csv(original, folder)
     back = read_csv_table(spark, folder, LEDGER)

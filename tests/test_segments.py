@@ -95,7 +95,7 @@ def test_segment_users_invariants(spark, small):
         assert [lab for lab, _ in cs] == [0, 1, 2, 3]
         vectors = [v for _, v in cs]
         assert vectors == sorted(vectors)
-    nearest = z.withColumn("n", segments.nearest_expr(means))
+    nearest = segments.with_nearest(z, means, "n")
     assert nearest.filter(F.col("n") != F.col("cluster")).count() == 0
 
 

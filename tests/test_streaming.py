@@ -52,7 +52,7 @@ def test_ingest_stream_restarts_without_loss_or_duplicates(spark, small):
     assert rows_of_spark(stream_ingest.ingested_lines(spark, out), cols) == rows_of_spark(
         ingest.typed_export(raw), cols
     )
-    qcols = stream_ingest.QUARANTINE_COLUMNS
+    qcols = stream_ingest.QUARANTINE.fieldNames()
     assert rows_of_spark(stream_ingest.quarantined_lines(spark, out), qcols) == rows_of_spark(
         ingest.quarantine(raw), qcols
     )
