@@ -3,32 +3,53 @@
 A text is cut into chunks of lines at places its content chooses: a rolling
 hash covers each line and the one before, and a chunk begins where that hash is
 smaller than those beside it. The places depend on the lines around them alone,
-so a passage is cut alike wherever it stands and however many lines precede it,
-and no chunk but that of a one-line text is a single line.
-
-Chunks that occur more than once in the corpus are compared byte by byte with
-their first occurrence, and all but that one are removed. All of it is built-in
-Spark SQL; between the steps only hashes and places are shuffled, and the text
-of repeated chunks.
+so a long passage is cut alike wherever it stands and however many lines precede
+it, and no chunk but that of a one-line text is a single line.
+
+Chunks find the bulk of what is repeated with few rows. Short passages and the
+ends of long ones needn't fill a chunk, so every two neighbouring lines outside
+the repeated chunks are looked up as well. Together they cover any passage of
+two lines or more from its first line to its last.
+
+What occurs more than once in the corpus is compared byte by byte with its first
+occurrence, and all but that one are removed. The first place of a line is never
+removed, since whatever holds it there is new as well. All of it is built-in
+Spark SQL; between the steps only hashes and places are shuffled, and the texts
+that hold repeated lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
 
 
+def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the text's lines, which are split once."""
+    return F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), use)[0]
+
+
+def _piece(lines: Column, line: Column, end: Column) -> Column:
+    """The lines from ``line`` to before ``end``, with both numbers."""
+    return F.struct(line.alias("line"), end.alias("end"), F.array_join(F.slice(lines, line + 1, end - line), "\n").alias("piece"))
+
+
 def line_chunks(text: Column) -> Column:
     """The text's chunks as an array of strings; joined by line breaks they give the text."""
+    return _chunks(text)["piece"]
+
 
+def _chunks(text: Column) -> Column:
     def cut(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         rolling = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
         return F.transform(F.array(rolling), lambda r: _slices(lines, r))[0]
 
-    return F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), cut)[0]
+    return _with_lines(text, cut)
 
 
 def _slices(lines: Column, rolling: Column) -> Column:
@@ -38,38 +59,66 @@ def _slices(lines: Column, rolling: Column) -> Column:
     # A chunk begins at line i if the hash of lines i - 1 and i is a local minimum.
     starts = F.filter(inner, lambda i: (rolling[i - 1] < rolling[i - 2]) & (rolling[i - 1] < rolling[i]))
     first, last = F.concat(F.array(F.lit(0)), starts), F.concat(starts, F.array(n))
-    return F.zip_with(first, last, lambda a, b: F.array_join(F.slice(lines, a + 1, b - a), "\n"))
+    return F.zip_with(first, last, lambda a, b: _piece(lines, a, b))
+
+
+def _line_pairs(text: Column) -> Column:
+    """Every line that isn't blank with the next such line and the blank ones between."""
+
+    def pair(lines: Column) -> Column:
+        full = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: lines[i].rlike(r"\S"))
+        return F.transform(F.array(full), lambda f: F.transform(F.slice(f, 2, F.size(f)), lambda b, k: _piece(lines, f[k], b + 1)))[0]
+
+    return _with_lines(text, pair)
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated multi-line chunks taken out of ``text``.
+    """``docs`` with the repeated passages of two lines or more taken out of ``text``.
 
     The first occurrence, by doc_id and then by place in the text, stays. Every
-    row stays, too: a text of which nothing is left becomes empty. Chunks of one
-    line and chunks without words are never removed. Null texts stay null. Rows
+    row stays, too: a text of which nothing is left becomes empty. Single lines,
+    also with blank ones beside them, and blank lines alone are never removed. Null texts stay null. Rows
     without an id keep their text and don't count; rows that share an id and a
     text count as one document. The other columns pass through."""
-    place = F.struct("id", "place")
-    chunks = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"))
-    chunks = chunks.filter(F.contains("chunk", F.lit("\n")) & F.col("chunk").rlike(r"\S"))
-    places = stored(chunks.select("id", "place", F.xxhash64("chunk").alias("hash")), "line_dedup")
-    firsts = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    repeated = stored(places.join(firsts.select("hash", "first"), "hash"), "line_dedup")
-
-    # The bytes of repeated chunks: each is compared with the first of its hash.
-    wanted = repeated.groupBy("id").agg(F.collect_set("place").alias("places"))
+    key = ["id", "version"]
+    place = F.struct(*key, "line")
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), "text").filter("id IS NOT NULL")
+
+    def places(pieces: Column) -> DataFrame:
+        found = texts.select(*key, F.inline(pieces)).filter(F.col("piece").rlike(r"^\s*+\S[^\n]*+\n\s*+\S"))
+        return found.select(*key, "line", "end", F.xxhash64("piece").alias("hash"))
+
+    def repeated(found: DataFrame) -> DataFrame:
+        found = stored(found, "line_dedup")
+        firsts = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+        return stored(found.join(firsts.select("hash", "first"), "hash").select(*key, "line", "end", (place > F.col("first")).alias("later")), "line_dedup")
+
+    chunks = repeated(places(_chunks(F.col("text"))))
+    # Pairs within a later copy of a chunk go with it.
+    inner = chunks.filter("later").select(*key, F.explode(F.sequence("line", F.col("end") - 2)).alias("line"), F.col("end").alias("stop"))
+    pairs = places(_line_pairs(F.col("text"))).alias("p")
+    within = [F.col(f"p.{c}") == F.col(f"i.{c}") for c in (*key, "line")]
+    pairs = repeated(pairs.join(inner.alias("i"), [*within, F.col("p.end") <= F.col("i.stop")], "left_anti"))
+
+    # The bytes of what is repeated: each piece is compared with the first of its hash.
+    span = F.struct("line", "end")
+    wanted = chunks.union(pairs).groupBy(*key).agg(F.collect_set(span).alias("spans"))
     # Both tables grow with the corpus, so neither is broadcast.
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id")
-    texts = texts.select("id", F.posexplode(line_chunks(F.col("text"))).alias("place", "chunk"), "places")
-    texts = stored(texts.filter(F.array_contains("places", F.col("place"))).select("id", "place", "chunk").withColumn("hash", F.xxhash64("chunk")), "line_dedup")
-    model = texts.join(firsts.select("hash", "first"), "hash").filter(place == F.col("first")).groupBy("hash").agg(F.min("chunk").alias("model"))
-    same = texts.join(model, "hash").filter(F.col("chunk") == F.col("model")).select("id", "place", "hash")
-    later = same.join(firsts.select("hash", "first"), "hash").filter(place > F.col("first"))
-    dropped = stored(later.groupBy("id").agg(F.collect_set(F.struct("place", "hash")).alias("drop")), "line_dedup")
+    pieces = F.concat(_chunks(F.col("text")), _line_pairs(F.col("text")))
+    copies = texts.join(wanted.hint("merge"), key).select(*key, "spans", F.inline(pieces)).filter(F.array_contains("spans", span))
+    copies = stored(copies.select(*key, "line", "end", "piece", F.xxhash64("piece").alias("hash")), "line_dedup")
+    models = copies.groupBy("hash").agg(F.min(place).alias("first"), F.min_by("piece", place).alias("model"))
+    later = copies.join(models, "hash").filter((place > F.col("first")) & (F.col("piece") == F.col("model")))
+    gone = later.select(*key, F.explode(F.sequence("line", F.col("end") - 1)).alias("line"))
+    gone = stored(gone.groupBy(*key).agg(F.collect_set("line").alias("gone")), "line_dedup")
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    joined = docs.select(row).join(dropped.hint("merge"), F.col("row.doc_id") == F.col("id"), "left")
-    numbered = F.transform(line_chunks(F.col("row.text")), lambda c, i: F.struct(i.alias("place"), F.xxhash64(c).alias("hash"), c.alias("chunk")))
-    rest = F.filter(numbered, lambda c: ~F.array_contains("drop", F.struct(c["place"].alias("place"), c["hash"].alias("hash"))))
-    text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(F.array_join(rest["chunk"], "\n"))
+    same = (F.col("row.doc_id") == F.col("id")) & (F.xxhash64("row.text") == F.col("version"))
+    joined = docs.select(row).join(gone.hint("merge"), same, "left")
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        return F.array_join(F.transform(left, lambda i: lines[i]), "\n")
+
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(_with_lines(F.col("row.text"), rest))
     return joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])

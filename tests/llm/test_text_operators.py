@@ -137,6 +137,26 @@ def test_line_chunks_and_removal(spark):
     assert all(len(got[i]["text"]) < len(texts[i]) / 2 for i in (1, 2, 3))
 
 
+def test_short_repeated_passages_go_whole(spark):
+    """Passages of two to five lines between different lines; single repeated lines stay."""
+    rng = random.Random(6)
+    own = lambda n: [words(rng, 8) for _ in range(n)]
+    single, passages = words(rng, 8), {n: own(n) for n in (2, 3, 4, 5)}
+    passages[3][1] = ""
+    passages[4] = [line + "\r" for line in passages[4]]
+    texts, want = [], []
+    for copy in range(6):
+        text, rest = [], []
+        for passage in passages.values():
+            between = [*own(copy % 3 + 1), single, "", *own(1)]
+            text += [*between, *passage]
+            rest += between if copy else [*between, *passage]
+        texts.append("\n".join([*text, *own(1)]))
+        want.append("\n".join([*rest, texts[-1].rsplit("\n", 1)[1]]))
+    table = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    assert [r["text"] for r in line_dedup.drop_repeated_chunks(table).orderBy("doc_id").collect()] == want
+
+
 def test_licences_by_line_and_by_paragraph(spark):
     rows = [(1, f"{'word ' * 50}\nReleased under the MIT license!\nmore", "", ""), (2, "Released under no license", "", ""), (3, None, "", ""), (4, licenses.TEMPLATES[3][1], "", "")]
     got = {(r["doc_id"], r["license"], r["similarity"]) for r in licenses.license_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
