@@ -1,11 +1,13 @@
 """URL filters: rules by host and path, and trust that spreads over links.
 
 Rules decide the addresses they fit. For the others, the host decides: trust
-starts at hosts with allowed pages and follows links, as in personalised
-PageRank; distrust starts at hosts with blocked pages and runs against the
-links, since a page that links to a bad host is suspect, not one it links to.
-A host is blocked if its distrust exceeds its trust by a given amount; without
-links, that is the share of its pages that are blocked.
+starts at hosts with allowed pages and follows links; distrust starts at hosts
+with blocked pages and runs against the links, since a page that links to a bad
+host is suspect, not one it links to. As in personalised PageRank, each link
+passes on a damped part. It is weighed against the receiving host's own links,
+so how many other hosts receive the same makes no difference, and no host loses
+what its own pages give it. A host is blocked if its distrust exceeds its trust
+by a given amount; without links, that is the share of its pages that are blocked.
 """
 
 from __future__ import annotations
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
 
-DAMPING = 0.85
-#: Ranks are final when they change by less than this in total.
+#: What a link passes on. A host that links to blocked hosts alone is beyond
+#: BLOCK_ABOVE, one that links only to such a host is not.
+DAMPING = 0.7
+#: Shares are final when none changes by more than this.
 TOLERANCE = 1e-6
 #: Distrust beyond trust above which a host is blocked.
 BLOCK_ABOVE = 0.5
@@ -55,27 +59,29 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def personalised_rank(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """(host, rank): PageRank that restarts at ``seeds`` (host, weight), weights
-    taken as shares. Rank of hosts without links out returns to the seeds.
+def linked_share(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """(host, rank), from 0 to 1: what a host has itself and what its links lead to.
 
-    Stops when ranks change by less than ``tolerance`` in total, which the
-    damping guarantees. Hosts that no seed reaches have no row."""
-    total = seeds.agg(F.sum("weight")).first()[0]
-    start = stored(seeds.select("host", (F.col("weight") / F.lit(total or 1.0)).alias("seed")), "host_rank")
+    ``seeds`` has each host's own ``weight`` and the share ``open`` of its pages
+    that nothing decides. For that share, the mean rank of the hosts it links to
+    counts, times ``damping``, which makes the ranks settle. Hosts that are not
+    in ``seeds`` are open. Hosts without rank may have no row."""
+    start = stored(seeds.filter("weight > 0").select("host", "weight"), "host_rank")
     out = links.groupBy("source").agg(F.sum("n").alias("all"))
-    steps = stored(links.join(out, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share")), "host_rank")
-    ranks = start.select("host", F.col("seed").alias("rank"))
+    left = seeds.select(F.col("host").alias("source"), "open")
+    share = F.lit(damping) * F.coalesce("open", F.lit(1.0)) * F.col("n") / F.col("all")
+    steps = stored(links.join(out, "source").join(left, "source", "left").select("source", "target", share.alias("share")), "host_rank")
+    ranks = start.select("host", F.col("weight").alias("rank"))
     if steps.isEmpty():
         return ranks
     while True:
-        sent = ranks.join(steps, ranks["host"] == steps["source"]).groupBy(F.col("target").alias("host")).agg(F.sum(damping * F.col("rank") * F.col("share")).alias("got"))
-        kept = sent.agg(F.sum("got")).first()[0] or 0.0
-        new = sent.join(start, "host", "full").select("host", (F.coalesce("got", F.lit(0.0)) + F.lit(1 - kept) * F.coalesce("seed", F.lit(0.0))).alias("rank"))
+        got = ranks.join(steps, ranks["host"] == steps["target"]).groupBy(F.col("source").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
+        new = got.join(start, "host", "full").select("host", (F.coalesce("got", F.lit(0.0)) + F.coalesce("weight", F.lit(0.0))).alias("rank"))
         new = stored(new, "host_rank")
-        moved = new.join(ranks.withColumnRenamed("rank", "old"), "host", "full").agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0))))).first()[0]
+        change = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))
+        moved = new.join(ranks.withColumnRenamed("rank", "old"), "host", "full").agg(F.max(change)).first()[0]
         ranks = new
-        if (moved or 0.0) < tolerance:
+        if (moved or 0.0) <= tolerance:
             return ranks
 
 
@@ -95,12 +101,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], block_above: floa
     )
     shares = stored(shares, "host_rank")
     links = stored(host_links(pages), "host_rank")
-    trust = personalised_rank(links, shares.filter("allow > 0").select("host", F.col("allow").alias("weight")))
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    distrust = personalised_rank(back, shares.filter("block > 0").select("host", F.col("block").alias("weight")))
-    # Ranks are shares of one; times the seeds' weight they are on one scale.
-    weights = shares.agg(F.sum("allow"), F.sum("block")).first()
-    good, bad = (F.coalesce(c, F.lit(0.0)) * F.lit(w or 0.0) for c, w in zip(("good", "bad"), weights))
+    undecided = (1 - F.col("allow") - F.col("block")).alias("open")
+    trust = linked_share(back, shares.select("host", F.col("allow").alias("weight"), undecided))
+    distrust = linked_share(links, shares.select("host", F.col("block").alias("weight"), undecided))
+    good, bad = F.coalesce("good", F.lit(0.0)), F.coalesce("bad", F.lit(0.0))
     blocked = trust.withColumnRenamed("rank", "good").join(distrust.withColumnRenamed("rank", "bad"), "host", "full")
     blocked = blocked.filter(bad - good > block_above).select("host", F.lit("block").alias("by_host"))
     return judged.join(stored(blocked, "host_rank"), "host", "left").select(

@@ -196,6 +196,17 @@ def test_url_rules_and_trust(spark):
     assert got[2] == ("a.example.com", "/en/2", "example.com/en/", "block")
     assert got[3] == got[4] == ("", "", None, "allow")
     assert got[5][2:] == ("net/es/", "block") and got[7] == ("fine.org", "", None, "allow")
+    assert got[6] == ("links.org", "/a", None, "block")
+
+
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    link = '<a href="http://bad.net/x">x</a>'
+    rows = [(k, f"http://bad.net/{'es' if k else 'other'}/{k}", "") for k in range(10)]
+    rows += [(10 + k, f"http://links{k}.org/", link) for k in range(10)]
+    rows += [(30, "http://mixed.org/", link + '<a href="http://a.org/">a</a><a href="http://b.org/">b</a>')]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in hosts.judge_urls(table, [("net/es/", "block")]).collect()}
+    assert got.pop(30) == "allow" and set(got.values()) == {"block"}
 
 
 def test_empty_tables(spark):
