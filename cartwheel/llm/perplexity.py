@@ -30,8 +30,9 @@ from cartwheel.llm.common import stored, text_blocks
 ORDER = 5
 #: Least share of all positions that an n-gram of the model has.
 RAREST = 1e-6
-#: Quartile distances beyond the quartiles at which a language's bands end.
-BAND = 3.0
+#: Quartile distances beyond the quartiles at which a language's bands end. Noise
+#: begins sooner above than repetitive text does below, where sound texts lie, too.
+LOW_BAND, HIGH_BAND = 3.0, 2.0
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else 32 if c in (9, 10, 11, 12, 13) else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -233,14 +234,14 @@ def text_statistics(texts: list[bytes]) -> list[np.ndarray]:
     return [np.array(words), np.diff(sums[0]), np.diff(sums[1]), np.array(lines), np.array(repeats)]
 
 
-def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
+def judge_quality(docs: DataFrame, low_band: float = LOW_BAND, high_band: float = HIGH_BAND) -> DataFrame:
     """Statistics, base rules and the perplexity verdict for every row of ``docs``
     (doc_id, text, lang).
 
     A text fails the base rules with under 50 words, or with over half of its
     words in repeated three-word windows. Of the rest, those are kept whose
-    log-perplexity lies within ``band`` quartile distances of their language's
-    quartiles; documents of a language that are all alike are all kept. Null
+    log-perplexity lies at most ``low_band`` quartile distances below their
+    language's lower quartile and ``high_band`` above the upper one; documents of a language that are all alike are all kept. Null
     texts count as empty and fail; a null language is a language of its own;
     repeated rows are judged alike."""
     model = docs.sparkSession.sparkContext.broadcast(fit_bytes(count_grams(docs)))  # bounded by RAREST
@@ -263,8 +264,8 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     scored = stored(scored.withColumn("base_failed", failed), "perplexity")
     quartiles = scored.filter("NOT base_failed").groupBy("lang").agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q"))
-    reach = band * (F.col("q")[1] - F.col("q")[0]) + 1e-9
-    bands = quartiles.select(F.col("lang").alias("of"), (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
+    below, above = (band * (F.col("q")[1] - F.col("q")[0]) + 1e-9 for band in (low_band, high_band))
+    bands = quartiles.select(F.col("lang").alias("of"), (F.col("q")[0] - below).alias("low"), (F.col("q")[1] + above).alias("high"))
     joined = scored.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
     within = F.col("surprise").between(F.col("low"), F.col("high"))
     return joined.select(

@@ -105,6 +105,13 @@ def test_perplexity_rejects_noise(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_bands_reject_junk_and_spare_sound_texts(spark, medium):
+    labels = spark.read.parquet(f"{medium}/labels.parquet").select("doc_id", "quality")
+    judged = perplexity.judge_quality(spark.read.parquet(f"{medium}/documents.parquet")).filter("NOT base_failed AND NOT kept")
+    rejected = Counter(r["quality"] for r in judged.join(labels, "doc_id").collect())
+    assert rejected[0] >= 12 and rejected[1] <= 3
+
+
 def test_probabilities_sum_to_one(spark):
     table = spark.createDataFrame([(0, "the cat sat on the mat and the cat ran " * 3, "en", "")], SCHEMA)
     model = perplexity.fit_bytes(perplexity.count_grams(table))
