@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontaminate, hosts, licenses, line_dedup, packing, perplexity, repeats, simhash, tokens, toxicity
+from cartwheel.llm import context_tiers, decontaminate, hosts, licenses, line_dedup, packing, perplexity, repeats, resampling, simhash, tokens, toxicity
 
 #: Address rules of the crawl: longest match decides.
 URL_RULES = [
@@ -91,3 +91,14 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, _table(spark, folder, "labels").filter(~held_out()))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn for it."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def pack_context_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in windows of several context sizes."""
+    return context_tiers.pack_tiers(_table(spark, folder, "documents"), tokenizer_path(), END_ID)
