@@ -7,11 +7,12 @@ prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.schemas import ORDER_LINES, TABLE_SCHEMAS
+from cartwheel.sources.csv_records import read_csv_records
 
 #: Type through which whole numbers are read from text; it holds any 64-bit one.
 WHOLE = "decimal(38,10)"
@@ -67,46 +68,32 @@ def send_slots(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "send_slots")
 
 
+#: Columns of a shop's raw export, by the names its CSV header gives them.
+EXPORT_NAMES = {
+    "OrderId": "order_id",
+    "Date": "order_date",
+    "Name": "name",
+    "Surname": "surname",
+    "Phone Number": "phone_number",
+    "Adress": "adress",
+    "Promo": "promo",
+    "Taste": "taste",
+    "Amount": "amount",
+    "Price": "price",
+}
+
+
 def read_raw_csv(spark: SparkSession, path: str, store: str, sep: str = ";") -> DataFrame:
-    """Read a shop's raw ``;``-separated CSV export as text, keeping file order.
+    """Read a shop's raw ``;``-separated CSV export as text.
 
     The export has a header row with the shop's own column names. Every field
-    is read as text (decimal commas and unpadded dates are parsed later).
-    ``line_no`` is a file-order key: Spark splits files by size, so the key
-    combines the file, the split offset and the row position in the split,
-    then is turned into a dense 1.. sequence per store.
+    is read as text (decimal commas and unpadded dates are parsed later), and
+    ``line_no`` is the record's place in the file. Nothing is written, so the
+    personal fields stay in memory.
     """
-    from cartwheel.operators.numbering import number_rows
-
-    names = {
-        "OrderId": "order_id",
-        "Date": "order_date",
-        "Name": "name",
-        "Surname": "surname",
-        "Phone Number": "phone_number",
-        "Adress": "adress",
-        "Promo": "promo",
-        "Taste": "taste",
-        "Amount": "amount",
-        "Price": "price",
-    }
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    cols = [F.col(f"`{src}`").cast("string").alias(dst) for src, dst in names.items()]
-    raw = raw.select(
-        F.lit(store).alias("store"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *cols,
-    )
-    numbered = number_rows(raw, ["store"], ["_file", "_block", "_pos"], "line_no")
-    return numbered.select("line_no", "store", *names.values())
+    records = read_csv_records(spark, path, sep)
+    fields = [F.col(f"`{name}`").alias(column) for name, column in EXPORT_NAMES.items()]
+    return records.select(F.col("record_no").alias("line_no"), F.lit(store).alias("store"), *fields)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -126,28 +113,31 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return text.select(*cols)
 
 
-def read_order_lines_csv(spark: SparkSession, path: str, store: str, sep: str = ",") -> DataFrame:
+def read_order_lines_csv(spark: SparkSession, path: str, store: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
     """Read processed order lines written by a shop as CSV.
 
     Prices use a decimal comma and times are day-first (``d/M/yyyy H:m:s``),
     so both are read as text and parsed with the same rules as the raw
-    export. ``line_seq`` follows file order, as in ``read_raw_csv``."""
-    from cartwheel.functions.scalars import order_id_value, order_time, parse_amount, parse_money
-    from cartwheel.operators.numbering import number_rows
-
-    raw = spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(path)
-    lines = raw.select(
-        F.lit(store).alias("store"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        order_id_value(F.col("OrderId").cast("string")).alias("order_id"),
-        order_time(F.col("Date").cast("string")).alias("order_date"),
-        F.col("UserId").cast(WHOLE).cast("bigint").alias("user_id"),
-        F.col("ProductId").cast(WHOLE).cast("bigint").alias("product_id"),
-        F.col("Taste").cast("string").alias("taste"),
-        parse_amount(F.col("Amount").cast("string")).alias("amount"),
-        parse_money(F.col("Price").cast("string")).alias("price"),
+    export. ``line_seq`` is the record's place in the file.
+
+    Returns the lines, and those that do not parse: (line_no, store, reason, and
+    the raw text of each field), where the reason is the first field that fails."""
+    from cartwheel.operators.ingest import check_export, type_fields
+
+    columns = {"OrderId": "order_id", "Date": "order_date", "UserId": "user_id", "ProductId": "product_id"}
+    columns |= {"Taste": "taste", "Amount": "amount", "Price": "price"}
+    texts = read_csv_records(spark, path, sep).select(
+        F.col("record_no").alias("line_no"), F.lit(store).alias("store"), *[F.col(f"`{n}`").alias(c) for n, c in columns.items()]
     )
-    numbered = number_rows(lines, ["store"], ["_file", "_block", "_pos"], "line_seq")
-    return numbered.select(*ORDER_LINES.fieldNames())
+
+    def whole(name: str) -> Column:
+        return F.col(name).try_cast(WHOLE).try_cast("bigint")
+
+    reason = F.col("reason")
+    for name in ("user_id", "product_id"):
+        reason = F.coalesce(reason, F.when(whole(name).isNull(), F.lit(name)))
+    checked = check_export(texts).withColumn("reason", reason)
+    good = type_fields(checked.filter("reason IS NULL")).withColumns({c: whole(c) for c in ("user_id", "product_id")})
+    raw = [F.col(c).alias(f"raw_{c}") for c in columns.values()]
+    rejected = checked.filter("reason IS NOT NULL").select("line_no", "store", "reason", *raw)
+    return good.withColumnRenamed("line_no", "line_seq").select(*ORDER_LINES.fieldNames()), rejected

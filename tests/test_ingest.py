@@ -121,6 +121,9 @@ LINES_CSV = (
     '7,3/1/2024 8:05:09,"Beef ""extra"", сухий",2,"40,50",1,1\r\n'
     "7,03/01/2024 08:05:09,Oats,,105,1.0,2\r\n"
     ",04/01/2024 10:00:00,Oats,1,\"3,25\",2,2\r\n"
+    "8,2024-01-04,Oats,1,1,2,2\r\n"
+    "8,04/01/2024 10:00:00,Oats,1,free,2,2\r\n"
+    "8,04/01/2024 10:00:00,Oats,1,1,2,two\r\n"
 )
 
 
@@ -130,7 +133,8 @@ def test_processed_lines_csv(spark):
     folder = tempfile.mkdtemp(prefix="lines-csv-")
     with open(os.path.join(folder, "lines.csv"), "w", encoding="utf-8", newline="") as f:
         f.write(LINES_CSV)
-    rows = read_order_lines_csv(spark, folder, "shop").orderBy("line_seq").collect()
+    good, rejected = read_order_lines_csv(spark, folder, "shop")
+    rows = good.orderBy("line_seq").collect()
     assert [r["line_seq"] for r in rows] == [1, 2, 3]
     assert rows[0]["order_date"] == dt.datetime(2024, 1, 3, 8, 5, 9)
     assert rows[0]["price"] == Decimal("40.50") and rows[0]["taste"] == 'Beef "extra", сухий'
@@ -138,6 +142,8 @@ def test_processed_lines_csv(spark):
     assert rows[2]["order_id"] is None and rows[2]["price"] == Decimal("3.25")
     users = {r["user_id"]: r["total_spent"] for r in customers.user_table(spark.createDataFrame(rows)).collect()}
     assert users == {1: Decimal("145.50"), 2: Decimal("0.00")}
+    bad = [(r["line_no"], r["reason"], r["raw_price"]) for r in rejected.orderBy("line_no").collect()]
+    assert bad == [(4, "order_date", "1"), (5, "price", "free"), (6, "product_id", "1")]
 
 
 def test_csv_table_round_trip(spark):
