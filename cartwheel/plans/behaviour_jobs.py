@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import behaviour, recommend
+from cartwheel.operators import behaviour, forecast, recommend
+from cartwheel.session import run_folder
 from cartwheel.sources import tables
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -35,6 +37,20 @@ def segment_size_history(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.segment_size_history(spark.read.parquet(f"{folder}/segment_history.parquet"))
 
 
+def forecast_from_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Learn from earlier cut-offs, save the model under ``out/model``, and forecast with it."""
+    spark = lines.sparkSession
+    forecast.churn_examples(lines).write.parquet(f"{out}/examples")  # read for the fit and the forecast
+    examples = spark.read.parquet(f"{out}/examples")
+    forecast.fit_churn_model(examples).write().save(f"{out}/model")
+    return forecast.forecast_churn(examples, PipelineModel.load(f"{out}/model"))
+
+
+def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each customer active 90 days before the end was to stop buying, and who did."""
+    return forecast_from_lines(tables.order_lines(spark, folder), run_folder(spark, "churn_forecast"))
+
+
 RECOMMEND_PRODUCTS_SQL = """
 WITH bought AS (SELECT DISTINCT store, user_id, product_id FROM order_lines WHERE user_id <> 0 AND product_id <> 0),
 buyers AS (SELECT store, product_id, count(*) AS n FROM bought GROUP BY ALL),
