@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.scalars import is_churned
-from cartwheel.operators.features import eligible_expr, feature_stats, standardize
+from cartwheel.operators.features import eligible_expr, feature_stats, standardize, z_expr
 from cartwheel.schemas import FEATURES, K_SEGMENTS, TOP_N_PRODUCTS
 
 ZCOLS = [f"z_{c}" for c in FEATURES]
@@ -411,6 +411,34 @@ def assign_new_users(users: DataFrame, assignments: DataFrame) -> DataFrame:
     return with_nearest(new, centres, "nearest").select("store", "user_id", F.coalesce(label, F.lit(-1)).cast("int").alias("cluster"))
 
 
+def latest_runs(runs: DataFrame) -> DataFrame:
+    """One row per store: its latest run that has every feature, with the feature's saved
+    mean ``mu_``, deviation ``sd_`` and centres ``centre_0_`` .. as columns."""
+    known = runs.filter(F.col("feature").isin(FEATURES))
+    whole = known.groupBy("store", "run_date").agg(F.count_distinct("feature").alias("n")).filter(F.col("n") == len(FEATURES))
+    latest = known.join(whole.groupBy("store").agg(F.max("run_date").alias("run_date")), ["store", "run_date"])
+    labels = [f"centre_{k}" for k in range(K_SEGMENTS)]
+    names = {"mean": "mu", "deviation": "sd"} | {c: c for c in labels}
+    values = [F.first(F.when(F.col("feature") == f, F.col(c)), ignorenulls=True).alias(f"{n}_{f}") for c, n in names.items() for f in FEATURES]
+    return latest.groupBy("store", "run_date").agg(*values)
+
+
+def place_in_saved_run(users: DataFrame, runs: DataFrame) -> DataFrame:
+    """(store, user_id, run_date, cluster): the segment of each user by their store's latest saved run.
+
+    Features are scaled as they were in that run. Churned users, outliers, users with
+    a missing feature and users of stores without a run get −1; ties go to the lowest
+    segment."""
+    placed = users.join(F.broadcast(latest_runs(runs)), "store", "left")  # one row a store
+    placed = placed.withColumns({f"z_{c}": z_expr(c) for c in FEATURES})
+    distances = []
+    for k in range(K_SEGMENTS):
+        apart = [F.col(f"z_{c}") - F.col(f"centre_{k}_{c}") for c in FEATURES]
+        distances.append(F.struct(reduce(lambda a, b: a + b, [x * x for x in apart]).alias("d"), F.lit(k).alias("k")))
+    cluster = F.when(F.col("run_date").isNotNull() & eligible_expr(), F.array_min(F.array(*distances))["k"]).otherwise(-1)
+    return placed.select("store", "user_id", "run_date", cluster.cast("int").alias("cluster"))
+
+
 def segment_drift(ledger: DataFrame, assignments: DataFrame) -> DataFrame:
     """Users whose ledger cluster differs from the saved segmentation."""
     a = assignments.select("store", "user_id", F.col("cluster").alias("saved_cluster"))

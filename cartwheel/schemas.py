@@ -112,6 +112,18 @@ SEND_SLOTS = T.StructType(
     ]
 )
 
+# Scaler statistics and centres of each saved segmentation run, per feature.
+SEGMENT_RUNS = T.StructType(
+    [
+        T.StructField("store", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("deviation", T.DoubleType()),
+        *[T.StructField(f"centre_{i}", T.DoubleType()) for i in range(4)],
+    ]
+)
+
 TABLE_SCHEMAS = {
     "order_export": ORDER_EXPORT,
     "order_lines": ORDER_LINES,
@@ -120,6 +132,7 @@ TABLE_SCHEMAS = {
     "proposals": PROPOSALS,
     "plan_responses": PLAN_RESPONSES,
     "send_slots": SEND_SLOTS,
+    "segment_runs": SEGMENT_RUNS,
 }
 
 # Output column order of the customer table.

@@ -51,6 +51,11 @@ def segment_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "segment_assignments").dropDuplicates(["store", "user_id"])
 
 
+def segment_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved scalers and centres; copies of a (store, run_date, feature) row are collapsed."""
+    return read_named(spark, folder, "segment_runs").dropDuplicates(["store", "run_date", "feature"])
+
+
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Subscription ledger; copies of a (store, user_id) row are collapsed."""
     return read_named(spark, folder, "ledger").dropDuplicates(["store", "user_id"])

@@ -17,6 +17,7 @@ TABLES = [
     "proposals",
     "send_slots",
     "plan_responses",
+    "segment_runs",
 ]
 
 
