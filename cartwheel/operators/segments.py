@@ -1,9 +1,8 @@
 """Customer segments: k-means fits, saved segmentations and their scores.
 
-The fit is MLlib's distributed k-means, one fit per store on the active,
-non-outlier customers' z-scores. Its result is then checked with DataFrame
-passes (Lloyd steps) until every customer is nearest the mean of its own
-cluster, and clusters are numbered by ascending centre. Centres are k × 6
+The fit (``clusters``) handles all stores at once, on the active, non-outlier
+customers' z-scores, until every customer is nearest the mean of its own
+cluster; clusters are numbered by ascending centre. Centres are k × 6
 numbers per store; they are the only thing that reaches the driver, and are
 broadcast to label the customers, so labelling needs no shuffle.
 
@@ -16,18 +15,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.scalars import is_churned
-from cartwheel.operators.features import eligible_expr, feature_stats, standardize, z_expr
+from cartwheel.operators.clusters import fit_clusters
+from cartwheel.operators.features import eligible_expr, feature_stats, iqr_filter, standardize, z_expr
 from cartwheel.schemas import FEATURES, K_SEGMENTS, TOP_N_PRODUCTS
 
 ZCOLS = [f"z_{c}" for c in FEATURES]
 SEED = 42
-MAX_ITER = 300
+#: The elbow curve's fits end when a pass lowers their cost by a smaller share.
+ELBOW_TOLERANCE = 1e-5
 
 Centres = dict[str, list[tuple[int, list[float]]]]
 
@@ -76,29 +75,6 @@ def member_means(labelled: DataFrame, label: str = "cluster", zcols: list[str] =
     return {s: sorted(v) for s, v in out.items()}
 
 
-def _lloyd(points: DataFrame, centres: Centres) -> tuple[Centres, Centres]:
-    """Move centres to their members' means until no label changes.
-
-    Returns the centres that give the final labels, and the means of their
-    members. Each pass is one aggregate: the new means, and how many labels
-    differ from those of the pass before."""
-    before: Centres | None = None
-    while True:
-        labelled = with_nearest(points, centres)
-        moved = F.lit(1)
-        if before is not None:
-            labelled = with_nearest(labelled, before, "_before")
-            moved = F.count_if(F.col("_before") != F.col("cluster"))
-        rows = labelled.groupBy("store", "cluster").agg(moved.alias("moved"), *[F.avg(z).alias(z) for z in ZCOLS]).collect()
-        means: Centres = {}
-        for r in rows:
-            means.setdefault(r["store"], []).append((int(r["cluster"]), [float(r[z]) for z in ZCOLS]))
-        means = {store: sorted(cs) for store, cs in means.items()}
-        if not sum(r["moved"] for r in rows):
-            return centres, means
-        before, centres = centres, means
-
-
 def _renumber(centres: Centres) -> dict[str, dict[int, int]]:
     """Old label → new label, numbering clusters by ascending centre vector."""
     return {
@@ -110,15 +86,8 @@ def _renumber(centres: Centres) -> dict[str, dict[int, int]]:
 # ---------------------------------------------------------------- fitting
 
 
-def _fit_store(points: DataFrame, k: int, seed: int, max_iter: int) -> tuple[list[list[float]], float]:
-    vec = VectorAssembler(inputCols=ZCOLS, outputCol="features").transform(points)
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-10, featuresCol="features")
-    model = km.fit(vec)
-    return [list(map(float, c)) for c in model.clusterCenters()], float(model.summary.trainingCost)
-
-
-def kmeans(points: DataFrame, k: int = K_SEGMENTS, seed: int = SEED, max_iter: int = MAX_ITER) -> tuple[DataFrame, Centres]:
-    """k-means per store over rows with (store, z_… columns).
+def kmeans(points: DataFrame, k: int = K_SEGMENTS, seed: int = SEED) -> tuple[DataFrame, Centres]:
+    """k-means per store over rows with (store, z_… columns), all stores at once.
 
     Returns the rows with ``cluster`` (0..k-1, numbered by ascending centre)
     and the centres (member means). Raises ``SegmentationError`` when a store
@@ -126,19 +95,15 @@ def kmeans(points: DataFrame, k: int = K_SEGMENTS, seed: int = SEED, max_iter: i
     """
     points = points.persist()
     try:
-        sizes = {r["store"]: r["n"] for r in points.groupBy("store").agg(F.count(F.lit(1)).alias("n")).collect()}
-        start: Centres = {}
-        for store, n in sorted(sizes.items()):
-            if n < k:
-                raise SegmentationError(f"store {store}: {n} eligible customers, need at least {k}")
-            centres, _ = _fit_store(points.filter(F.col("store") == store), k, seed, max_iter)
-            start[store] = list(enumerate(centres))
-        centres, means = _lloyd(points, start)
-        for store in sizes:
-            if len(means.get(store, [])) < k:
+        means: Centres = {}
+        for (store, _), fit in fit_clusters(points, ZCOLS, [k], seed).items():
+            if fit.sizes.sum() < k:
+                raise SegmentationError(f"store {store}: {int(fit.sizes.sum())} eligible customers, need at least {k}")
+            if len(fit.sizes) < k or not fit.sizes.all():
                 raise SegmentationError(f"store {store}: k-means left a cluster empty")
+            means[store] = list(enumerate(fit.centres.tolist()))
         mapping = _renumber(means)
-        labelled = with_nearest(points, centres, names=mapping)
+        labelled = with_nearest(points, means, names=mapping)
         final = {s: sorted((mapping[s][lab], v) for lab, v in cs) for s, cs in means.items()}
         return labelled, final
     finally:
@@ -284,32 +249,17 @@ def saved_scoring_rows(users: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def elbow_curve(users: DataFrame, ks: range = range(1, 11), seed: int = SEED) -> DataFrame:
-    """WCSS for each k on Tukey-filtered users standardised over the survivors.
-
-    k = 1 is the closed form Σ‖z − mean‖²; larger k use MLlib fits.
-    """
-    from cartwheel.operators.features import iqr_filter
-
+    """(store, k, wcss): within-cluster sum of squares for each k up to the number of
+    users, on Tukey-filtered users standardised over the survivors."""
     kept = iqr_filter(users)
     complete = kept.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in FEATURES]))
     z = standardize(complete, keep=["store", "user_id"]).persist()
     try:
-        spark = z.sparkSession
-        stores = sorted(r["store"] for r in z.select("store").distinct().collect())
-        rows = []
-        one = {r["store"]: r["wcss"] for r in wcss(z.withColumn("cluster", F.lit(0))).collect()}
-        for store in stores:
-            part = z.filter(F.col("store") == store)
-            n = part.count()
-            for k in ks:
-                if k == 1:
-                    rows.append((store, 1, float(one[store])))
-                elif k <= n:
-                    _, cost = _fit_store(part, k, seed, MAX_ITER)
-                    rows.append((store, k, cost))
-        return spark.createDataFrame(rows, "store string, k int, wcss double")
+        fits = fit_clusters(z, ZCOLS, ks, seed, tolerance=ELBOW_TOLERANCE)
     finally:
         z.unpersist()
+    rows = [(store, k, fit.cost) for (store, k), fit in sorted(fits.items()) if k <= fit.sizes.sum()]
+    return users.sparkSession.createDataFrame(rows, "store string, k int, wcss double")
 
 
 # ---------------------------------------------------------------- saved segmentation

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import customers, features, profiling, segments
+from cartwheel.operators import clusters, customers, features, profiling, segments
 from cartwheel.plans import segment_jobs as jobs
 from cartwheel.schemas import FEATURES
 from cartwheel.sources import tables
@@ -148,3 +151,53 @@ def test_correlation_diagonal_and_symmetry(spark, small):
             assert cells[(s, b, a)] == pytest.approx(r)
             if a == b:
                 assert r == pytest.approx(1.0)
+
+
+def test_all_stores_and_ks_are_fitted_together(spark):
+    # Invented: corners of a square with 1, 2, 3 and 4 customers each, the second store's twice as far apart.
+    corners = [(0.0, 0.0), (0.0, 10.0), (10.0, 0.0), (10.0, 10.0)]
+    rows = [(s, i * 10 + j, f * x, f * y) for s, f in (("a", 1), ("b", 2)) for i, (x, y) in enumerate(corners) for j in range(i + 1)]
+    points = spark.createDataFrame(rows, "store string, user_id bigint, x double, y double").repartition(3).persist()
+    fits = clusters.fit_clusters(points, ["x", "y"], range(1, 6), starts=12)
+
+    def cost(k):
+        """The least cost of any way to put the corners into k clusters."""
+        best = float("inf")
+        for labels in product(range(k), repeat=4):
+            total = 0.0
+            for label in set(labels):
+                own = [corners[i] for i in range(4) if labels[i] == label for _ in range(i + 1)]
+                middle = [sum(v) / len(own) for v in zip(*own)]
+                total += sum((p[0] - middle[0]) ** 2 + (p[1] - middle[1]) ** 2 for p in own)
+            best = min(best, total)
+        return best
+
+    for k in range(1, 6):
+        assert fits["a", k].cost == pytest.approx(cost(k), abs=1e-9)
+        assert fits["b", k].cost == pytest.approx(4 * cost(k), abs=1e-9)
+        assert fits["a", k].sizes.sum() == 10
+    assert len(fits["a", 5].sizes) == 4  # there are no more different points
+    points.unpersist()
+
+
+def test_passes_do_not_grow_with_the_number_of_stores(spark, monkeypatch):
+    passes = []
+    measure = clusters._measure
+    monkeypatch.setattr(clusters, "_measure", lambda *args: passes.append(1) or measure(*args))
+    rows = [(f"s{s}", i, float(i % 2 * 10), 0.0) for s in range(30) for i in range(4)]
+    points = spark.createDataFrame(rows, "store string, user_id bigint, x double, y double")
+    assert len(clusters.fit_clusters(points, ["x", "y"], [1, 2])) == 60
+    assert len(passes) <= 3
+
+
+def test_a_fit_that_begins_on_a_sample_still_covers_all_points(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "SAMPLE", 60)
+    points = spark.range(2000).selectExpr("'s' AS store", "id AS user_id", "rand(1) AS x", "rand(2) AS y").persist()
+    fit = clusters.fit_clusters(points, ["x", "y"], [4])["s", 4]
+    rows = np.array([(r["x"], r["y"]) for r in points.collect()])
+    apart = ((rows[:, None] - fit.centres) ** 2).sum(2)
+    assert fit.sizes.tolist() == np.bincount(apart.argmin(1)).tolist() and fit.sizes.sum() == 2000
+    for label in range(4):
+        assert rows[apart.argmin(1) == label].mean(0) == pytest.approx(fit.centres[label])
+    assert fit.cost == pytest.approx(apart.min(1).sum())
+    points.unpersist()
