@@ -12,7 +12,9 @@ the repeated chunks are looked up as well. Together they cover any passage of
 two lines or more from its first line to its last.
 
 What occurs more than once in the corpus is compared byte by byte with its first
-occurrence, and all but that one are removed. The first place of a line is never
+occurrence. Matches with neighbouring lines of one source are one passage, and only
+passages of some size are removed: pairs of short lines, such as closing brackets or
+greetings, recur everywhere and are no copies. The first place of a line is never
 removed, since whatever holds it there is new as well. All of it is built-in
 Spark SQL; between the steps only hashes and places are shuffled, and the texts
 that hold repeated lines.
@@ -22,11 +24,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
 
+#: Characters, without white space, from which on a repeated passage is removed: about 20 words.
+LEAST_CHARS = 100
+#: Lines of a passage that may have their first occurrence elsewhere, between two that don't.
+GAP = 2
+
 
 def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of the text's lines, which are split once."""
@@ -73,7 +80,8 @@ def _line_pairs(text: Column) -> Column:
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages of two lines or more taken out of ``text``.
+    """``docs`` with the repeated passages of two lines or more and at least
+    ``LEAST_CHARS`` characters taken out of ``text``.
 
     The first occurrence, by doc_id and then by place in the text, stays. Every
     row stays, too: a text of which nothing is left becomes empty. Single lines,
@@ -109,8 +117,25 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     copies = stored(copies.select(*key, "line", "end", "piece", F.xxhash64("piece").alias("hash")), "line_dedup")
     models = copies.groupBy("hash").agg(F.min(place).alias("first"), F.min_by("piece", place).alias("model"))
     later = copies.join(models, "hash").filter((place > F.col("first")) & (F.col("piece") == F.col("model")))
-    gone = later.select(*key, F.explode(F.sequence("line", F.col("end") - 1)).alias("line"))
-    gone = stored(gone.groupBy(*key).agg(F.collect_set("line").alias("gone")), "line_dedup")
+    # Lines that follow each other here and in the source make a passage.
+    lines = later.select(*key, "line", "first", F.posexplode(F.split("piece", "\n")).alias("k", "text"))
+    source = [F.col("first.id").alias("from_id"), F.col("first.version").alias("from_version"), (F.col("first.line") - F.col("line")).alias("shift")]
+    chars = F.length(F.regexp_replace("text", r"\s+", "")).alias("chars")
+    lines = lines.select(*key, *source, (F.col("line") + F.col("k")).alias("line"), chars).distinct()
+    group = Window.partitionBy(*key, "from_id", "from_version", "shift").orderBy("line")
+    begins = F.coalesce(F.col("line") - F.lag("line").over(group) > GAP + 1, F.lit(True)).cast("int")
+    lines = lines.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(group))
+    passages = lines.groupBy(*key, "from_id", "from_version", "shift", "passage").agg(
+        F.sum("chars").alias("chars"), F.collect_list("line").alias("lines"), F.struct(F.min("line").alias("a"), F.max("line").alias("b")).alias("range")
+    )
+    found = passages.groupBy(*key).agg(
+        F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines"),
+        F.collect_list(F.when(F.col("chars") >= LEAST_CHARS, F.col("range"))).alias("ranges"),
+    )
+    gone = found.filter(F.size("ranges") > 0).select(
+        *key, F.filter("lines", lambda i: F.exists("ranges", lambda r: i.between(r["a"], r["b"]))).alias("gone")
+    )
+    gone = stored(gone, "line_dedup")
 
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     same = (F.col("row.doc_id") == F.col("id")) & (F.xxhash64("row.text") == F.col("version"))

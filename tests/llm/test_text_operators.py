@@ -147,7 +147,7 @@ def test_line_chunks_and_removal(spark):
 def test_short_repeated_passages_go_whole(spark):
     """Passages of two to five lines between different lines; single repeated lines stay."""
     rng = random.Random(6)
-    own = lambda n: [words(rng, 8) for _ in range(n)]
+    own = lambda n: [words(rng, 12) for _ in range(n)]
     single, passages = words(rng, 8), {n: own(n) for n in (2, 3, 4, 5)}
     passages[3][1] = ""
     passages[4] = [line + "\r" for line in passages[4]]
@@ -164,6 +164,20 @@ def test_short_repeated_passages_go_whole(spark):
     assert [r["text"] for r in line_dedup.drop_repeated_chunks(table).orderBy("doc_id").collect()] == want
 
 
+def test_short_lines_that_recur_everywhere_stay(spark):
+    """Code and letters made up for the test: brackets and greetings are no copies."""
+    body = lambda i: f"int f{i}(int x) {{\n  if (x > {i}) {{\n    return x * {i};\n  }}\n}}"
+    code = "\n\n".join(body(i) for i in range(6))
+    letters = [f"Dear customer,\n\n{i} parcels are on their way.\n\nKind regards,\nYour shop" for i in range(4)]
+    rng = random.Random(9)
+    passage = "\n".join(["{", words(rng, 14), "}", "}", "}", "}", words(rng, 14), "{"])
+    mixed = [f"{words(rng, 9)}\n{passage}\n{words(rng, 9)}\n  }}\n}}" for _ in range(3)]
+    texts = [code, code.replace("x", "yy"), *letters, "}\n}\n}\n}", *mixed]
+    table = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    want = [*texts[:-2], *[t.replace(passage + "\n", "") for t in mixed[1:]]]
+    assert [r["text"] for r in line_dedup.drop_repeated_chunks(table).orderBy("doc_id").collect()] == want
+
+
 def test_licences_by_line_and_by_paragraph(spark):
     rows = [(1, f"{'word ' * 50}\nReleased under the MIT license!\nmore", "", ""), (2, "Released under no license", "", ""), (3, None, "", ""), (4, licenses.TEMPLATES[3][1], "", "")]
     got = {(r["doc_id"], r["license"], r["similarity"]) for r in licenses.license_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
