@@ -1,13 +1,14 @@
 """URL filters: rules by host and path, and trust that spreads over links.
 
-Rules decide the addresses they fit. For the others, the host decides: trust
-starts at hosts with allowed pages and follows links; distrust starts at hosts
-with blocked pages and runs against the links, since a page that links to a bad
-host is suspect, not one it links to. As in personalised PageRank, each link
-passes on a damped part. It is weighed against the receiving host's own links,
-so how many other hosts receive the same makes no difference, and no host loses
-what its own pages give it. A host is blocked if its distrust exceeds its trust
-by a given amount; without links, that is the share of its pages that are blocked.
+Rules decide the addresses they fit. For the others, the host decides, by
+personalised PageRank over the links between hosts: trust starts at hosts with
+allowed pages and follows links; distrust starts at hosts with blocked pages and
+runs against the links, since a page that links to a bad host is suspect, not one
+it links to. A host passes on a damped part of its rank, dealt among its links.
+
+Many hosts that link to one bad host get little distrust each. So a neutral rank,
+from pages that nothing decides, runs against the links as well, and a host is
+blocked if most of all the rank it gets is distrust.
 """
 
 from __future__ import annotations
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored
 
-#: What a link passes on. A host that links to blocked hosts alone is beyond
-#: BLOCK_ABOVE, one that links only to such a host is not.
+#: The part of its rank that a host passes on.
 DAMPING = 0.7
-#: Shares are final when none changes by more than this.
+#: Ranks are final when none changes by more than this.
 TOLERANCE = 1e-6
-#: Distrust beyond trust above which a host is blocked.
+#: Share of distrust in a host's rank above which it is blocked.
 BLOCK_ABOVE = 0.5
 
 
@@ -59,27 +59,27 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def linked_share(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """(host, rank), from 0 to 1: what a host has itself and what its links lead to.
+def page_ranks(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank over ``links`` (source, target, n), for each column of
+    ``seeds`` but ``host``: what a host starts with, plus ``damping`` times the rank of
+    each host that links to it, times the share of that host's links.
 
-    ``seeds`` has each host's own ``weight`` and the share ``open`` of its pages
-    that nothing decides. For that share, the mean rank of the hosts it links to
-    counts, times ``damping``, which makes the ranks settle. Hosts that are not
-    in ``seeds`` are open. Hosts without rank may have no row."""
-    start = stored(seeds.filter("weight > 0").select("host", "weight"), "host_rank")
+    Hosts without a seed start with 0, and those without rank may have no row. The
+    rank of hosts without links is not dealt to others."""
+    names = [c for c in seeds.columns if c != "host"]
     out = links.groupBy("source").agg(F.sum("n").alias("all"))
-    left = seeds.select(F.col("host").alias("source"), "open")
-    share = F.lit(damping) * F.coalesce("open", F.lit(1.0)) * F.col("n") / F.col("all")
-    steps = stored(links.join(out, "source").join(left, "source", "left").select("source", "target", share.alias("share")), "host_rank")
-    ranks = start.select("host", F.col("weight").alias("rank"))
+    steps = links.join(out, "source").select("source", "target", (F.lit(damping) * F.col("n") / F.col("all")).alias("share"))
+    steps = stored(steps, "host_rank")
+    ranks = seeds
     if steps.isEmpty():
         return ranks
     while True:
-        got = ranks.join(steps, ranks["host"] == steps["target"]).groupBy(F.col("source").alias("host")).agg(F.sum(F.col("rank") * F.col("share")).alias("got"))
-        new = got.join(start, "host", "full").select("host", (F.coalesce("got", F.lit(0.0)) + F.coalesce("weight", F.lit(0.0))).alias("rank"))
-        new = stored(new, "host_rank")
-        change = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))
-        moved = new.join(ranks.withColumnRenamed("rank", "old"), "host", "full").agg(F.max(change)).first()[0]
+        got = ranks.join(steps, ranks["host"] == steps["source"]).groupBy("target").agg(*[F.sum(F.col(c) * F.col("share")).alias(f"got_{c}") for c in names])
+        new = got.withColumnRenamed("target", "host").join(seeds, "host", "full")
+        new = stored(new.select("host", *[(F.coalesce(f"got_{c}", F.lit(0.0)) + F.coalesce(c, F.lit(0.0))).alias(c) for c in names]), "host_rank")
+        old = ranks.select("host", *[F.col(c).alias(f"old_{c}") for c in names])
+        change = F.greatest(F.lit(0.0), *[F.abs(F.coalesce(c, F.lit(0.0)) - F.coalesce(f"old_{c}", F.lit(0.0))) for c in names])
+        moved = new.join(old, "host", "full").agg(F.max(change)).first()[0]
         ranks = new
         if (moved or 0.0) <= tolerance:
             return ranks
@@ -88,9 +88,10 @@ def linked_share(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, t
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], block_above: float = BLOCK_ABOVE) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url, html).
 
-    ``rule`` is the rule that decides, or null; then the host's trust and
-    distrust do. A host is a seed with the share of its pages that rules allow
-    or block. Hosts that neither reaches are allowed, as are pages without a
+    ``rule`` is the rule that decides, or null; then the host's ranks do. A host
+    starts with the shares of its pages that rules allow, block or leave open. If all
+    are open, only what links bring counts for the host itself. Hosts that no
+    distrust reaches are allowed, as are pages without a
     host; null and malformed addresses have an empty host and path. Repeated
     rows are judged alike."""
     host, path = url_host(F.col("url")), url_path(F.col("url"))
@@ -99,15 +100,18 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], block_above: floa
     shares = judged.filter("host <> ''").groupBy("host").agg(
         *[(F.count_if(F.col("match.verdict") == v) / F.count("*")).alias(v) for v in ("allow", "block")]
     )
-    shares = stored(shares, "host_rank")
+    shares = stored(shares.withColumn("open", 1 - F.col("allow") - F.col("block")), "host_rank")
     links = stored(host_links(pages), "host_rank")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    undecided = (1 - F.col("allow") - F.col("block")).alias("open")
-    trust = linked_share(back, shares.select("host", F.col("allow").alias("weight"), undecided))
-    distrust = linked_share(links, shares.select("host", F.col("block").alias("weight"), undecided))
-    good, bad = F.coalesce("good", F.lit(0.0)), F.coalesce("bad", F.lit(0.0))
-    blocked = trust.withColumnRenamed("rank", "good").join(distrust.withColumnRenamed("rank", "bad"), "host", "full")
-    blocked = blocked.filter(bad - good > block_above).select("host", F.lit("block").alias("by_host"))
+    # Hosts known from links alone are open, too.
+    known = links.select(F.col("target").alias("host")).distinct().join(shares, "host", "full")
+    known = stored(known.na.fill({"allow": 0.0, "block": 0.0, "open": 1.0}), "host_rank")
+    trust = page_ranks(links, known.select("host", F.col("allow").alias("good")))
+    rest = page_ranks(back, known.select("host", F.col("block").alias("bad"), F.col("open").alias("neutral")))
+    ranks = known.join(trust, "host").join(rest, "host")
+    own = F.when(F.col("open") == 1, 1.0).otherwise(0.0)
+    total = F.col("good") + F.col("bad") + F.col("neutral") - own
+    blocked = ranks.filter((F.col("bad") > 0) & (F.col("bad") > block_above * total)).select("host", F.lit("block").alias("by_host"))
     return judged.join(stored(blocked, "host_rank"), "host", "left").select(
         "page_id", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", "by_host", F.lit("allow")).alias("verdict")
     )

@@ -230,6 +230,28 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
     assert got.pop(30) == "allow" and set(got.values()) == {"block"}
 
 
+def test_host_ranks_match_a_dense_page_rank(spark):
+    rng = random.Random(12)
+    names = [f"h{i}" for i in range(30)]
+    links = {(rng.choice(names[:25]), rng.choice(names)): rng.randint(1, 5) for _ in range(90)}
+    table = spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, n long")
+    seeds = {h: (rng.random(), float(i % 3 == 0)) for i, h in enumerate(names[:20])}
+    got = hosts.page_ranks(table, spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, one double, two double"), tolerance=1e-10)
+    step = np.zeros((30, 30))
+    for (a, b), n in links.items():
+        step[names.index(b), names.index(a)] = hosts.DAMPING * n / sum(m for (s, _), m in links.items() if s == a)
+    start = np.array([seeds.get(h, (0.0, 0.0)) for h in names])
+    want = np.linalg.solve(np.eye(30) - step, start)
+    found = {r["host"]: (r["one"], r["two"]) for r in got.collect()}
+    assert np.allclose([found.get(h, (0.0, 0.0)) for h in names], want, atol=1e-8)
+
+
+def test_few_blocked_pages_do_not_block_a_host(spark):
+    rows = [(k, f"http://big.net/{'es' if k == 0 else 'en'}/{k}", None) for k in range(10)]
+    got = hosts.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("net/es/", "block")]).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {0}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (repeats.remove_repeats, simhash.near_duplicates, perplexity.judge_quality, line_dedup.drop_repeated_chunks, licenses.license_notices):
