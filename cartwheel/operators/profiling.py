@@ -11,7 +11,10 @@ default (distributed ranking) or approximate with ``approx=True``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,9 +118,9 @@ def histograms(users: DataFrame) -> DataFrame:
 def density_curves(users: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density on an even grid, also scaled to histogram counts.
 
-    Values are first reduced to (value, multiplicity); each distinct value then
-    adds its kernel to the ``points`` grid positions, and the contributions are
-    summed with a partial aggregate keyed by (store, column, point).
+    Values are first reduced to (value, multiplicity). Each task adds the kernels
+    of its values to one vector of ``points`` sums per store and column, so what
+    is shuffled doesn't grow with the number of values.
     """
     long = profiled_long(users).filter(F.col("value").isNotNull())
     stats = _bin_stats(long).join(
@@ -132,12 +135,22 @@ def density_curves(users: DataFrame, points: int = DENSITY_POINTS) -> DataFrame:
         (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
     )
     distinct = long.groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("m"))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    joined = distinct.join(F.broadcast(stats), KEY)
-    spread = joined.select(*KEY, "m", "value", "lo", "r", "h", F.explode(grid).alias("point"))
-    x = F.col("lo") + F.col("point") * F.col("r") / F.lit(points - 1)
-    u = (x - F.col("value")) / F.col("h")
-    sums = spread.groupBy(*KEY, "point").agg(F.sum(F.col("m") * F.exp(-u * u / 2)).alias("k"))
+    joined = distinct.join(F.broadcast(stats), KEY).select(*KEY, "lo", "r", "h", "value", "m")
+
+    def add_kernels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple, np.ndarray] = {}
+        for frame in frames:
+            for key, rows in frame.groupby([*KEY, "lo", "r", "h"]):
+                *name, low, width, h = key
+                grid = low + np.arange(points) * width / (points - 1)
+                u = (grid - rows["value"].to_numpy()[:, None]) / h
+                totals.setdefault(tuple(name), np.zeros(points))
+                totals[tuple(name)] += rows["m"].to_numpy() @ np.exp(-u * u / 2)
+        for name, sums in totals.items():
+            yield pd.DataFrame({**dict(zip(KEY, name)), "point": np.arange(points), "k": sums})
+
+    sums = joined.mapInPandas(add_kernels, ", ".join(f"{c} string" for c in KEY) + ", point long, k double")
+    sums = sums.groupBy(*KEY, "point").agg(F.sum("k").alias("k"))
     out = sums.join(F.broadcast(stats), KEY)
     x_out = F.col("lo") + F.col("point") * F.col("r") / F.lit(points - 1)
     dens = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
