@@ -105,16 +105,15 @@ def exact_quantiles(
     pos = (n − 1)·p of the sorted values, interpolated between the values at
     floor(pos) and ceil(pos). A sketch with rank error ≤ n / accuracy gives
     values ``lo`` and ``hi`` whose ranks bracket both (for n < 4·accuracy the
-    bracket is simply [min, max]); ``below`` counts values under ``lo``; only
-    the values in [lo, hi] (about 4·n / accuracy per quantile) are ranked by
-    a window, and the wanted ranks are read off. Equal values are counted
-    first and ranked as one row, so a column with few different values sorts
-    few rows. Returns one row per group with one column per key of ``probs``.
+    bracket is simply [min, max]). One aggregate counts the values under ``lo``
+    as a single row, and each different value in [lo, hi]; these rows alone
+    (from about 4·n / accuracy values per quantile) are shuffled and ranked by
+    a window, and the wanted ranks are read off. Returns one row per group
+    with one column per key of ``probs``.
     """
     vals = values.filter(F.col(value_col).isNotNull()).select(
         *group_cols, F.col(value_col).cast("double").alias("_v")
     )
-    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
     d = 2.0 / accuracy
     small = F.col("_n") < F.lit(4 * accuracy)
     sketches = [
@@ -138,14 +137,13 @@ def exact_quantiles(
     )
     targets = targets.withColumn("_pos", (F.col("_n") - 1) * F.col("_p"))
     # (groups × quantiles) rows: bounded by the number of groups.
-    tagged = counts.join(F.broadcast(targets), group_cols)
-    under = F.when(F.col("_v") < F.col("_lo"), F.col("_c")).otherwise(F.lit(0))
-    below = tagged.groupBy(*group_cols, "_q").agg(F.sum(under).alias("_below"))
-    inside = tagged.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*group_cols, "_q").orderBy("_v")
-    ranked = inside.withColumn("_upto", F.sum("_c").over(w)).join(below, [*group_cols, "_q"])
-    # A value holds the 0-based ranks from ``end - _c`` up to, not including, ``end``.
-    end = F.col("_below") + F.col("_upto")
+    tagged = vals.join(F.broadcast(targets), group_cols).filter(F.col("_v") <= F.col("_hi"))
+    inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
+    counts = tagged.groupBy(*group_cols, "_q", "_pos", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*group_cols, "_q").orderBy(F.asc_nulls_first("_v"))
+    ranked = counts.withColumn("_upto", F.sum("_c").over(w))
+    # A value holds the 0-based ranks from ``_upto - _c`` up to, not including, ``_upto``.
+    end = F.col("_upto")
 
     def value_at(rank):
         return F.max(F.when((rank >= end - F.col("_c")) & (rank < end), F.col("_v")))
