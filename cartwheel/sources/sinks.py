@@ -8,15 +8,26 @@ place: each version goes to its own folder, and a version counts only once a
 row for it is appended to the table's commit log. A job therefore never
 overwrites the folder it reads, and a stop mid-write leaves no half version
 visible.
+
+Tables that change a little with each batch are kept as a log of changes: a batch
+writes its own rows, and readers merge them by key. Every so many batches the rows
+so far are folded into one per key, so what is written follows the changes and not
+the size of the table, and readers find few files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Batches of changes after which they are folded.
+FOLD_AFTER = 20
+
+Frames = dict[str, DataFrame]
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -113,23 +124,6 @@ def version_key(n: int) -> str:
     return f"{n:012d}"
 
 
-def upsert_snapshot(rows: DataFrame, root: str, version: str, keys: list[str], schema: T.StructType) -> str:
-    """Write ``version`` as the latest earlier version with ``rows`` upserted on ``keys``.
-
-    Re-running a version starts again from the same earlier version, so a
-    replayed micro-batch gives the same table as the first run.
-    """
-    spark = rows.sparkSession
-    prev_v = latest_version(spark, root, before=version)
-    rows = rows.select(*schema.fieldNames())
-    if prev_v is None:
-        merged = rows
-    else:
-        prev = read_snapshot(spark, root, prev_v, schema)
-        merged = prev.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-    return write_snapshot(merged, root, version)
-
-
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """The latest committed version of a snapshot table, or None."""
     v = latest_version(spark, root)
@@ -177,3 +171,38 @@ def read_all_states(spark: SparkSession, root: str, name: str, schema: T.StructT
     rows = rows.withColumn("_attempt", F.regexp_extract(F.col("_metadata.file_path"), attempt, 1))
     committed = last.select(F.regexp_extract("path", attempt, 1).alias("_attempt"))
     return rows.join(committed, "_attempt", "left_semi").select(*schema.fieldNames())
+
+
+def _committed_after(spark: SparkSession, root: str, after: str | None, upto: str | None) -> list[str]:
+    """Folders of the versions beyond ``after`` up to ``upto``, the last attempt of each."""
+    log = _commits(spark, root)
+    if log is None:
+        return []
+    late = log.filter((F.col("version") > F.lit(after or "")) & (F.lit(upto).isNull() | (F.col("version") <= F.lit(upto))))
+    return [r["path"] for r in late.groupBy("version").agg(F.max_by("path", "seq").alias("path")).collect()]
+
+
+def _changes(spark: SparkSession, root: str, names: list[str], folded: str | None, upto: str | None = None) -> tuple[Frames | None, int]:
+    """All rows since the table began, with those up to ``folded`` folded, and the batches since."""
+    paths = _committed_after(spark, f"{root}/changes", folded, upto)
+    count = len(paths)
+    if folded is not None:
+        paths.append(_committed_path(spark, f"{root}/folded", folded))
+    return {n: spark.read.parquet(*[f"{p}/{n}" for p in paths]) for n in names} if paths else None, count
+
+
+def write_changes(frames: Frames, root: str, version: str, fold: Callable[[Frames], Frames], every: int = FOLD_AFTER) -> None:
+    """Add a batch's rows to the change log at ``root``; ``fold`` merges all rows of a key into one.
+
+    Writing a version again replaces it, so a batch repeated after a stop counts once."""
+    spark = next(iter(frames.values())).sparkSession
+    write_state(frames, f"{root}/changes", version)
+    rows, batches = _changes(spark, root, list(frames), latest_version(spark, f"{root}/folded", before=version), version)
+    if batches >= every:
+        write_state(fold(rows), f"{root}/folded", version)
+
+
+def read_changes(spark: SparkSession, root: str, names: list[str], fold: Callable[[Frames], Frames]) -> Frames | None:
+    """The tables of a change log with one row per key, or None before the first batch."""
+    rows, _ = _changes(spark, root, names, latest_version(spark, f"{root}/folded"))
+    return None if rows is None else fold(rows)

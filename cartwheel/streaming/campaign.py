@@ -4,24 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.scalars import weekday_name
 from cartwheel.operators import ledger as led
-from cartwheel.schemas import LEDGER, LEDGER_COLUMNS, PROPOSALS, SEND_SLOTS
-from cartwheel.sources.sinks import latest_version, read_state, version_key, write_state
+from cartwheel.schemas import LEDGER_COLUMNS, PROPOSALS, SEND_SLOTS
+from cartwheel.sources.sinks import Frames, read_changes, version_key, write_changes
 from cartwheel.sources.tables import stream_table
 
-BEST = T.StructType(
-    [
-        T.StructField("store", T.StringType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("proposal_date", T.DateType()),
-        T.StructField("message", T.StringType()),
-    ]
-)
-
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -59,38 +49,31 @@ def due_users_so_far(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select("store", "user_id", "slot_start")
 
 
+def _best_proposals(rows: Frames) -> Frames:
+    best = rows["best"].groupBy("store", "user_id").agg(F.max(F.struct("proposal_date", "message")).alias("p"))
+    return {"best": best.select("store", "user_id", "p.proposal_date", "p.message")}
+
+
 def start_record_proposals(
     spark: SparkSession,
     proposals_source: str,
-    base_ledger: DataFrame,
     state_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert arriving proposals into the ledger, one committed version per micro-batch.
+    """Record arriving proposals, one committed version per micro-batch.
 
-    The state keeps, per user, the best proposal seen so far (latest date,
+    Each version holds the best proposal of the batch per user (latest date,
     ties to the greatest message); merging takes the maximum, so arrival
-    order and replays do not matter. Each version holds that state and the
-    ledger it implies (``base_ledger`` with the best proposals recorded).
+    order and replays do not matter. The ledger they imply is made when it
+    is read, so a batch writes no more than it brings.
     """
     props = stream_table(spark, proposals_source, PROPOSALS, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        version = version_key(batch_id)
-        prev = latest_version(s, state_root, before=version)
-        fresh = batch.select("store", "user_id", "proposal_date", "message")
-        if prev is not None:
-            fresh = read_state(s, state_root, prev, "best", BEST).unionByName(fresh)
-        best = (
-            fresh.groupBy("store", "user_id")
-            .agg(F.max(F.struct("proposal_date", "message")).alias("p"))
-            .select("store", "user_id", "p.proposal_date", "p.message")
-        )
-        ledger = led.record_proposals(base_ledger, best).select(*LEDGER_COLUMNS)
-        write_state({"best": best, "ledger": ledger}, state_root, version)
+        fresh = {"best": batch.select("store", "user_id", "proposal_date", "message")}
+        write_changes(_best_proposals(fresh), state_root, version_key(batch_id), _best_proposals)
 
     writer = props.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -98,7 +81,6 @@ def start_record_proposals(
 
 def recorded_ledger(spark: SparkSession, state_root: str, base_ledger: DataFrame) -> DataFrame:
     """The ledger after all proposals recorded so far (``base_ledger`` if none)."""
-    v = latest_version(spark, state_root)
-    if v is None:
-        return base_ledger.select(*LEDGER_COLUMNS)
-    return read_state(spark, state_root, v, "ledger", LEDGER).select(*LEDGER_COLUMNS)
+    state = read_changes(spark, state_root, ["best"], _best_proposals)
+    ledger = base_ledger if state is None else led.record_proposals(base_ledger, state["best"])
+    return ledger.select(*LEDGER_COLUMNS)

@@ -9,14 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.scalars import whole_days
 from cartwheel.schemas import CHURN_DAYS, ORDER_LINES
-from cartwheel.sources.sinks import (
-    latest_version,
-    read_latest,
-    read_state,
-    upsert_snapshot,
-    version_key,
-    write_state,
-)
+from cartwheel.sources.sinks import Frames, read_changes, version_key, write_changes
 from cartwheel.sources.tables import stream_table
 
 POPULARITY = T.StructType(
@@ -33,6 +26,13 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _newest_totals(rows: Frames) -> Frames:
+    """Popularity only grows, so the highest is the newest."""
+    newest = F.max_by("price", "product_popularity").alias("price")
+    totals = rows["products"].groupBy("store", "product_id").agg(F.max("product_popularity").alias("product_popularity"), newest)
+    return {"products": totals}
+
+
 def start_product_popularity(
     spark: SparkSession,
     source: str,
@@ -45,8 +45,8 @@ def start_product_popularity(
 
     A stateful streaming aggregation keyed by (store, product_id), with no
     watermark so late lines always count. In update mode each micro-batch
-    carries the new totals of the products it touched, which are upserted
-    into the result table at ``out``.
+    carries the new totals of the products it touched, which are all that is
+    written at ``out``.
     """
     lines = stream_table(spark, source, ORDER_LINES, max_files_per_trigger)
     running = lines.groupBy("store", "product_id").agg(
@@ -56,25 +56,21 @@ def start_product_popularity(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("store", "product_id", "product_popularity", F.col("latest.price").alias("price"))
-        rows.persist()  # used twice; without this, the stateful step would run twice
-        try:
-            upsert_snapshot(rows, out, version_key(batch_id), ["store", "product_id"], POPULARITY)
-        finally:
-            rows.unpersist()
+        write_changes({"products": rows}, out, version_key(batch_id), _newest_totals)
 
     writer = running.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def product_popularity(spark: SparkSession, out: str) -> DataFrame:
-    table = read_latest(spark, out, POPULARITY)
-    return table if table is not None else spark.createDataFrame([], POPULARITY)
+    tables = read_changes(spark, out, ["products"], _newest_totals)
+    return spark.createDataFrame([], POPULARITY) if tables is None else tables["products"].select(*POPULARITY.fieldNames())
 
 
 # ---------------------------------------------------------------- customer activity
 
 
-def _activity_batch(lines: DataFrame) -> dict[str, DataFrame]:
+def _activity_batch(lines: DataFrame) -> Frames:
     users = lines.groupBy("store", "user_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("order_id").isNotNull(), F.col("price"))).cast("decimal(28,2)").alias("spent"),
@@ -84,20 +80,13 @@ def _activity_batch(lines: DataFrame) -> dict[str, DataFrame]:
     return {"users": users, "orders": orders}
 
 
-def _merge_activity(old: dict[str, DataFrame] | None, new: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    if old is None:
-        return new
-    users = (
-        old["users"].unionByName(new["users"])
-        .groupBy("store", "user_id")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("spent").cast("decimal(28,2)").alias("spent"),
-            F.max("last_purchase").alias("last_purchase"),
-        )
+def _merge_activity(rows: Frames) -> Frames:
+    users = rows["users"].groupBy("store", "user_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("spent").cast("decimal(28,2)").alias("spent"),
+        F.max("last_purchase").alias("last_purchase"),
     )
-    orders = old["orders"].unionByName(new["orders"]).distinct()
-    return {"users": users, "orders": orders}
+    return {"users": users, "orders": rows["orders"].distinct()}
 
 
 def start_user_activity(
@@ -111,30 +100,24 @@ def start_user_activity(
     """Running per-customer activity kept as mergeable state.
 
     Distinct orders per customer cannot be a streaming aggregate, so each
-    micro-batch merges its partial state (line counts, spend, latest time and
-    the (user, order) pairs it saw) into the state version of the previous
-    batch and commits a new version.
+    micro-batch adds its partial state (line counts, spend, latest time and
+    the (user, order) pairs it saw) to a log of changes.
     """
     lines = stream_table(spark, source, ORDER_LINES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        version = version_key(batch_id)
-        prev = latest_version(s, state_root, before=version)
-        old = None if prev is None else {n: read_state(s, state_root, prev, n) for n in ("users", "orders")}
-        write_state(_merge_activity(old, _activity_batch(batch)), state_root, version)
+        write_changes(_activity_batch(batch), state_root, version_key(batch_id), _merge_activity)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 def user_activity(spark: SparkSession, state_root: str, days: int = CHURN_DAYS) -> DataFrame:
-    """The activity table from the latest committed state."""
-    v = latest_version(spark, state_root)
-    if v is None:
+    """The activity table from all batches so far."""
+    state = read_changes(spark, state_root, ["users", "orders"], _merge_activity)
+    if state is None:
         raise FileNotFoundError(f"no activity state under {state_root}")
-    users = read_state(spark, state_root, v, "users")
-    orders = read_state(spark, state_root, v, "orders")
+    users, orders = state["users"], state["orders"]
     counts = orders.groupBy("store", "user_id").agg(F.count(F.lit(1)).alias("orders_count"))
     latest = users.groupBy("store").agg(F.max("last_purchase").alias("store_latest"))
     j = users.join(counts, ["store", "user_id"], "left").join(F.broadcast(latest), "store")

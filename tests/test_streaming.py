@@ -114,11 +114,32 @@ def test_record_proposals_stream_matches_batch(spark, small):
     root = run_folder(spark, "stream-props-test")
     late, early = _halves(props, "user_id")
     _stage(late, f"{root}/src", "proposal_date")
-    stream_campaign.start_record_proposals(spark, f"{root}/src", base, f"{root}/st", f"{root}/ck").awaitTermination()
+    stream_campaign.start_record_proposals(spark, f"{root}/src", f"{root}/st", f"{root}/ck").awaitTermination()
     _drop_last_commit(f"{root}/ck")
     _stage(early, f"{root}/src", "proposal_date")
     _stage(late, f"{root}/src", "proposal_date")
-    stream_campaign.start_record_proposals(spark, f"{root}/src", base, f"{root}/st", f"{root}/ck").awaitTermination()
+    stream_campaign.start_record_proposals(spark, f"{root}/src", f"{root}/st", f"{root}/ck").awaitTermination()
     got = stream_campaign.recorded_ledger(spark, f"{root}/st", base)
     want = led.record_proposals(base, props)
     assert rows_of_spark(got, LEDGER_COLUMNS) == rows_of_spark(want, LEDGER_COLUMNS)
+
+
+def test_batches_write_what_they_change(spark, tmp_path):
+    from cartwheel.sources.sinks import read_changes, version_key, write_changes
+
+    def fold(rows):
+        return {"t": rows["t"].groupBy("k").agg(F.sum("n").alias("n"))}
+
+    root = str(tmp_path)
+    write_changes({"t": spark.range(50_000).selectExpr("id AS k", "1L AS n")}, root, version_key(0), fold, every=3)
+    for batch in [1, 2, 2, 3, 3, 4, 5, 6]:  # some batches are repeated after a stop
+        write_changes({"t": spark.createDataFrame([(7, 1), (100_000 + batch, 1)], "k long, n long")}, root, version_key(batch), fold, every=3)
+        got = {r["k"]: r["n"] for r in read_changes(spark, root, ["t"], fold)["t"].filter("k = 7 OR k >= 50000").collect()}
+        assert got == {7: 1 + batch, **{100_000 + b: 1 for b in range(1, batch + 1)}}
+
+    def written(path):
+        return sum(f.stat().st_size for f in path.rglob("*.parquet"))
+
+    first, *later = sorted(p for p in (tmp_path / "changes").iterdir() if p.name.startswith("version="))
+    assert len(later) == 6 and max(map(written, later)) < written(first) / 20
+    assert len(list((tmp_path / "folded").glob("version=*"))) == 2
