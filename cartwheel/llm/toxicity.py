@@ -66,16 +66,11 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -30, 30)))
 
 
-def _bags(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket, share of the text's n-grams, and start of each text's run of buckets."""
-    ids, shares, starts = [], [], [0]
-    for text in texts:
-        found = np.concatenate([bucket[inside] for bucket, inside, _ in subword_buckets([text])])
-        bucket, n = np.unique(found.astype(np.int32), return_counts=True)
-        ids.append(bucket)
-        shares.append((n / max(1, n.sum())).astype(np.float32))
-        starts.append(starts[-1] + len(bucket))
-    return np.concatenate(ids), np.concatenate(shares), np.array(starts)
+def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of a text, and the share of its n-grams in each."""
+    found = np.concatenate([bucket[inside].astype(np.int32) for bucket, inside, _ in subword_buckets([text])])
+    bucket, n = np.unique(found, return_counts=True)
+    return bucket, (n / max(1, n.sum())).astype(np.float32)
 
 
 def fit_subwords(
@@ -92,9 +87,13 @@ def fit_subwords(
     buckets = 1 << BUCKET_BITS
     if len(set(labels.tolist())) < 2:
         return SubwordModel(np.zeros(buckets, np.float32), float(np.log(prior / (1 - prior))))
-    bucket, weight, starts = _bags(texts)
-    common = np.bincount(bucket, minlength=buckets) >= 3  # n-grams of one or two texts teach nothing
-    weight *= common[bucket]
+    bags = [_bag(text) for text in texts]  # joined for one batch at a time, to hold them once
+    seen_in = np.zeros(buckets, np.int32)
+    for bucket, _ in bags:
+        seen_in[bucket] += 1
+    common = seen_in >= 3  # n-grams of one or two texts teach nothing
+    for bucket, weight in bags:
+        weight *= common[bucket]
 
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (buckets, size)).astype(np.float32)
@@ -106,11 +105,8 @@ def fit_subwords(
     for epoch in range(passes):
         for chosen in np.array_split(rng.permutation(len(texts)), batch):
             step += 1
-            lengths = starts[chosen + 1] - starts[chosen]
-            ends = np.cumsum(lengths)
-            take = np.arange(ends[-1]) + np.repeat(starts[chosen] - ends + lengths, lengths)
-            owner = np.repeat(np.arange(len(chosen)), lengths)
-            b, w = bucket[take], weight[take]
+            b, w = (np.concatenate(parts) for parts in zip(*(bags[i] for i in chosen)))
+            owner = np.repeat(np.arange(len(chosen)), [len(bags[i][0]) for i in chosen])
             logit = np.bincount(owner, (vectors @ column)[b] * w, len(chosen)) + bias
             error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[chosen]) / len(chosen)
             pull = np.bincount(b, w * error[owner], buckets).astype(np.float32)
