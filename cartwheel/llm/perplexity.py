@@ -5,11 +5,11 @@ Spark counts the 5-grams of the whole corpus; tasks count their own blocks
 first, so what is shuffled is distinct n-grams, not text. Lower orders count in
 how many contexts an n-gram occurs, as Kneser-Ney asks.
 
-N-grams rarer than ``RAREST`` of all positions are left to the lower order,
-whose weight rises accordingly. At most 1 / RAREST n-grams per order can reach
-that share, whatever the size of the corpus, so the model has a fixed bound and
-is sent to every task: sorted arrays of hashes with their log-probabilities,
-entered through a table of the leading bits.
+Texts are scored with every counted n-gram. Those with at least ``COMMON`` of all
+positions go to every task, as sorted arrays of hashes with their
+log-probabilities, entered through a table of the leading bits; whatever the size
+of the corpus, at most 1 / COMMON n-grams can reach that share. A text's other
+n-grams are few, and none is frequent: they are joined with the model's table.
 
 A language's documents are kept between a lower and an upper perplexity, set by
 the quartiles of that language: repetitive text lies below, noise above.
@@ -22,14 +22,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import stored, text_blocks
 
 ORDER = 5
-#: Least share of all positions that an n-gram of the model has.
-RAREST = 1e-6
+#: Share of all positions from which on tasks hold an n-gram's probability themselves.
+COMMON = 1e-6
 #: Quartile distances beyond the quartiles at which a language's bands end. Noise
 #: begins sooner above than repetitive text does below, where sound texts lie, too.
 LOW_BAND, HIGH_BAND = 3.0, 2.0
@@ -125,82 +125,38 @@ class HashArrays:
         return found
 
 
-@dataclass
-class ByteModel:
-    """Log-probabilities of n-grams and log-weights of contexts, by order from 1."""
-
-    grams: list[HashArrays]
-    contexts: list[HashArrays]
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log of P(last byte | the four before)."""
-        total = self.grams[ORDER - 1].find(grams)
-        missing = np.flatnonzero(np.isnan(total))
-        weight = np.zeros(len(missing), np.float32)
-        for order in range(ORDER - 1, -1, -1):
-            if not len(missing):
-                break
-            context = (grams[missing] >> np.uint64(8 * (ORDER - order - 1))) & np.uint64((1 << 8 * order) - 1)
-            weight = weight + np.nan_to_num(self.contexts[order].find(context))
-            if order == 0:
-                total[missing] = weight - np.log(256)
-                break
-            rest = grams[missing] >> np.uint64(8 * (ORDER - order))
-            value = self.grams[order - 1].find(rest)
-            hit = ~np.isnan(value)
-            total[missing[hit]] = weight[hit] + value[hit]
-            missing, weight = missing[~hit], weight[~hit]
-        return total
-
-
-def fit_bytes(counts: DataFrame, rarest: float = RAREST) -> ByteModel:
-    """A modified Kneser-Ney model from the 5-gram counts of a corpus.
+def gram_probabilities(counts: DataFrame) -> DataFrame:
+    """(gram, n, log_p) for every counted 5-gram: the natural log of its last
+    byte's probability after the four before, by modified Kneser-Ney smoothing.
 
     Discounts come from how many n-grams occur once to four times; where a
-    corpus is too small to tell, one half is taken. An empty table gives equal
-    probabilities to all bytes."""
-    levels = []
-    table = counts
-    for order in range(ORDER, 0, -1):
-        if order < ORDER:
-            table = table.groupBy(F.shiftrightunsigned("gram", 8).alias("gram")).agg(F.count("*").alias("n"))
-        table = stored(table, "perplexity")
-        total, *few = table.agg(F.coalesce(F.sum("n"), F.lit(0)), *[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
-        common = F.col("n") >= rarest * total
-        grams = table.filter(common).toArrow()  # at most 1 / rarest rows, and so the contexts
-        context = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
-        sums = table.groupBy(context.alias("gram")).agg(F.sum("n").alias("n")).filter(common).toArrow()
-        levels.append((order, few, *(c.to_numpy() for c in (*grams.columns, *sums.columns))))
-    arrays: list[HashArrays] = []
-    weights: list[HashArrays] = []
-    for order, (one, two, three, four), gram, n, context, total in reversed(levels):
+    corpus is too small to tell, one half is taken. No context has more than 256
+    n-grams, so no key of the windows and joins here is a hot one. An empty table
+    gives an empty one."""
+    tables = [stored(counts, "perplexity")]
+    for _ in range(ORDER - 1):
+        shorter = tables[-1].groupBy(F.shiftrightunsigned("gram", 8).alias("gram")).agg(F.count("*").alias("n"))
+        tables.append(stored(shorter, "perplexity"))
+    lower = None
+    for order, table in enumerate(reversed(tables), 1):
+        one, two, three, four = table.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
         base = one / (one + 2 * two) if one and two else 0.5
         steps = [k - (k + 1) * base * b / a if a and b else 0.5 for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
-        discount = np.clip(np.array([0, *steps]), 0, [0, 0.95, 1.9, 2.9])[np.minimum(n, 3)]
-        order_by = np.argsort(context)
-        context, total = context[order_by], total[order_by]
-        place = np.searchsorted(context, gram & ((1 << 8 * (order - 1)) - 1))
-        share = (n - discount) / total[place] if len(gram) else np.zeros(0)
-        left = np.maximum(1 - np.bincount(place, share, len(context)), 1e-6)
-        if order == 1:
-            lower = np.full(len(gram), 1 / 256)
+        first, second, more = (min(max(step, 0.0), most) for step, most in zip(steps, (0.95, 1.9, 2.9)))
+        discount = F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
+        context = Window.partitionBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)))
+        parts = table.select(
+            "gram", "n", (F.col("n") - discount).alias("own"), F.sum(discount).over(context).alias("left"), F.sum("n").over(context).alias("total")
+        )
+        if lower is None:
+            parts = parts.withColumn("below", F.lit(1 / 256))
         else:
-            lower = np.exp(_lower(arrays, weights, gram.astype(np.uint64) >> np.uint64(8), order - 1))
-        weights.append(HashArrays.of(context, np.log(left)))
-        arrays.append(HashArrays.of(gram, np.log(share + left[place] * lower)))
-    return ByteModel(arrays, weights)
-
-
-def _lower(arrays: list[HashArrays], weights: list[HashArrays], grams: np.ndarray, order: int) -> np.ndarray:
-    """Log-probability of ``order``-grams by the orders fitted so far."""
-    if order == 0:
-        return np.full(len(grams), -np.log(256))
-    value = arrays[order - 1].find(grams).astype(np.float64)
-    missing = np.flatnonzero(np.isnan(value))
-    if len(missing):
-        context = grams[missing] & np.uint64((1 << 8 * (order - 1)) - 1)
-        value[missing] = np.nan_to_num(weights[order - 1].find(context)) + _lower(arrays, weights, grams[missing] >> np.uint64(8), order - 1)
-    return value
+            parts = parts.join(lower, F.shiftrightunsigned("gram", 8) == F.col("ending"))
+        chance = (F.col("own") + F.col("left") * F.col("below")) / F.col("total")
+        lower = parts.select(F.col("gram").alias("ending"), chance.alias("below"), "n")
+        if order < ORDER:
+            lower = lower.drop("n")
+    return stored(lower.select(F.col("ending").alias("gram"), "n", F.log("below").alias("log_p")), "perplexity")
 
 
 def repeated_window_words(words: list[bytes], window: int = 3) -> int:
@@ -241,10 +197,13 @@ def judge_quality(docs: DataFrame, low_band: float = LOW_BAND, high_band: float
     A text fails the base rules with under 50 words, or with over half of its
     words in repeated three-word windows. Of the rest, those are kept whose
     log-perplexity lies at most ``low_band`` quartile distances below their
-    language's lower quartile and ``high_band`` above the upper one; documents of a language that are all alike are all kept. Null
-    texts count as empty and fail; a null language is a language of its own;
-    repeated rows are judged alike."""
-    model = docs.sparkSession.sparkContext.broadcast(fit_bytes(count_grams(docs)))  # bounded by RAREST
+    language's lower quartile and ``high_band`` above the upper one; documents of a
+    language that are all alike are all kept. Null texts count as empty and fail; a
+    null language is a language of its own; repeated rows are judged alike."""
+    model = gram_probabilities(count_grams(docs))
+    positions = model.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = model.filter(F.col("n") >= COMMON * positions).select("gram", "log_p").toArrow()  # at most 1 / COMMON rows
+    arrays = docs.sparkSession.sparkContext.broadcast(HashArrays.of(*(c.to_numpy() for c in common.columns)))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -252,17 +211,23 @@ def judge_quality(docs: DataFrame, low_band: float = LOW_BAND, high_band: float
         for batch in batches:
             for start, texts in text_blocks(batch.column(1)):
                 grams, starts = byte_grams(texts)
-                sums = np.concatenate([[0], np.cumsum(model.value.log_probability(grams), dtype=np.float64)])
-                surprise = -np.diff(sums[starts]) / np.maximum(np.diff(starts), 1)
-                keys = [batch.column(k).slice(start, len(texts)) for k in (0, 2)]
-                figures = [pa.array(x.astype(np.int64)) for x in text_statistics(texts)]
-                yield pa.RecordBatch.from_arrays([*keys, *figures, pa.array(surprise)], ["doc_id", "lang", *names, "surprise"])
-
-    scored = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).mapInArrow(
-        score, f"doc_id {id_type}, lang string, {', '.join(f'{n} long' for n in names)}, surprise double"
-    )
+                found = arrays.value.find(grams)
+                rare = np.flatnonzero(np.isnan(found))
+                sums = np.concatenate([[0], np.cumsum(np.nan_to_num(found), dtype=np.float64)])
+                lists = pa.ListArray.from_arrays(np.searchsorted(rare, starts).astype(np.int32), pa.array(grams[rare].astype(np.int64)))
+                keys = [batch.column(k).slice(start, len(texts)) for k in (0, 2, 3)]
+                figures = [pa.array(x.astype(np.int64)) for x in (*text_statistics(texts), np.diff(starts))]
+                columns = [*keys, *figures, pa.array(np.diff(sums[starts])), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "row", *names, "size", "log_p", "rare"])
+
+    rows = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"), F.monotonically_increasing_id().alias("row"))
+    longs = ", ".join(f"{n} long" for n in (*names, "size"))
+    read = stored(rows.mapInArrow(score, f"doc_id {id_type}, lang string, row long, {longs}, log_p double, rare array<long>"), "perplexity")
+    rare = read.select("row", F.explode("rare").alias("gram")).join(model.select("gram", F.col("log_p").alias("rest")), "gram")
+    scored = read.drop("rare").join(rare.groupBy("row").agg(F.sum("rest").alias("rest")), "row", "left")
+    surprise = -(F.col("log_p") + F.coalesce("rest", F.lit(0.0))) / F.greatest("size", F.lit(1))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = stored(scored.withColumn("base_failed", failed), "perplexity")
+    scored = stored(scored.select("doc_id", "lang", *names, surprise.alias("surprise"), failed.alias("base_failed")), "perplexity")
     quartiles = scored.filter("NOT base_failed").groupBy("lang").agg(F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q"))
     below, above = (band * (F.col("q")[1] - F.col("q")[0]) + 1e-9 for band in (low_band, high_band))
     bands = quartiles.select(F.col("lang").alias("of"), (F.col("q")[0] - below).alias("low"), (F.col("q")[1] + above).alias("high"))

@@ -112,12 +112,48 @@ def test_bands_reject_junk_and_spare_sound_texts(spark, medium):
     assert rejected[0] >= 12 and rejected[1] <= 3
 
 
-def test_probabilities_sum_to_one(spark):
-    table = spark.createDataFrame([(0, "the cat sat on the mat and the cat ran " * 3, "en", "")], SCHEMA)
-    model = perplexity.fit_bytes(perplexity.count_grams(table))
-    for context in (b"the ", b"zzzz", b"cat "):
-        grams = np.array([int.from_bytes(context + bytes([b]), "little") for b in range(256)], np.uint64)
-        assert np.exp(model.log_probability(grams).astype(float)).sum() == pytest.approx(1, abs=0.02)
+def _kneser_ney(texts):
+    """P(last byte | the bytes before) by modified Kneser-Ney smoothing, for any 5-gram."""
+    levels = {5: Counter(t[i : i + 5] for t in texts for i in range(len(t) - 4))}
+    for order in (4, 3, 2, 1):
+        levels[order] = Counter(gram[1:] for gram in levels[order + 1])
+    discounts = {}
+    for order, counts in levels.items():
+        n = Counter(counts.values())
+        base = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
+        steps = [k - (k + 1) * base * n[k + 1] / n[k] if n[k] and n[k + 1] else 0.5 for k in (1, 2, 3)]
+        discounts[order] = [0, *(min(max(d, 0), most) for d, most in zip(steps, (0.95, 1.9, 2.9)))]
+
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        counts, cut = levels[len(gram)], discounts[len(gram)]
+        after = [counts[gram[:-1] + bytes([b])] for b in range(256)]
+        if not sum(after):
+            return chance(gram[1:])
+        left = sum(cut[min(n, 3)] for n in after)
+        return (counts[gram] - cut[min(counts[gram], 3)] + left * chance(gram[1:])) / sum(after)
+
+    return levels[5], chance
+
+
+@pytest.mark.parametrize("common", [perplexity.COMMON, 0.002, 1.0])
+def test_perplexity_matches_brute_force(spark, monkeypatch, common):
+    """The same figures whether tasks hold all n-grams, some or none."""
+    monkeypatch.setattr(perplexity, "COMMON", common)
+    rng = random.Random(11)
+    texts = [words(rng, n, 30) for n in (60, 90, 4)] + ["The cat sat on the mat", "café, naïve", "abc", "", None]
+    texts.append(texts[0])
+    table = spark.createDataFrame([(i // 2, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    plain = [(t or "").encode().lower() for t in texts]
+    counts, chance = _kneser_ney(plain)
+    assert sum(chance(b"w1x " + bytes([b])) for b in range(256)) == pytest.approx(1)
+    model = {int(r["gram"]).to_bytes(5, "little"): (r["n"], r["log_p"]) for r in perplexity.gram_probabilities(perplexity.count_grams(table)).collect()}
+    assert {g: n for g, (n, _) in model.items()} == counts
+    assert all(log_p == pytest.approx(np.log(chance(g))) for g, (_, log_p) in model.items())
+    want = [np.exp(-np.mean([np.log(chance(t[i : i + 5])) for i in range(len(t) - 4)] or [0])) for t in plain]
+    got = [r["perplexity"] for r in perplexity.judge_quality(table).collect()]
+    assert sorted(got) == pytest.approx(sorted(want), rel=1e-5)
 
 
 def test_benchmark_items_are_found_whole_only(spark):
