@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.operators import behaviour, forecast, recommend
+from cartwheel.operators import behaviour, bundles, demand, forecast, recommend
 from cartwheel.session import run_folder
 from cartwheel.sources import tables
 
@@ -51,6 +52,29 @@ def churn_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_from_lines(tables.order_lines(spark, folder), run_folder(spark, "churn_forecast"))
 
 
+def demand_from_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Write the forecast for the weeks after the latest line to ``out/next_weeks``, and
+    return that for the weeks before it, next to what was sold."""
+    coming = demand.forecast_demand(demand.weekly_units(lines))
+    weeks = F.explode(F.sequence(F.lit(1), F.lit(demand.HORIZON))).alias("week")
+    coming.select("store", "product_id", weeks, "forecast").write.parquet(f"{out}/next_weeks")
+    tested = demand.forecast_demand(demand.weekly_units(lines, demand.HORIZON))
+    sold = tested.select("store", "product_id", F.posexplode("future").alias("week", "units"), "forecast")
+    return sold.withColumn("week", F.col("week") + 1)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product and week over the last four weeks: forecast and sold."""
+    return demand_from_lines(tables.order_lines(spark, folder), run_folder(spark, "demand_forecast"))
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products often ordered together, to offer as one subscription."""
+    out = f"{run_folder(spark, 'product_bundles')}/sets"  # read for the sets and for their members
+    bundles.frequent_sets(tables.order_lines(spark, folder)).write.parquet(out)
+    return bundles.product_bundles(spark.read.parquet(out))
+
+
 RECOMMEND_PRODUCTS_SQL = """
 WITH bought AS (SELECT DISTINCT store, user_id, product_id FROM order_lines WHERE user_id <> 0 AND product_id <> 0),
 buyers AS (SELECT store, product_id, count(*) AS n FROM bought GROUP BY ALL),

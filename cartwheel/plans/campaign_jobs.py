@@ -179,6 +179,11 @@ def proposal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return responses.proposal_outcomes(tables.proposals(spark, folder), tables.plan_responses(spark, folder))
 
 
+def proposal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether customers order after a proposal more often than similar ones without."""
+    return responses.proposal_effect(tables.ledger(spark, folder), tables.order_lines(spark, folder))
+
+
 def expire_proposals(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Withdraw stale unanswered proposals as of ``as_of``; a new snapshot."""
     return _write_ledger(led.expire_proposals(tables.ledger(spark, folder), as_of), "expire_proposals", as_of)
@@ -425,6 +430,19 @@ SELECT store, cluster, floor(frequency)::INT AS frequency_band, count(*) AS sent
 FROM (SELECT DISTINCT * FROM proposals) LEFT JOIN answers USING (store, user_id, proposal_date)
 GROUP BY ALL
 """
+PROPOSAL_EFFECT_SQL = """
+WITH days AS (SELECT DISTINCT store, user_id, order_date::DATE AS day FROM order_lines WHERE user_id <> 0),
+latest AS (SELECT store, max(order_date)::DATE AS latest FROM order_lines GROUP BY store),
+users AS (SELECT DISTINCT store, user_id, cluster, subs_plan_sent, date_last_subs_proposal::DATE AS sent FROM ledger),
+wanted AS (SELECT DISTINCT u.store, cluster, sent FROM users u JOIN latest l ON l.store = u.store AND sent + 30 <= latest WHERE subs_plan_sent),
+known AS (SELECT w.store, w.cluster, w.sent, u.user_id, u.subs_plan_sent, bool_or(day > w.sent) AS orders
+  FROM wanted w JOIN users u ON u.store = w.store AND u.cluster = w.cluster AND (NOT u.subs_plan_sent OR u.sent = w.sent)
+  JOIN days d ON d.store = u.store AND d.user_id = u.user_id AND day BETWEEN w.sent - 90 AND w.sent + 30
+  GROUP BY ALL HAVING bool_or(day <= w.sent)),
+others AS (SELECT store, cluster, sent, avg(orders::INT) AS share FROM known WHERE NOT subs_plan_sent GROUP BY ALL)
+SELECT store, cluster, count(*) AS proposals, avg(orders::INT) AS ordered_share, avg(share) AS expected_share
+FROM known JOIN others USING (store, cluster, sent) WHERE subs_plan_sent GROUP BY ALL
+"""
 EXPIRE_PROPOSALS_SQL = f"WITH {_LG} {_expire_sql('lg', DEFAULT_AS_OF)}"
 
 USERS_TO_OFFER_SQL = f"""

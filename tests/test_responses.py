@@ -18,6 +18,7 @@ DAY = dt.date(2024, 3, 1)
     [
         (campaign_jobs.record_responses, campaign_jobs.RECORD_RESPONSES_SQL),
         (campaign_jobs.proposal_outcomes, campaign_jobs.PROPOSAL_OUTCOMES_SQL),
+        (campaign_jobs.proposal_effect, campaign_jobs.PROPOSAL_EFFECT_SQL),
         (segment_jobs.outlying_customers, segment_jobs.OUTLYING_CUSTOMERS_SQL),
         (ingest_jobs.duplicate_customers, ingest_jobs.DUPLICATE_CUSTOMERS_SQL),
         (behaviour_jobs.recommend_products, behaviour_jobs.RECOMMEND_PRODUCTS_SQL),
@@ -62,6 +63,16 @@ def _lines(spark, *rows):
     ])
 
 
+def test_effect_compares_customers_active_on_the_day(spark):
+    """Both ends of the 90 days before and the 30 days after a proposal."""
+    bought = {1: (0, 120), 2: (0, 120), 3: (0, 121), 4: (-1, 91), 5: (90, 91), 6: (0, 200), 7: (0, 120)}
+    lines = _lines(spark, *[(u * 10 + i, d, u, 1) for u, days in bought.items() for i, d in enumerate(days)])
+    users = [{"store": "s", "user_id": u, "cluster": int(u == 7), "subs_plan_sent": u in (1, 6, 7), "date_last_subs_proposal": DAY + dt.timedelta(90)} for u in bought]
+    (row,) = responses.proposal_effect(_rows(spark, LEDGER, *users), lines).collect()
+    # Customer 4 was no longer active; 2 and 5 ordered in time, 3 a day late.
+    assert tuple(row) == ("s", 0, 2, 0.5, pytest.approx(2 / 3))
+
+
 def test_products_are_due_after_their_median_interval(spark):
     rows = [(1, 0, 7, 1), (2, 1, 7, 1), (3, 3, 7, 1), (1, 0, 7, 2), (3, 3, 7, 2), (4, 0, 8, 1)]
     # Product 1: half past one day after day 3 at 13:00 is day 5; product 2: day 6.
