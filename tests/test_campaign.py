@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cartwheel.plans import campaign_jobs as jobs
 from cartwheel.schemas import LEDGER
 from cartwheel.session import run_folder
 from cartwheel.sources import tables
-from compare import assert_matches_sql, rows_of_spark
+from compare import assert_matches_sql, duck, rows_of_spark
 
 SQL_CASES = [
     (jobs.init_ledger, jobs.INIT_LEDGER_SQL),
@@ -121,3 +122,33 @@ def test_campaign_week_job_resumes_in_the_same_folder(spark, small):
     again = jobs.campaign_week_restart(spark, small, root=root)
     cols = LEDGER.fieldNames()
     assert rows_of_spark(again, cols) == rows_of_spark(first, cols)
+
+
+@pytest.fixture
+def refitted(spark, small, tmp_path, monkeypatch):
+    """The small tables, with the segmentation that the next job refits as the saved one."""
+    for name in ("order_lines", "ledger", "send_slots"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    fresh = jobs.fresh_inputs
+
+    def fit_and_keep(users, lines):
+        inputs, labels = fresh(users, lines)
+        labels.toPandas().to_parquet(tmp_path / "segment_assignments.parquet")
+        return inputs, labels
+
+    monkeypatch.setattr(jobs, "fresh_inputs", fit_and_keep)
+    return str(tmp_path)
+
+
+def test_full_day_proposes_by_its_own_segmentation(spark, small, refitted):
+    sent = jobs.run_campaign_day(spark, small)
+    assert not sent.isEmpty()
+    assert_matches_sql(sent, refitted, jobs.DAILY_OFFER_BATCH_SQL)
+
+
+def test_proposals_from_orders_cover_new_customers(spark, small, refitted):
+    made = jobs.orders_to_proposals(spark, small)
+    synced = duck(refitted).sql(jobs.SYNC_LEDGER_SQL).df()
+    os.unlink(f"{refitted}/ledger.parquet")
+    synced.to_parquet(f"{refitted}/ledger.parquet")
+    assert_matches_sql(made, refitted, jobs.BUILD_PROPOSALS_SQL)
