@@ -28,9 +28,9 @@ from cartwheel.operators.orders import last_basket, order_headers
 from cartwheel.schemas import USER_COLUMNS
 
 
-def user_product_lines(lines: DataFrame) -> DataFrame:
-    """Per (store, user_id, product_id): line count, spend, units and latest time."""
-    return lines.groupBy("store", "user_id", "product_id").agg(
+def user_product_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """Per (store, user_id, product_id), and ``by``: line count, spend, units and latest time."""
+    return lines.groupBy("store", "user_id", "product_id", *by).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.when(F.col("order_id").isNotNull(), F.col("price"))).alias("spent"),
         F.sum("amount").alias("items"),
@@ -71,9 +71,10 @@ def header_counts(headers: DataFrame) -> DataFrame:
     )
 
 
-def decode_habits(counts: DataFrame) -> DataFrame:
+def decode_habits(counts: DataFrame, *keep: str) -> DataFrame:
     """Usual weekday (ties to the alphabetically first name) and hour (ties to
-    the lowest), decoded from the largest packed (count, tie-break) key."""
+    the lowest), decoded from the largest packed (count, tie-break) key.
+    Columns named in ``keep`` stay."""
     day_keys = ", ".join(f"_wd{i} * 8 + {7 - _ALPHA_RANK[name]}" for i, name in enumerate(_DAY_NAMES))
     alpha = "array(" + ", ".join(f"'{n}'" for n in sorted(_DAY_NAMES)) + ")"
     hour_keys = ", ".join(f"_hr{h} * 32 + {31 - h}" for h in range(24))
@@ -85,6 +86,7 @@ def decode_habits(counts: DataFrame) -> DataFrame:
         "last_header",
         f"element_at({alpha}, CAST(8 - pmod(greatest({day_keys}), 8) AS INT)) AS day_of_week",
         f"CAST(31 - pmod(greatest({hour_keys}), 32) AS INT) AS hour",
+        *keep,
     )
 
 
@@ -110,10 +112,15 @@ def line_aggregates(per_product: DataFrame) -> DataFrame:
 
 def assemble_users(hdr: DataFrame, per_user: DataFrame, latest: DataFrame) -> DataFrame:
     """Join header and line aggregates and derive the ratio columns."""
-    lt = whole_days("first_header", "last_header")
     users = hdr.join(per_user, ["store", "user_id"], "left").join(
         F.broadcast(latest), "store"
     )
+    return derive_users(users)
+
+
+def derive_users(users: DataFrame, *keep: str) -> DataFrame:
+    """The customer table's columns from joined aggregates; columns named in ``keep`` stay."""
+    lt = whole_days("first_header", "last_header")
     total = F.coalesce(F.col("total_spent"), F.lit(0).cast("decimal(28,2)"))
     return users.select(
         "store",
@@ -132,6 +139,7 @@ def assemble_users(hdr: DataFrame, per_user: DataFrame, latest: DataFrame) -> Da
         "order_size",
         lt.alias("lt"),
         total.alias("ltv"),
+        *keep,
     )
 
 

@@ -39,7 +39,7 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _use_checkpoint_dir(spark: SparkSession) -> None:
+def use_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` at the configured shared checkpoint folder.
 
     With Spark Connect the server side reads ``spark.checkpoint.dir`` itself."""
@@ -63,7 +63,7 @@ def number_rows(
     ``order_cols`` may be column names or sort expressions (e.g. ``F.desc``);
     together with ``group_cols`` they must order rows uniquely.
     """
-    _use_checkpoint_dir(df.sparkSession)
+    use_checkpoint_dir(df.sparkSession)
     n = _partitions(df, partitions)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     tagged = (

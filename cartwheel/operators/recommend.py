@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.operators.customers import user_table
+from cartwheel.operators.segments import top_products_per_segment
+
 
 def recommend_products(lines: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products per customer that score highest among those not bought.
@@ -38,3 +41,49 @@ def recommend_products(lines: DataFrame, top: int = 5) -> DataFrame:
     best = Window.partitionBy("store", "user_id").orderBy(F.desc("score"), "product_id")
     ranked = scores.filter("NOT owned AND score > 0").withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= top).select("store", "user_id", "rank", "product_id", "score")
+
+
+def backtest(lines: DataFrame, history: DataFrame, days: int = 30, top: int = 5) -> DataFrame:
+    """How many customers later bought a product that each way of recommending had named.
+
+    Recommendations rest on the lines up to ``days`` before the store's latest. Judged are
+    customers who had bought by then and afterwards buy something new to them; a hit is one
+    whose new products include a recommended one. ``history`` holds the saved segmentations,
+    of which the latest from before that day counts. User 0 and product 0 are left out."""
+    lines = lines.filter("user_id <> 0 AND product_id <> 0")
+    cuts = lines.groupBy("store").agg((F.max("order_date") - F.expr(f"INTERVAL {days} DAYS")).alias("cut"))
+    dated = lines.join(F.broadcast(cuts), "store")  # one row a store
+    past = dated.filter("order_date <= cut")
+    purchases = dated.groupBy("store", "user_id", "product_id").agg(F.min("order_date").alias("first"), F.first("cut").alias("cut"))
+    purchases = purchases.withColumn("is_new", F.expr("first > cut"))
+
+    # With the store's products in order of their buyers, a customer is offered the first ``top``
+    # they don't have. The best-placed new product is among them if few enough before it are new, too.
+    by_buyers = Window.partitionBy("store").orderBy(F.desc("buyers"), "product_id")
+    places = purchases.filter("NOT is_new").groupBy("store", "product_id").agg(F.count("*").alias("buyers"))
+    places = places.select("store", "product_id", F.row_number().over(by_buyers).alias("place"))
+    placed = purchases.join(places, ["store", "product_id"], "left")
+    first_new = F.min(F.when(F.col("is_new"), F.col("place"))).over(Window.partitionBy("store", "user_id"))
+    placed = placed.withColumn("first_new", first_new)
+    judged = placed.groupBy("store", "user_id").agg(
+        F.bool_or("is_new").alias("buys_new"),
+        F.bool_or(~F.col("is_new")).alias("known"),
+        (F.first("first_new") - F.count_if(~F.col("is_new") & (F.col("place") < F.col("first_new"))) <= top).alias("bestsellers"),
+    ).filter("buys_new AND known")
+
+    new = purchases.filter("is_new").select("store", "user_id", "product_id")
+    similar = recommend_products(past, top).join(new, ["store", "user_id", "product_id"], "left_semi")
+    similar = similar.select("store", "user_id").distinct().withColumn("similar_customers", F.lit(True))
+
+    earlier = history.join(F.broadcast(cuts), "store").filter("run_date < CAST(cut AS DATE)")
+    latest = earlier.groupBy("store").agg(F.max("run_date").alias("run_date"))
+    segments = earlier.join(F.broadcast(latest), ["store", "run_date"]).select("store", "user_id", "cluster")
+    favourites = top_products_per_segment(user_table(past), segments, top).select("store", "cluster", F.explode("products").alias("product_id"))
+    liked = new.join(segments, ["store", "user_id"]).join(favourites, ["store", "cluster", "product_id"], "left_semi")
+    liked = liked.select("store", "user_id").distinct().withColumn("segment_favourites", F.lit(True))
+
+    results = judged.join(similar, ["store", "user_id"], "left").join(liked, ["store", "user_id"], "left")
+    methods = ["similar_customers", "segment_favourites", "bestsellers"]
+    counts = results.groupBy("store").agg(F.count("*").alias("customers"), *[F.count_if(m).alias(m) for m in methods])
+    counts = counts.unpivot(["store", "customers"], methods, "method", "hits")
+    return counts.select("store", "method", "customers", "hits", (F.col("hits") / F.col("customers")).alias("hit_rate"))

@@ -6,7 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import behaviour, bundles, demand, forecast, recommend
+from cartwheel.operators import behaviour, bundles, demand, forecast, history, recommend
+from cartwheel.plans.customer_jobs import USER_TABLE_SQL
+from cartwheel.plans.segment_jobs import TOP_PRODUCTS_PER_SEGMENT_SQL
 from cartwheel.session import run_folder
 from cartwheel.sources import tables
 
@@ -75,6 +77,29 @@ def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.product_bundles(spark.read.parquet(out))
 
 
+def user_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each customer stood at the end of every month."""
+    return history.user_table_history(tables.order_lines(spark, folder))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Which way of recommending would have named what customers bought in the last 30 days."""
+    saved = spark.read.parquet(f"{folder}/segment_history.parquet")
+    return recommend.backtest(tables.order_lines(spark, folder), saved)
+
+
+# The customer table over copies of the lines, one for each month they count in.
+USER_TABLE_HISTORY_SQL = f"""
+WITH months AS (SELECT DISTINCT store, date_trunc('month', order_date)::DATE AS month FROM order_lines),
+monthly_lines AS (
+  SELECT l.* REPLACE (l.store || '|' || month AS store) FROM order_lines l
+  JOIN months m ON m.store = l.store AND order_date < month + INTERVAL 1 MONTH
+)
+SELECT * EXCLUDE (ltv) REPLACE (split_part(store, '|', 1) AS store), split_part(store, '|', 2)::DATE AS month,
+       days_since_last_purchase > 90 AS is_churned
+FROM ({USER_TABLE_SQL.replace("order_lines", "monthly_lines")})
+"""
+
 RECOMMEND_PRODUCTS_SQL = """
 WITH bought AS (SELECT DISTINCT store, user_id, product_id FROM order_lines WHERE user_id <> 0 AND product_id <> 0),
 buyers AS (SELECT store, product_id, count(*) AS n FROM bought GROUP BY ALL),
@@ -88,3 +113,28 @@ SELECT store, user_id, row_number() OVER best AS rank, product_id, score
 FROM scores ANTI JOIN bought USING (store, user_id, product_id) WHERE score > 0
 WINDOW best AS (PARTITION BY store, user_id ORDER BY score DESC, product_id) QUALIFY rank <= 5
 """
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH known AS (SELECT * FROM order_lines WHERE user_id <> 0 AND product_id <> 0),
+cuts AS (SELECT store, max(order_date) - INTERVAL 30 DAY AS cut FROM known GROUP BY store),
+past AS (SELECT known.* FROM known JOIN cuts USING (store) WHERE order_date <= cut),
+owned AS (SELECT DISTINCT store, user_id, product_id FROM past),
+fresh AS (SELECT DISTINCT store, user_id, product_id FROM known ANTI JOIN owned USING (store, user_id, product_id)
+  SEMI JOIN owned USING (store, user_id)),
+runs AS (SELECT store, max(run_date) AS run_date FROM segment_history JOIN cuts USING (store) WHERE run_date < cut::DATE GROUP BY store),
+saved AS (SELECT store, user_id, cluster FROM segment_history JOIN runs USING (store, run_date)),
+best AS (SELECT store, product_id, count(*) AS buyers FROM owned GROUP BY ALL),
+offers AS (
+  SELECT 'similar_customers' AS method, store, user_id, product_id FROM ({RECOMMEND_PRODUCTS_SQL.replace("order_lines", "past")})
+  UNION ALL
+  SELECT 'segment_favourites', store, user_id, unnest(products)
+  FROM saved JOIN ({TOP_PRODUCTS_PER_SEGMENT_SQL.replace("order_lines", "past").replace("segment_assignments", "saved")}) USING (store, cluster)
+  UNION ALL
+  SELECT 'bestsellers', store, user_id, product_id FROM (SELECT DISTINCT store, user_id FROM fresh) JOIN best USING (store)
+  ANTI JOIN owned USING (store, user_id, product_id)
+  QUALIFY row_number() OVER (PARTITION BY store, user_id ORDER BY buyers DESC, product_id) <= 5
+), judged AS (SELECT store, count(DISTINCT user_id) AS customers FROM fresh GROUP BY store),
+hits AS (SELECT method, store, count(DISTINCT user_id) AS hits FROM fresh JOIN offers USING (store, user_id, product_id) GROUP BY ALL)
+SELECT store, method, customers, coalesce(hits, 0) AS hits, coalesce(hits, 0) / customers AS hit_rate
+FROM judged CROSS JOIN (SELECT unnest(['similar_customers', 'segment_favourites', 'bestsellers']) AS method) LEFT JOIN hits USING (store, method)
+"""

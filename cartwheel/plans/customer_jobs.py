@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import customers, orders, products
+from cartwheel.operators import customers, orders, products, publish
 from cartwheel.session import new_folder, run_folder
 from cartwheel.sources import tables
 from cartwheel.sources.sinks import read_by_store, write_by_store
@@ -85,6 +85,11 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publishable_user_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in groups of ten or more, so that the table can be published."""
+    return publish.publishable_users(user_table(spark, folder))
+
+
 # Reference SQL (DuckDB) for the customer and product tables, used by the
 # tests to check the Spark jobs. Views carry the table names.
 

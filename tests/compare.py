@@ -18,6 +18,7 @@ TABLES = [
     "send_slots",
     "plan_responses",
     "segment_runs",
+    "segment_history",
 ]
 
 
