@@ -6,15 +6,12 @@ else in the corpus. Three steps narrow down where such strings start.
 1. Texts are parsed into phrases. A phrase begins where a hash of eight bytes is
    smallest in some window of ``WINDOW`` positions, so equal text is parsed alike
    away from its ends, and any string of LENGTH bytes holds ``ROUNDS`` whole
-   phrases that are the same in all its copies. Each block of texts builds the
-   Burrows-Wheeler transform of its phrases. The transforms are merged by
-   refining how their suffixes interleave: each round puts a suffix, by the
-   symbol before it and the class it has, into the class of the suffix one phrase
-   longer. After ROUNDS rounds a class holds all suffixes, of whatever block, with
-   that many phrases in common. Classes are named by hashes of what they were
-   made from, so blocks agree on them without exchanging suffixes, and counting
-   the names finds the repeated intervals. No suffixes of different blocks are
-   ever sorted together.
+   phrases that are the same in all its copies. Each block builds the
+   Burrows-Wheeler transform of its phrases, and reads from it the class of every
+   suffix: a hash of its first ROUNDS phrases, refined by one phrase a round.
+   Blocks agree on these names without exchanging suffixes, so counting the names
+   finds what repeats across blocks. The transforms themselves are not merged into
+   one: the classes are a first sieve, and the comparisons below decide.
 2. The positions that belong to a suffix of a repeated class share all but a few
    bytes. If that core occurs once, none of them repeats; if it recurs with all
    the bytes around it, all do.
@@ -152,7 +149,7 @@ class Block:
         self.offset = np.array([p[0] for p in parts]) - base[:-1]
 
     def classes(self) -> np.ndarray:
-        """Class of the phrases that follow each start, by the merged transforms."""
+        """Class of the phrases that follow each start."""
         start = self.phrases
         if not len(start):
             return np.zeros(0, np.uint64)

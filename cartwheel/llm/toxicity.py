@@ -57,13 +57,17 @@ class SubwordModel:
 
     weights: np.ndarray
     bias: float
+    #: Log-odds of a text without any known n-gram: those of the label among all labelled texts.
+    unknown: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
         for bucket, inside, starts in subword_buckets(texts):
             total += np.add.reduceat(self.weights.take(bucket) * inside, starts, dtype=np.float64)
             count += np.add.reduceat(inside, starts, dtype=np.int64)
-        return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -30, 30)))
+        # Weights of unknown n-grams are zero, and so is their sum only if all are unknown.
+        odds = np.where(total == 0, self.unknown, total / np.maximum(count, 1) + self.bias)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -84,9 +88,10 @@ def fit_subwords(
     the bias is moved back to that share. With one class only, every text gets
     that share as its score."""
     prior = float(np.clip(share, 1e-4, 1 - 1e-4))
+    unknown = float(np.log(prior / (1 - prior)))
     buckets = 1 << BUCKET_BITS
     if len(set(labels.tolist())) < 2:
-        return SubwordModel(np.zeros(buckets, np.float32), float(np.log(prior / (1 - prior))))
+        return SubwordModel(np.zeros(buckets, np.float32), unknown, unknown)
     bags = [_bag(text) for text in texts]  # joined for one batch at a time, to hold them once
     seen_in = np.zeros(buckets, np.int32)
     for bucket, _ in bags:
@@ -117,8 +122,8 @@ def fit_subwords(
                 v += 0.01 * (grad * grad - v)
                 param -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     seen = float(np.clip(labels.mean(), 1e-4, 1 - 1e-4))
-    shift = np.log(prior / (1 - prior)) - np.log(seen / (1 - seen))
-    return SubwordModel((vectors @ column) * common, float(bias[0] + shift))
+    shift = unknown - np.log(seen / (1 - seen))
+    return SubwordModel((vectors @ column) * common, float(bias[0] + shift), unknown)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = TRAINING_TEXTS) -> SubwordModel:
@@ -142,8 +147,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """(doc_id, score) for every row of ``docs``; only doc_id and text are read.
 
-    The score is between 0 and 1. Null and empty texts have no n-grams and get
-    the score of an average of zero, which is that of an unremarkable text.
+    The score is between 0 and 1. Null and empty texts, and those without any
+    n-gram that training saw, say nothing: they get the share of toxic texts among
+    the labelled ones.
     Repeated rows are scored alike."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of buckets
     id_type = docs.schema["doc_id"].dataType
