@@ -53,9 +53,9 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, planted):
     assert gone["toxicity"] == set(range(300, 500))
     assert gone["line dedup"] == set()
     assert gone["benchmark decontamination"] == set(range(600, 605))
-    # Texts left without words are one group, whose first document stays.
-    assert gone["near-duplicates"] == {*range(700, 705), 901}
-    assert left == {*range(300), *range(800, 805), 900, 902}
+    # The line stage empties later copies. With the texts empty from the start they are one group, whose first stays.
+    assert gone["near-duplicates"] == {*range(701, 705), 900, 901}
+    assert left == {*range(300), 700, *range(800, 805), 902}
 
     packed = corpus_pipeline.run(spark, folder).toPandas()
     assert set(packed["doc_id"]) == left
