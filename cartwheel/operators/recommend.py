@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,43 @@ from cartwheel.operators.customers import user_table
 from cartwheel.operators.segments import top_products_per_segment
 
 
+#: Order lines whose customers are scored together, and pairs of products held for it.
+LINES_PER_PART, PAIRS_PER_BLOCK = 1 << 18, 1 << 21
+#: Scores are added up as whole numbers of this size, so that their order doesn't matter.
+UNITS = 10**13
+
+
+def _best_new(bought: pd.DataFrame, alike: pd.DataFrame, top: int) -> pd.DataFrame:
+    """The ``top`` highest-scored products that each customer doesn't have, from pairs (a, b) of similar products."""
+    products, target = np.unique(alike["b"], return_inverse=True)
+    order = np.argsort(alike["a"].to_numpy(), kind="stable")
+    a, target, similarity = alike["a"].to_numpy()[order], target[order], alike["similarity"].to_numpy()[order]
+    bought = bought.sort_values("user_id")
+    users, user = np.unique(bought["user_id"], return_inverse=True)
+    has = bought["product_id"].to_numpy()
+    found = []
+    step = max(1, (1 << 22) // max(1, len(products)))  # customers whose scores are held at once
+    for low in range(0, len(users) if len(products) else 0, step):
+        n = min(step, len(users) - low)
+        start, end = np.searchsorted(user, [low, low + n])
+        scores = np.zeros((n, len(products)), "int64")
+        for product in np.unique(has[start:end]):
+            rows = user[start:end][has[start:end] == product] - low
+            first, last = np.searchsorted(a, [product, product + 1])
+            scores[rows[:, None], target[first:last]] += similarity[first:last]
+        place = np.minimum(np.searchsorted(products, has[start:end]), len(products) - 1)
+        owned = products[place] == has[start:end]
+        scores = (scores + UNITS // 2 // 10**6) // (UNITS // 10**6)  # millionths
+        scores[user[start:end][owned] - low, place[owned]] = 0
+        for _ in range(min(top, len(products))):
+            best = scores.argmax(axis=1)  # the lowest product of equals
+            score = scores[np.arange(n), best]
+            some = score > 0
+            found.append(pd.DataFrame({"user_id": users[low : low + n][some], "product_id": products[best[some]], "score": score[some] / 1e6}))
+            scores[np.arange(n), best] = 0
+    return pd.concat(found) if found else pd.DataFrame({"user_id": [], "product_id": [], "score": []})
+
+
 def recommend_products(lines: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products per customer that score highest among those not bought.
 
@@ -17,9 +56,17 @@ def recommend_products(lines: DataFrame, top: int = 5) -> DataFrame:
     similarities to all that the customer has bought. User 0 and product 0 stand
     for many and are left out.
 
-    Lines are reduced to distinct purchases first, so neither a customer's list
-    nor a product's partners can outgrow the shop's catalogue."""
-    bought = lines.filter("user_id <> 0 AND product_id <> 0").select("store", "user_id", "product_id").distinct()
+    Scores of all products for all customers would be far more rows than the lines.
+    So customers are scored in parts, each next to a copy of the similar pairs, and
+    only the best leave a task. Pairs of a large catalogue come in several blocks,
+    with the best of each block compared at the end."""
+    lines = lines.filter("user_id <> 0 AND product_id <> 0").select("store", "user_id", "product_id")
+    sizes = lines.groupBy("store").agg(
+        F.ceil(F.count("*") / LINES_PER_PART).cast("int").alias("parts"),
+        F.ceil(F.pow(F.approx_count_distinct("product_id"), 2) / PAIRS_PER_BLOCK).cast("int").alias("blocks"),
+    )
+    sizes = F.broadcast(sizes)  # one row a store
+    bought = lines.distinct().join(sizes, "store").withColumn("part", F.expr("pmod(hash(user_id), parts)"))
     baskets = bought.groupBy("store", "user_id").agg(F.collect_list("product_id").alias("products"))
     pairs = baskets.select("store", "products", F.explode("products").alias("a")).select("store", "a", F.explode("products").alias("b"))
     common = pairs.groupBy("store", "a", "b").agg(F.count("*").alias("n"))
@@ -28,18 +75,22 @@ def recommend_products(lines: DataFrame, top: int = 5) -> DataFrame:
     both = common.filter("a <> b").join(buyers, ["store", "a"]).join(
         buyers.select("store", F.col("a").alias("b"), F.col("buyers").alias("buyers_b")), ["store", "b"]
     )
-    # Decimals add up to the same sum in any order.
-    similarity = (F.col("n") / F.sqrt(F.col("buyers").cast("double") * F.col("buyers_b"))).cast("decimal(18,15)")
-    partners = both.groupBy("store", "a").agg(F.collect_list(F.struct(F.col("b").alias("product_id"), similarity.alias("similarity"))).alias("partners"))
-    similar = bought.withColumnRenamed("product_id", "a").join(partners, ["store", "a"]).select(
-        "store", "user_id", F.inline("partners"), F.lit(False).alias("owned")
-    )
-    owned = bought.select("store", "user_id", "product_id", F.lit(0).cast("decimal(18,15)").alias("similarity"), F.lit(True).alias("owned"))
-    scores = similar.union(owned).groupBy("store", "user_id", "product_id").agg(
-        F.round(F.sum("similarity").cast("double"), 6).alias("score"), F.bool_or("owned").alias("owned")
+    similarity = F.round(F.col("n") / F.sqrt(F.col("buyers").cast("double") * F.col("buyers_b")) * UNITS).cast("long")
+    alike = both.join(sizes, "store").select(
+        "store", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), F.expr("pmod(hash(b), blocks)").alias("block"),
+        "a", "b", similarity.alias("similarity"),
     )
+    # Both sides come from the same lines: new columns keep them apart.
+    same = [F.col(c).alias(c) for c in ("store", "part", "user_id", "product_id")]
+    wanted = bought.select(*same, F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+
+    def score(key: tuple, bought: pd.DataFrame, alike: pd.DataFrame) -> pd.DataFrame:
+        return _best_new(bought, alike, top).assign(store=key[0])
+
+    keys = ["store", "part", "block"]
+    scores = wanted.groupBy(*keys).cogroup(alike.groupBy(*keys)).applyInPandas(score, "store string, user_id long, product_id long, score double")
     best = Window.partitionBy("store", "user_id").orderBy(F.desc("score"), "product_id")
-    ranked = scores.filter("NOT owned AND score > 0").withColumn("rank", F.row_number().over(best))
+    ranked = scores.withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= top).select("store", "user_id", "rank", "product_id", "score")
 
 
