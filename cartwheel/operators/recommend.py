@@ -113,7 +113,7 @@ def backtest(lines: DataFrame, history: DataFrame, days: int = 30, top: int = 5)
     by_buyers = Window.partitionBy("store").orderBy(F.desc("buyers"), "product_id")
     places = purchases.filter("NOT is_new").groupBy("store", "product_id").agg(F.count("*").alias("buyers"))
     places = places.select("store", "product_id", F.row_number().over(by_buyers).alias("place"))
-    placed = purchases.join(places, ["store", "product_id"], "left")
+    placed = purchases.join(F.broadcast(places), ["store", "product_id"], "left")  # one row a product
     first_new = F.min(F.when(F.col("is_new"), F.col("place"))).over(Window.partitionBy("store", "user_id"))
     placed = placed.withColumn("first_new", first_new)
     judged = placed.groupBy("store", "user_id").agg(

@@ -44,12 +44,11 @@ def test_customers_without_common_products_get_none(spark):
     assert recommend.recommend_products(lines).count() == 0
 
 
-def test_no_more_rows_than_lines_are_shuffled(spark):
-    """Scores of all products for all customers would be 120,000 rows here."""
-    lines = shop(spark, 3000, 40, 6)
+def most_rows_shuffled(spark, build):
+    """Rows of the largest exchange when the result of ``build`` is computed."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then keeps its counts
     try:
-        result = recommend.recommend_products(lines)
+        result = build()
         result.collect()
         nodes, written = [result._jdf.queryExecution().executedPlan()], []
         while nodes:
@@ -57,6 +56,22 @@ def test_no_more_rows_than_lines_are_shuffled(spark):
             if node.nodeName() == "Exchange":
                 written.append(node.metrics().apply("shuffleRecordsWritten").value())
             nodes += [node.children().apply(i) for i in range(node.children().size())]
+        return max(written)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert 0 < max(written) <= 18_000
+
+
+def test_no_more_rows_than_lines_are_shuffled(spark):
+    """Scores of all products for all customers would be 120,000 rows here."""
+    lines = shop(spark, 3000, 40, 6)
+    assert 0 < most_rows_shuffled(spark, lambda: recommend.recommend_products(lines)) <= 18_000
+
+
+def test_backtest_shuffles_no_more_rows_than_lines(spark):
+    lines = shop(spark, 3000, 40, 6).withColumn("line_seq", F.monotonically_increasing_id())
+    lines = lines.selectExpr(
+        "line_seq", "store", "line_seq AS order_id", "TIMESTAMP_NTZ '2024-01-01 12:00:00' + make_dt_interval(pmod(hash(line_seq), 90)) AS order_date",
+        "user_id", "product_id", "'food' AS taste", "1L AS amount", "CAST(1 AS DECIMAL(18, 2)) AS price",
+    )
+    history = lines.selectExpr("store", "user_id", "DATE '2024-01-15' AS run_date", "0 AS cluster").distinct()
+    assert 0 < most_rows_shuffled(spark, lambda: recommend.backtest(lines, history)) <= 18_000
