@@ -5,9 +5,9 @@ each table keeps compact state that merges by associative rules (sums,
 minimum or maximum of a struct), and the table is derived from the state:
 
 - customers: per order, its header (arg-min of ``line_seq``) and line count;
-  per (user, product), line count, spend and units; per user, header counts
-  (total, per weekday, per hour, first and last time) and line aggregates;
-  per store, the latest order time;
+  per (user, product), line count, spend and units; per store, the latest
+  order time. A late line can give an order another owner, so nothing is
+  summed per customer before the batches are merged;
 - products: per product, latest name, latest price and popularity; per
   (product, user) line count; per (order, product) line count; and the
   co-purchase pair weights.
@@ -24,14 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.customers import (
-    HABIT_COUNTS,
-    assemble_users,
-    decode_habits,
-    habit_count_exprs,
-    header_counts,
-    line_aggregates,
-)
+from cartwheel.operators.customers import assemble_users, header_aggregates, line_aggregates
 from cartwheel.operators.products import best_partner, order_products, pair_weights
 from cartwheel.schemas import PRODUCT_COLUMNS, USER_COLUMNS
 
@@ -47,10 +40,6 @@ def _batch_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("store", "order_id", "header_user AS user_id", "header_date AS order_date")
-
-
 def user_batch_state(lines: DataFrame) -> dict[str, DataFrame]:
     """State contributed by one batch of order lines."""
     per_product = lines.groupBy("store", "user_id", "product_id").agg(
@@ -63,104 +52,29 @@ def user_batch_state(lines: DataFrame) -> dict[str, DataFrame]:
     return {"orders": _batch_orders(lines), "user_products": per_product, "stores": stores}
 
 
-def _first_state(batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        **batch,
-        "user_headers": header_counts(_headers(batch["orders"])),
-        "user_lines": line_aggregates(batch["user_products"]),
-    }
-
-
-def _header_deltas(old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Signed header changes of a batch: +1 for each new or earlier header, −1
-    for each header an earlier late line replaced."""
-    # Lines without an order form one group per store, so null order ids match.
-    b, o = new_orders.alias("b"), old_orders.alias("o")
-    on = (F.col("b.store") == F.col("o.store")) & F.col("b.order_id").eqNullSafe(F.col("o.order_id"))
-    j = b.join(o, on, "left")
-    replaced = F.col("o.header_seq").isNotNull() & (F.col("b.header_seq") < F.col("o.header_seq"))
-    added = j.filter(F.col("o.header_seq").isNull() | replaced).selectExpr(
-        "b.store AS store", "b.header_user AS user_id", "b.header_date AS order_date", "1 AS sign"
-    )
-    removed = j.filter(replaced).selectExpr(
-        "b.store AS store", "o.header_user AS user_id", "o.header_date AS order_date", "-1 AS sign"
-    )
-    return added.unionByName(removed)
-
-
-def merge_user_state(old: dict[str, DataFrame] | None, batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Merge a batch into the saved customer state (None for the first batch).
-
-    Only customers the batch touches are recomputed: header counts change by
-    signed deltas (a customer who lost a header to an earlier late line is
-    recounted from the order state, since a minimum or maximum cannot be
-    subtracted), and line aggregates are recomputed from the (user, product)
-    state of customers with new lines."""
-    if old is None:
-        return _first_state(batch)
-    orders = (
-        old["orders"].unionByName(batch["orders"])
-        .groupBy("store", "order_id")
-        .agg(
-            F.min("header_seq").alias("header_seq"),
-            F.min_by("header_user", "header_seq").alias("header_user"),
-            F.min_by("header_date", "header_seq").alias("header_date"),
-            F.sum("line_count").alias("line_count"),
-        )
-    )
-    delta = _header_deltas(old["orders"], batch["orders"]).groupBy("store", "user_id").agg(
-        F.expr("sum(sign) AS d_orders_count"),
-        F.expr("min(CASE WHEN sign > 0 THEN order_date END) AS d_first_header"),
-        F.expr("max(CASE WHEN sign > 0 THEN order_date END) AS d_last_header"),
-        F.expr("max(sign < 0) AS d_removed"),
-        *[F.expr(e.replace(" AS _", " AS d__")) for e in habit_count_exprs("sign")],
-    )
-    redo = delta.filter("d_removed").select("store", "user_id")
-    recounted = header_counts(_headers(orders).join(redo, ["store", "user_id"], "left_semi"))
-    plain = delta.filter("NOT d_removed")
-    counts = [f"coalesce({c}, 0) + coalesce(d_{c}, 0) AS {c}" for c in HABIT_COUNTS]
-    merged = (
-        old["user_headers"]
-        .join(plain, ["store", "user_id"], "full")
-        .join(redo, ["store", "user_id"], "left_anti")
-        .selectExpr(
-            "store",
-            "user_id",
-            "coalesce(orders_count, 0) + coalesce(d_orders_count, 0) AS orders_count",
-            "least(first_header, d_first_header) AS first_header",
-            "greatest(last_header, d_last_header) AS last_header",
-            *counts,
-        )
-    )
-    per_product = (
-        old["user_products"].unionByName(batch["user_products"])
-        .groupBy("store", "user_id", "product_id")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("spent").cast("decimal(28,2)").alias("spent"),
-            F.sum("items").alias("items"),
-            F.sum("n_amount").alias("n_amount"),
-        )
+def merge_user_state(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Merge the state rows of any number of batches into one row per key."""
+    orders = rows["orders"].groupBy("store", "order_id").agg(
+        F.min("header_seq").alias("header_seq"),
+        F.min_by("header_user", "header_seq").alias("header_user"),
+        F.min_by("header_date", "header_seq").alias("header_date"),
+        F.sum("line_count").alias("line_count"),
     )
-    touched = batch["user_products"].select("store", "user_id").distinct()
-    relined = line_aggregates(per_product.join(touched, ["store", "user_id"], "left_semi"))
-    user_lines = old["user_lines"].join(touched, ["store", "user_id"], "left_anti").unionByName(relined)
-    stores = (
-        old["stores"].unionByName(batch["stores"]).groupBy("store").agg(F.max("store_latest").alias("store_latest"))
+    per_product = rows["user_products"].groupBy("store", "user_id", "product_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("spent").cast("decimal(28,2)").alias("spent"),
+        F.sum("items").alias("items"),
+        F.sum("n_amount").alias("n_amount"),
     )
-    return {
-        "orders": orders,
-        "user_products": per_product,
-        "stores": stores,
-        "user_headers": merged.unionByName(recounted.select(*merged.columns)),
-        "user_lines": user_lines,
-    }
+    stores = rows["stores"].groupBy("store").agg(F.max("store_latest").alias("store_latest"))
+    return {"orders": orders, "user_products": per_product, "stores": stores}
 
 
 def users_from_state(state: dict[str, DataFrame]) -> DataFrame:
     """The customer table derived from merged state (one row per customer)."""
-    hdr = decode_habits(state["user_headers"])
-    return assemble_users(hdr, state["user_lines"], state["stores"]).select(*USER_COLUMNS)
+    headers = state["orders"].selectExpr("store", "header_user AS user_id", "header_date AS order_date")
+    users = assemble_users(header_aggregates(headers), line_aggregates(state["user_products"]), state["stores"])
+    return users.select(*USER_COLUMNS)
 
 
 # ---------------------------------------------------------------- products

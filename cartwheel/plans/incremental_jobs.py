@@ -1,9 +1,9 @@
 """Keep the customer and product tables current as order lines arrive.
 
-Each batch is applied on top of the state committed for the previous batch
-and written as a new state version with one commit, so a stop mid-batch
-leaves the previous version in force and a rerun of the batch (or a replay
-of the same batch) recomputes the same version from the same starting point.
+Each batch is written with one commit, so a stop mid-batch leaves the state
+before it in force, and a rerun or replay of the batch gives the same state.
+A batch of the customer table writes only its own rows, which are merged with
+the saved ones by key; one of the product table writes the merged state.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from cartwheel.operators import incremental as inc
 from cartwheel.operators.numbering import exact_quantiles
 from cartwheel.session import run_folder
 from cartwheel.sources import tables
-from cartwheel.sources.sinks import latest_version, read_state, version_key, write_state
+from cartwheel.sources.sinks import latest_version, read_changes, read_state, version_key, write_changes, write_state
 
-USER_STATE = ("orders", "user_products", "stores", "user_headers", "user_lines")
+USER_STATE = ["orders", "user_products", "stores"]
 PRODUCT_STATE = ("products", "product_users", "order_products", "pairs")
 
 
@@ -49,8 +49,26 @@ class StateTable:
         return self._read(spark, v)
 
 
-def user_state(root: str) -> StateTable:
-    return StateTable(root, USER_STATE, inc.user_batch_state, inc.merge_user_state)
+class UserState:
+    """The customer state under ``root``, kept as a log of changes: what a batch
+    writes follows its lines and not the customers so far."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def apply(self, lines: DataFrame, batch: int) -> None:
+        """Add ``lines`` as batch number ``batch``, in place of an earlier attempt at it."""
+        write_changes(inc.user_batch_state(lines), self.root, version_key(batch), inc.merge_user_state)
+
+    def current(self, spark: SparkSession) -> dict[str, DataFrame]:
+        state = read_changes(spark, self.root, USER_STATE, inc.merge_user_state)
+        if state is None:
+            raise FileNotFoundError(f"no state committed under {self.root}")
+        return state
+
+
+def user_state(root: str) -> UserState:
+    return UserState(root)
 
 
 def product_state(root: str) -> StateTable:

@@ -45,14 +45,11 @@ def start_placements(
     a churned customer. A batch that is repeated after a stop starts from the state
     before it and gives the same result."""
     state = user_state(f"{out}/customers")
-    lines = stream_table(spark, source, ORDER_LINES, max_files_per_trigger)
+    # Product names are left out: a batch reads all columns selected here.
+    lines = stream_table(spark, source, ORDER_LINES, max_files_per_trigger).drop("taste")
 
     def place(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # several state tables are derived from it
-        try:
-            state.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        state.apply(batch, batch_id)
         users = users_from_state(state.current(batch.sparkSession))
         new = users.join(assignments.select("store", "user_id"), ["store", "user_id"], "left_anti")
         write_snapshot(place_in_saved_run(new, runs), f"{out}/placements", version_key(batch_id))

@@ -70,3 +70,17 @@ def test_user_state_replay_and_restart(spark, small):
     again.apply(late, 1)
     got = incremental.users_from_state(again.current(spark))
     assert rows_of_spark(got, USER_COLUMNS) == rows_of_spark(customers.user_table(lines), USER_COLUMNS)
+
+
+def test_a_small_batch_writes_little_customer_state(spark, small):
+    lines = tables.order_lines(spark, small)
+    root = run_folder(spark, "state-test")
+    state = jobs.user_state(root)
+    state.apply(lines.filter("line_seq > 1"), 0)
+    before = spark.read.option("recursiveFileLookup", True).parquet(root).count()
+    state.apply(lines.filter("line_seq = 1"), 1)
+    written = spark.read.option("recursiveFileLookup", True).parquet(root).count() - before
+    assert written < 10
+    assert rows_of_spark(incremental.users_from_state(state.current(spark)), USER_COLUMNS) == rows_of_spark(
+        customers.user_table(lines), USER_COLUMNS
+    )
