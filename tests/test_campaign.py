@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,21 @@ def test_proposals_from_orders_cover_new_customers(spark, small, refitted):
     os.unlink(f"{refitted}/ledger.parquet")
     synced.to_parquet(f"{refitted}/ledger.parquet")
     assert_matches_sql(made, refitted, jobs.BUILD_PROPOSALS_SQL)
+
+
+def test_a_day_looks_up_only_customers_of_its_slots(spark, monkeypatch):
+    customer = "store string, user_id long, cluster int, day_of_week string, hour int, purchase_freq double, is_churned boolean"
+    segmented = spark.createDataFrame(
+        [("a", 1, 0, "Wednesday", 9, 1.0, False), ("a", 2, 0, "Wednesday", 10, 1.0, False), ("a", 3, 0, "Friday", 9, 1.0, False)], customer
+    )
+    baskets = spark.createDataFrame([("a", 1, [5])], "store string, user_id long, products array<bigint>")
+    context = spark.createDataFrame([("a", 0, 1.0, [7])], "store string, cluster int, mean_order_size double, top array<bigint>")
+    inputs = SimpleNamespace(segmented=segmented, flags=segmented.select("store", "user_id", "cluster", "is_churned"), baskets=baskets, context=context)
+    times = [dt.datetime(2025, 1, 1, 9, 30), dt.datetime(2025, 1, 1, 9, 5), dt.datetime(2025, 1, 3, 9)]
+    slots = spark.createDataFrame([("a", t) for t in times], "store string, slot_start timestamp_ntz")
+    looked_up, sync = [], led.sync_ledger
+    monkeypatch.setattr(led, "sync_ledger", lambda ledger, flags: looked_up.append(flags.count()) or sync(ledger, flags))
+    outbox, synced = jobs.offer_day(spark.createDataFrame([], LEDGER), inputs, slots, "2025-01-01")
+    assert [(r["user_id"], r["slot_start"], r["products"]) for r in outbox.collect()] == [(1, times[1], [5])]
+    assert synced.count() == 3
+    assert looked_up == [3, 1]
